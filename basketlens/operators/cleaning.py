@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage
-from .quantiles import _attach_one_row, approx_quantiles, exact_quantiles
+from .quantiles import approx_quantiles, exact_quantiles
 
 DEFAULT_FILL = {"description": "Unknown"}
 
@@ -96,12 +96,15 @@ def iqr_bounds(
 def iqr_filter(df: DataFrame, bounds: DataFrame, col: str = "quantity") -> DataFrame:
     """Keep rows with ``lower <= col <= upper`` (both inclusive); only ``col`` is screened.
 
-    The fences arrive as one scalar subquery, so the filter stays lazy and no
-    join is planned.  Null fences (empty input) keep no rows.
+    The fences are one row of two numbers; they are read once and applied as
+    literals, so the predicate is pushed down into a Parquet scan of ``df``.
+    Null fences (empty input) keep no rows.
     """
-    fences = _attach_one_row(df, bounds.select(F.col("lower").alias("_lo"), F.col("upper").alias("_hi")))
+    row = bounds.select("lower", "upper").first()
+    if row is None or row["lower"] is None or row["upper"] is None:
+        return df.where(F.lit(False))
     v = F.col(col).cast("double")
-    return fences.where((v >= F.col("_lo")) & (v <= F.col("_hi"))).drop("_lo", "_hi")
+    return df.where((v >= F.lit(row["lower"])) & (v <= F.lit(row["upper"])))
 
 
 def drop_outliers(df: DataFrame, col: str = "quantity", k: float = 1.5, exact: bool = True) -> DataFrame:

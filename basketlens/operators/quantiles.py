@@ -9,7 +9,9 @@ that occurs).  A naive exact quantile sorts every group in one task.  Instead:
    each target rank between two sketch values ``lo <= q <= hi``;
 2. a second pass counts, per group, the rows below ``lo`` and the rows per
    distinct value inside ``[lo, hi]`` -- again with partial aggregation;
-3. a running sum over those few bracket values finds the exact answer.
+3. a running sum over those few bracket values finds the exact answer (on
+   the driver for an ungrouped quantile, where only a handful of numbers
+   come back, and as a window per group otherwise).
 
 With sketch accuracy ``A`` the bracket holds about ``4/A`` of a group's rows
 (fewer distinct values), so no task ever sorts a whole group.
@@ -21,6 +23,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+
+from ..session import stage
 
 DEFAULT_ACCURACY = 10000
 
@@ -38,25 +43,24 @@ def exact_quantiles(
     ``probs``.  Without groups the result is exactly one row, with null
     quantiles on empty input.
     """
+    if not group_cols:
+        return _global_exact_quantiles(df, value, probs, accuracy)
     g = list(group_cols)
     names = list(probs)
     m = len(names)
-    margin = 3.0 / accuracy
-    lo_ps = [max(0.0, probs[name] - margin) for name in names]
-    hi_ps = [min(1.0, probs[name] + margin) for name in names]
+    lo_ps, hi_ps = _bracket_probs(probs, accuracy)
 
     base = df.select(*g, F.col(value).alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    stats = base.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", lo_ps + hi_ps, accuracy).alias("_br"),
+    # One row per group; staged so the passes below share one sketch computation.
+    stats = stage(
+        base.groupBy(*g).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile_approx("_v", lo_ps + hi_ps, accuracy).alias("_br"),
+        ),
+        "quantile-brackets",
     )
-    if g:
-        with_br = base.join(stats, g)
-    else:
-        with_br = _attach_one_row(base, stats)
-
+    with_br = base.join(stats, g)
     lo = [F.col("_br")[i] for i in range(m)]
-    hi = [F.col("_br")[m + i] for i in range(m)]
     below = with_br.groupBy(*g).agg(
         *[F.sum(F.when(F.col("_v") < lo[i], 1).otherwise(0)).alias(f"_b{i}") for i in range(m)]
     )
@@ -69,19 +73,71 @@ def exact_quantiles(
     run = Window.partitionBy(*g, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = counts.withColumn("_run", F.sum("_c").over(run))
 
-    targets = stats.select(*g, "n").join(below, g, "left") if g else _attach_one_row(stats.select("n"), below)
+    targets = stats.select(*g, "n").join(below, g, "left")
     target_p = F.element_at(F.array(*[F.lit(float(probs[name])) for name in names]), F.col("_i") + 1)
     below_i = F.element_at(F.array(*[F.col(f"_b{i}") for i in range(m)]), F.col("_i") + 1)
-    picked = (
-        counts.join(targets, g) if g else _attach_one_row(counts, targets)
-    ).where((below_i + F.col("_run")).cast("double") >= target_p * F.col("n"))
+    picked = counts.join(targets, g).where((below_i + F.col("_run")).cast("double") >= target_p * F.col("n"))
     picked = picked.groupBy(*g, "_i").agg(F.min("_v").alias("_q"))
     wide = picked.groupBy(*g).agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(names[i]) for i in range(m)]
     )
-    if g:
-        return stats.select(*g, "n").join(wide, g, "left")
-    return _attach_one_row(stats.select("n"), wide)
+    return stats.select(*g, "n").join(wide, g, "left")
+
+
+def _bracket_probs(probs: Mapping[str, float], accuracy: int) -> tuple[list[float], list[float]]:
+    margin = 3.0 / accuracy
+    names = list(probs)
+    return (
+        [max(0.0, probs[name] - margin) for name in names],
+        [min(1.0, probs[name] + margin) for name in names],
+    )
+
+
+def _global_exact_quantiles(
+    df: DataFrame, value: str, probs: Mapping[str, float], accuracy: int
+) -> DataFrame:
+    """Ungrouped exact quantiles, computed eagerly: the driver receives only a few numbers.
+
+    Pass 1 is the sketch (count and bracket values); pass 2 counts the rows
+    below each bracket and the rows per distinct value inside it; the running
+    sum over the few bracket values runs on the driver.  The result is a
+    one-row table of literals, so filters built from it are pushed into scans.
+    """
+    spark = df.sparkSession
+    names = list(probs)
+    m = len(names)
+    lo_ps, hi_ps = _bracket_probs(probs, accuracy)
+    base = df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    first = base.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", lo_ps + hi_ps, accuracy).alias("br")).first()
+    n = int(first["n"])
+    schema = StructType([StructField("n", LongType())] + [StructField(name, DoubleType()) for name in names])
+    if n == 0:
+        return spark.createDataFrame([(0,) + (None,) * m], schema)
+    br = [float(x) for x in first["br"]]
+    lo, hi = br[:m], br[m:]
+    aggs = [F.count_if(F.col("_v") < F.lit(lo[i])).alias(f"b{i}") for i in range(m)]
+    below = base.agg(*aggs).first()
+    in_any = None
+    for i in range(m):
+        cond = (F.col("_v") >= F.lit(lo[i])) & (F.col("_v") <= F.lit(hi[i]))
+        in_any = cond if in_any is None else in_any | cond
+    # Distinct values inside the brackets with their counts: about 6/accuracy of the rows at most.
+    bracket = base.where(in_any).groupBy("_v").agg(F.count(F.lit(1)).alias("c")).orderBy("_v").collect()
+    result = []
+    for i, name in enumerate(names):
+        target = float(probs[name]) * n
+        cum = int(below[f"b{i}"])
+        pick = None
+        for row in bracket:
+            v, c = row["_v"], row["c"]
+            if v < lo[i] or v > hi[i]:
+                continue
+            cum += int(c)
+            if cum >= target:
+                pick = float(v)
+                break
+        result.append(pick)
+    return spark.createDataFrame([(n, *result)], schema)
 
 
 def _attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
