@@ -85,6 +85,18 @@ def gmm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.gmm_weights(model)
 
 
+def gmm_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows per component of the mixture fitted at the best k."""
+    scaled, _, model = _gmm(spark, data_dir)
+    return S.cluster_sizes(S.assign_gmm(model, scaled.where(F.col("split") == "test")))
+
+
+def gmm_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and mean unscaled recency, frequency and spend per mixture component on the test rows."""
+    scaled, _, model = _gmm(spark, data_dir)
+    return S.cluster_profile(S.assign_gmm(model, scaled.where(F.col("split") == "test")))
+
+
 def compare_segmentations(scaled: DataFrame) -> tuple[DataFrame, S.KSweep, DataFrame, object]:
     """Sweep k-means, fit the mixture at the best k, score both on the test rows."""
     sweep = S.select_k(scaled)
