@@ -19,6 +19,7 @@ With sketch accuracy ``A`` the bracket holds about ``4/A`` of a group's rows
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -59,7 +60,7 @@ def exact_quantiles(
         ),
         "quantile-brackets",
     )
-    with_br = base.join(stats, g)
+    with_br = base.join(bounded_broadcast(stats), g)
     lo = [F.col("_br")[i] for i in range(m)]
     below = with_br.groupBy(*g).agg(
         *[F.sum(F.when(F.col("_v") < lo[i], 1).otherwise(0)).alias(f"_b{i}") for i in range(m)]
@@ -84,6 +85,19 @@ def exact_quantiles(
     return stats.select(*g, "n").join(wide, g, "left")
 
 
+# Largest side, in rows, that a join broadcasts after counting it.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``small`` for broadcast when it has at most ``max_rows`` rows, else leave the join to AQE.
+
+    Meant for staged tables, whose count is read from file footers; above the
+    limit the join stays a sort-merge join with adaptive skew splitting.
+    """
+    return F.broadcast(small) if small.count() <= max_rows else small
+
+
 def _bracket_probs(probs: Mapping[str, float], accuracy: int) -> tuple[list[float], list[float]]:
     margin = 3.0 / accuracy
     names = list(probs)
@@ -93,6 +107,27 @@ def _bracket_probs(probs: Mapping[str, float], accuracy: int) -> tuple[list[floa
     )
 
 
+# Most rows whose distinct values an ungrouped exact quantile brings back to the driver.
+MAX_DRIVER_VALUES = 2_000_000
+
+
+def _narrow(base: DataFrame, lo: float, hi: float, k: int, accuracy: int) -> tuple[float, float]:
+    """Shrink ``[lo, hi]``, known to hold the value of rank ``k``, to at most MAX_DRIVER_VALUES rows."""
+    margin = 3.0 / accuracy
+    while True:
+        inside = (F.col("_v") >= F.lit(lo)) & (F.col("_v") <= F.lit(hi))
+        row = base.agg(F.count_if(F.col("_v") < F.lit(lo)).alias("b"), F.count_if(inside).alias("c")).first()
+        below, count = int(row["b"]), int(row["c"])
+        if count <= MAX_DRIVER_VALUES or lo == hi:
+            return lo, hi
+        p = (k - below) / count
+        ps = [max(0.0, p - margin), min(1.0, p + margin)]
+        new = base.where(inside).agg(F.percentile_approx("_v", ps, accuracy).alias("q")).first()["q"]
+        if float(new[0]) == lo and float(new[1]) == hi:
+            return lo, hi
+        lo, hi = float(new[0]), float(new[1])
+
+
 def _global_exact_quantiles(
     df: DataFrame, value: str, probs: Mapping[str, float], accuracy: int
 ) -> DataFrame:
@@ -100,8 +135,10 @@ def _global_exact_quantiles(
 
     Pass 1 is the sketch (count and bracket values); pass 2 counts the rows
     below each bracket and the rows per distinct value inside it; the running
-    sum over the few bracket values runs on the driver.  The result is a
-    one-row table of literals, so filters built from it are pushed into scans.
+    sum over the bracket values runs on the driver.  A bracket can hold about
+    6/accuracy of the rows; beyond MAX_DRIVER_VALUES rows it is first narrowed
+    by sketching only its own rows.  The result is a one-row table of
+    literals, so filters built from it are pushed into scans.
     """
     spark = df.sparkSession
     names = list(probs)
@@ -115,21 +152,35 @@ def _global_exact_quantiles(
         return spark.createDataFrame([(0,) + (None,) * m], schema)
     br = [float(x) for x in first["br"]]
     lo, hi = br[:m], br[m:]
-    aggs = [F.count_if(F.col("_v") < F.lit(lo[i])).alias(f"b{i}") for i in range(m)]
-    below = base.agg(*aggs).first()
+    if 6.0 * n / accuracy > MAX_DRIVER_VALUES:
+        # Brackets may hold too many rows to bring their values back: narrow each one with a
+        # sketch of only its own rows until it holds at most MAX_DRIVER_VALUES rows.
+        for i, name in enumerate(names):
+            lo[i], hi[i] = _narrow(base, lo[i], hi[i], math.ceil(float(probs[name]) * n), accuracy)
     in_any = None
     for i in range(m):
         cond = (F.col("_v") >= F.lit(lo[i])) & (F.col("_v") <= F.lit(hi[i]))
         in_any = cond if in_any is None else in_any | cond
-    # Distinct values inside the brackets with their counts: about 6/accuracy of the rows at most.
-    bracket = base.where(in_any).groupBy("_v").agg(F.count(F.lit(1)).alias("c")).orderBy("_v").collect()
+    # One pass: rows outside every bracket fall into the null key; each distinct value inside a
+    # bracket keeps its own row (about 6/accuracy of the rows at most); the conditional counts
+    # give the rows below each bracket.
+    grouped = (
+        base.groupBy(F.when(in_any, F.col("_v")).alias("_k"))
+        .agg(
+            F.count(F.lit(1)).alias("c"),
+            *[F.count_if(F.col("_v") < F.lit(lo[i])).alias(f"b{i}") for i in range(m)],
+        )
+        .collect()
+    )
+    below = {f"b{i}": sum(int(r[f"b{i}"]) for r in grouped) for i in range(m)}
+    bracket = sorted((r for r in grouped if r["_k"] is not None), key=lambda r: r["_k"])
     result = []
     for i, name in enumerate(names):
         target = float(probs[name]) * n
         cum = int(below[f"b{i}"])
         pick = None
         for row in bracket:
-            v, c = row["_v"], row["c"]
+            v, c = row["_k"], row["c"]
             if v < lo[i] or v > hi[i]:
                 continue
             cum += int(c)

@@ -68,3 +68,14 @@ def test_fences_keep_edges_and_equal_values(spark):
     kept = sorted(r["quantity"] for r in cleaning.drop_outliers(df).collect())
     assert kept == [q for (q,) in rows if b["lower"] <= q <= b["upper"]]
     assert (b["q1"], b["q3"]) == (3.0, 7.0)
+
+
+def test_global_exact_narrows_large_brackets(spark, monkeypatch):
+    from basketlens.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "MAX_DRIVER_VALUES", 50)
+    rnd = random.Random(3)
+    values = [rnd.random() * 1000 for _ in range(20000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    row = exact_quantiles(df, "v", {"a": 0.25, "b": 0.5}, accuracy=100).first()
+    assert (row["a"], row["b"]) == (brute(values, 0.25), brute(values, 0.5))
