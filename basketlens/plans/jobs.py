@@ -24,7 +24,7 @@ from ..operators import segmentation as S
 from ..session import output_dir, stage
 from ..sources import csv_text, sinks
 from ..sources.tables import customer_feed, invoice_lines
-from .profiles import export_features
+from .profiles import RFM_CTES, export_features
 from .segmentation import compare_segmentations
 
 log = logging.getLogger(__name__)
@@ -99,8 +99,15 @@ def retail_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows kept and removed at each cleaning stage, and the RFM and feature table sizes."""
-    return preprocess(invoice_lines(spark, data_dir), save=False).audit
+    """Rows kept and removed at each cleaning stage, and the RFM and feature table sizes.
+
+    The feature table has one row per RFM row, so its size is the RFM count.
+    """
+    lines = invoice_lines(spark, data_dir)
+    deduped = stage(C.dedup_rows(C.prepare_lines(lines)), "dedup-lines")
+    clean = C.drop_outliers(deduped, "quantity")
+    rfm_rows = stage(R.rfm(C.select_rename(C.typed_lines(clean))), "rfm")
+    return cleaning_audit_from(lines, deduped, clean, rfm_rows, rfm_rows)
 
 
 # --- Jobs over the positional customer feed ----------------------------------------------
@@ -194,3 +201,22 @@ def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     log.info("mixture weights: %s", list(model.weights))
     log.info("mixture profiles: %s", [tuple(r) for r in S.cluster_profile(gmm_pred).collect()])
     return table
+
+
+# --- Reference SQL (DuckDB dialect) -----------------------------------------------------
+
+CLEANING_AUDIT_SQL = f"""
+WITH {RFM_CTES},
+counts AS (
+  SELECT 1 AS pos, 'raw' AS stage, (SELECT count(*) FROM invoice_lines) AS n
+  UNION ALL SELECT 2, 'after_missing', (SELECT count(*) FROM invoice_lines WHERE customer_id IS NOT NULL)
+  UNION ALL SELECT 3, 'after_invalid', (SELECT count(*) FROM prepared)
+  UNION ALL SELECT 4, 'after_duplicates', (SELECT count(*) FROM deduped)
+  UNION ALL SELECT 5, 'after_outliers', (SELECT count(*) FROM clean)
+  UNION ALL SELECT 6, 'rfm', (SELECT count(*) FROM rfm)
+  UNION ALL SELECT 7, 'features', (SELECT count(*) FROM rfm)
+)
+SELECT stage, CAST(n AS BIGINT) AS n_rows,
+       CASE WHEN pos BETWEEN 2 AND 5 THEN CAST(lag(n) OVER (ORDER BY pos) - n AS BIGINT) END AS n_removed
+FROM counts
+"""

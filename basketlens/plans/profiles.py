@@ -153,3 +153,45 @@ SELECT r.customer_id, r.country,
        coalesce(k.idx, CAST((SELECT count(*) FROM ranked) AS DOUBLE)) AS country_index
 FROM rfm r LEFT JOIN ranked k ON r.country = k.country
 """
+
+FEATURES_CTES = f"""
+{RFM_CTES},
+ranked AS (
+  SELECT country, CAST(row_number() OVER (ORDER BY count(*) DESC, country) - 1 AS DOUBLE) AS idx
+  FROM rfm WHERE country IS NOT NULL GROUP BY country
+),
+feat AS (
+  SELECT r.customer_id, r.country,
+         [CAST(r.recency_days AS DOUBLE), CAST(r.frequency AS DOUBLE), r.monetary,
+          CAST(hour(timezone('UTC', r.last_purchase_ts)) AS DOUBLE),
+          CAST(month(timezone('UTC', r.last_purchase_ts)) AS DOUBLE),
+          CASE WHEN dayofweek(timezone('UTC', r.last_purchase_ts)) + 1 IN (6, 7) THEN 1.0 ELSE 0.0 END,
+          coalesce(k.idx, CAST((SELECT count(*) FROM ranked) AS DOUBLE))] AS features
+  FROM rfm r LEFT JOIN ranked k ON r.country = k.country
+),
+stats AS (
+  SELECT i, avg(features[i]) AS mean, stddev_samp(features[i]) AS sd
+  FROM feat, range(1, 8) t(i) GROUP BY i
+)
+"""
+
+ASSEMBLE_FEATURES_SQL = f"WITH {FEATURES_CTES} SELECT customer_id, country, features FROM feat"
+
+STANDARD_SCALE_FEATURES_SQL = f"""
+WITH {FEATURES_CTES},
+scaled AS (
+  SELECT f.customer_id, f.country, s.i,
+         CASE WHEN coalesce(s.sd, 0) = 0 THEN 0.0 ELSE (f.features[s.i] - s.mean) / s.sd END AS v
+  FROM feat f, stats s
+)
+SELECT customer_id, country, list(v ORDER BY i) AS scaled_features FROM scaled GROUP BY customer_id, country
+"""
+
+FEATURE_SCALING_STATS_SQL = f"""
+WITH {FEATURES_CTES}
+SELECT CAST(i - 1 AS INTEGER) AS position,
+       ['recency_days', 'frequency', 'monetary', 'purchase_hour', 'purchase_month', 'is_weekend',
+        'country_index'][i] AS name,
+       mean, sd AS stddev
+FROM stats
+"""
