@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import MONEY_TYPE, finite
+from ..functions.numeric import MONEY_TYPE, SUM_TYPE, finite
 from ..functions.timeparts import days_between
 
 
@@ -20,13 +20,14 @@ def reference_time(typed: DataFrame, ts: str = "invoice_ts") -> DataFrame:
     return typed.agg(F.max(ts).alias("as_of_ts"))
 
 
-def rfm(typed: DataFrame) -> DataFrame:
-    """RFM rows from typed lines (invoice_no, quantity, invoice_ts, unit_price, customer_id, country).
+def rfm_base(typed: DataFrame) -> DataFrame:
+    """Per (customer, country): last purchase, invoice count and exact spend, without recency.
 
     Aggregates in two levels: first per (customer, country, invoice), then per
     (customer, country).  Both levels combine partially before their shuffle,
     and the first is keyed by invoice, so a customer holding a large share of
-    all lines is spread over many tasks.
+    all lines is spread over many tasks.  Spend is kept as an exact decimal sum
+    plus a float sum used only when a price is NaN or infinite.
     """
     price_ok = finite(F.col("unit_price"))
     exact_amount = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price").try_cast(MONEY_TYPE)
@@ -37,18 +38,21 @@ def rfm(typed: DataFrame) -> DataFrame:
         F.sum(float_amount).alias("_float"),
         F.max(F.when(price_ok, 0).otherwise(1)).alias("_bad"),
     )
-    per_customer = per_invoice.groupBy("customer_id", "country").agg(
+    return per_invoice.groupBy("customer_id", "country").agg(
         F.max("_last").alias("last_purchase_ts"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("_exact").alias("_exact"),
+        F.sum("_exact").cast(SUM_TYPE).alias("_exact"),
         F.sum("_float").alias("_float"),
         F.max("_bad").alias("_bad"),
     )
-    as_of = typed.agg(F.max("invoice_ts").alias("_as_of")).scalar()
+
+
+def finish_rfm(base: DataFrame, as_of) -> DataFrame:
+    """RFM rows from :func:`rfm_base` rows and the reference time ``as_of`` (a column)."""
     monetary = F.when(F.col("_bad") == 1, F.col("_float")).otherwise(
-        F.round(F.coalesce(F.col("_exact"), F.lit(0).cast(MONEY_TYPE)), 2).cast("double")
+        F.round(F.coalesce(F.col("_exact"), F.lit(0).cast(SUM_TYPE)), 2).cast("double")
     )
-    return per_customer.select(
+    return base.select(
         F.col("customer_id").cast("bigint"),
         "country",
         days_between(as_of, F.col("last_purchase_ts")).alias("recency_days"),
@@ -58,6 +62,16 @@ def rfm(typed: DataFrame) -> DataFrame:
     )
 
 
+def rfm(typed: DataFrame) -> DataFrame:
+    """RFM rows from typed lines (invoice_no, quantity, invoice_ts, unit_price, customer_id, country).
+
+    The reference time is the latest invoice time of the same lines, attached
+    as a scalar subquery.
+    """
+    as_of = typed.agg(F.max("invoice_ts").alias("_as_of")).scalar()
+    return finish_rfm(rfm_base(typed), as_of)
+
+
 def approx_customer_count(typed: DataFrame, rsd: float = 0.05) -> DataFrame:
     """One row: HyperLogLog++ estimate of distinct non-null customer ids."""
     return typed.agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customers"))

@@ -5,17 +5,26 @@ Pipeline::
     readStream (invoice lines, arrival order)
       -> fill / drop missing customers / keep valid lines      (stateless)
       -> dropDuplicates over all nine columns                 (state store, checkpointed)
-      -> foreachBatch:
-           append the batch's new distinct lines to the line store (one folder per
-           batch id, overwritten on replay, so a retried batch is never counted twice)
-           refresh the RFM table from the line store and publish it as a new version
+      -> foreachBatch(batch of new distinct lines, batch id N):
+           lines/batch_id=N/bucket=B   the new lines, bucketed by customer
+           hist/batch_id=N             their quantity histogram
+           base/version=N              per (customer, country) last purchase, invoices, spend
+           rfm/version=N               the published RFM table
 
 Deduplication state lives in the streaming checkpoint, so duplicates that
 arrive far apart are still dropped, and a restarted query resumes from the
-last committed batch.  The quantity fences and the reference time are
-properties of all lines seen so far; they are recomputed on every refresh so
-late lines update their customer's row instead of being dropped.  The final
-table, once every line has arrived, equals the batch RFM over the whole table.
+last committed batch.  Every folder written for batch N is overwritten when
+batch N is replayed after a failure, and version N is built from version
+N-1, so a replay neither loses nor double counts lines.
+
+The quantity fences and the reference time belong to all lines seen so far.
+The fences come from the summed histograms (one row per distinct quantity),
+never from a rescan of the lines.  While they stay the same, only the
+customers touched by the batch are recomputed, from their own buckets of the
+line store; when they move, the base table is rebuilt from all stored lines.
+The reference time is the latest purchase in the base table, so recency is
+recomputed for everyone on each publish from one row per customer.  Once every
+line has arrived the table equals the batch RFM over the whole input.
 """
 
 from __future__ import annotations
@@ -26,6 +35,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ..operators import cleaning as C
 from ..operators import reports as Q
@@ -33,10 +43,18 @@ from ..operators import rfm as R
 from ..schemas import INVOICE_LINES, RFM
 from ..session import output_dir
 
+# Customer buckets of the line store; a batch re-reads only the buckets it touched.
+LINE_BUCKETS = 64
+# Most distinct quantities whose histogram is summed on the driver to place the fences.
+MAX_HISTOGRAM_VALUES = 1_000_000
+FENCE_K = 1.5
+
+FENCE_SCHEMA = StructType([StructField("lower", DoubleType()), StructField("upper", DoubleType())])
+
 
 @dataclass
 class StreamPaths:
-    """Folders a streaming RFM job owns: checkpoint, line store and published versions."""
+    """Folders a streaming RFM job owns: checkpoint, line store, histograms and versions."""
 
     root: str
 
@@ -46,7 +64,19 @@ class StreamPaths:
 
     @property
     def lines(self) -> str:
-        return f"{self.root}/distinct_lines"
+        return f"{self.root}/lines"
+
+    @property
+    def hist(self) -> str:
+        return f"{self.root}/hist"
+
+    @property
+    def base(self) -> str:
+        return f"{self.root}/base"
+
+    @property
+    def fences(self) -> str:
+        return f"{self.root}/fences"
 
     @property
     def rfm_versions(self) -> str:
@@ -71,18 +101,97 @@ def distinct_line_stream(lines: DataFrame) -> DataFrame:
     return C.prepare_lines(lines).dropDuplicates()
 
 
-def refresh_rfm(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Batch RFM over every distinct line stored so far (fences and reference time included)."""
-    store = spark.read.schema(INVOICE_LINES).parquet(paths.lines)
-    clean = C.drop_outliers(store, "quantity")
-    return R.rfm(C.select_rename(C.typed_lines(clean)))
+def _bucket(c) -> F.Column:
+    return F.pmod(F.xxhash64(c), F.lit(LINE_BUCKETS)).cast("int")
+
+
+def _read_upto(spark: SparkSession, path: str, key: str, upto: int, schema: StructType | None = None):
+    """Rows of a ``key=<n>`` partitioned folder with n <= upto, or None when nothing exists yet."""
+    try:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        df = reader.parquet(path)
+    except AnalysisException:
+        return None
+    return df.where(F.col(key) <= upto)
+
+
+def fences_from_histograms(spark: SparkSession, paths: StreamPaths, upto: int) -> tuple[float | None, float | None]:
+    """Quantity fences from the summed per-batch histograms of batches ``<= upto``."""
+    hist = _read_upto(spark, paths.hist, "batch_id", upto)
+    if hist is None:
+        return None, None
+    summed = hist.groupBy("quantity").agg(F.sum("c").alias("c"))
+    if summed.count() > MAX_HISTOGRAM_VALUES:
+        lines = _read_upto(spark, paths.lines, "batch_id", upto)
+        row = C.iqr_bounds(lines.select("quantity"), "quantity", FENCE_K).first()
+        return row["lower"], row["upper"]
+    counts = sorted((float(r["quantity"]), int(r["c"])) for r in summed.collect())
+    n = sum(c for _, c in counts)
+    if n == 0:
+        return None, None
+    q = {}
+    for name, p in (("q1", 0.25), ("q3", 0.75)):
+        cum = 0
+        for v, c in counts:
+            cum += c
+            if cum >= p * n:
+                q[name] = v
+                break
+    iqr = q["q3"] - q["q1"]
+    return q["q1"] - FENCE_K * iqr, q["q3"] + FENCE_K * iqr
+
+
+def _typed_in_fences(lines: DataFrame, lower: float, upper: float) -> DataFrame:
+    v = F.col("quantity").cast("double")
+    clean = lines.where((v >= F.lit(lower)) & (v <= F.lit(upper)))
+    return C.select_rename(C.typed_lines(clean))
+
+
+def _latest_before(spark: SparkSession, path: str, key: str, before: int) -> int | None:
+    try:
+        versions = spark.read.parquet(path).where(F.col(key) < before)
+    except AnalysisException:
+        return None
+    return versions.agg(F.max(key)).first()[0]
 
 
 def _publish(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     spark = batch.sparkSession
-    batch.write.mode("overwrite").parquet(f"{paths.lines}/batch_id={batch_id}")
-    rfm_rows = refresh_rfm(spark, paths)
-    rfm_rows.write.mode("overwrite").parquet(f"{paths.rfm_versions}/version={batch_id}")
+    n = int(batch_id)
+    new_lines = batch.withColumn("bucket", _bucket(F.col("customer_id")))
+    new_lines.write.mode("overwrite").partitionBy("bucket").parquet(f"{paths.lines}/batch_id={n}")
+    new_lines.groupBy("quantity").agg(F.count(F.lit(1)).alias("c")).write.mode("overwrite").parquet(
+        f"{paths.hist}/batch_id={n}"
+    )
+
+    lower, upper = fences_from_histograms(spark, paths, n)
+    prev = _latest_before(spark, paths.fences, "version", n)
+    prev_fences = None
+    if prev is not None:
+        row = spark.read.parquet(f"{paths.fences}/version={prev}").first()
+        prev_fences = (row["lower"], row["upper"])
+    all_lines = _read_upto(spark, paths.lines, "batch_id", n, None)
+
+    if lower is None:
+        base = R.rfm_base(_typed_in_fences(new_lines, 0.0, -1.0))
+    elif prev_fences == (lower, upper):
+        # Fences unchanged: recompute only the customers this batch touched, from their buckets.
+        touched = _typed_in_fences(new_lines, lower, upper).select("customer_id", "country").distinct()
+        buckets = [r["b"] for r in touched.select(_bucket(F.col("customer_id")).alias("b")).distinct().collect()]
+        their_lines = all_lines.where(F.col("bucket").isin(buckets)).join(touched, ["customer_id", "country"], "left_semi")
+        fresh = R.rfm_base(_typed_in_fences(their_lines, lower, upper))
+        old = spark.read.parquet(f"{paths.base}/version={prev}")
+        base = old.join(touched, ["customer_id", "country"], "left_anti").unionByName(fresh)
+    else:
+        base = R.rfm_base(_typed_in_fences(all_lines, lower, upper))
+
+    base.write.mode("overwrite").parquet(f"{paths.base}/version={n}")
+    spark.createDataFrame([(lower, upper)], FENCE_SCHEMA).write.mode("overwrite").parquet(
+        f"{paths.fences}/version={n}"
+    )
+    stored = spark.read.parquet(f"{paths.base}/version={n}")
+    as_of = stored.agg(F.max("last_purchase_ts")).scalar()
+    R.finish_rfm(stored, as_of).write.mode("overwrite").parquet(f"{paths.rfm_versions}/version={n}")
 
 
 def latest_rfm(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -126,15 +235,3 @@ def stream_country_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.country_churn_rate(run_rfm_stream(spark, data_dir, paths))
 
 
-__all__ = [
-    "StreamPaths",
-    "distinct_line_stream",
-    "invoice_line_stream",
-    "latest_rfm",
-    "refresh_rfm",
-    "run_rfm_stream",
-    "start_rfm_stream",
-    "stream_country_churn_rate",
-    "stream_rfm_profile",
-]
-

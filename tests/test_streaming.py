@@ -31,3 +31,31 @@ def test_resume_without_loss_or_double_count(spark, odd, tmp_path):
     q.awaitTermination()
 
     assert_same(rfm_stream.latest_rfm(spark, paths), duckdb_rows(odd, profiles.RFM_PROFILE_SQL))
+
+
+def test_every_version_equals_batch_over_lines_so_far(spark, sf001, tmp_path):
+    import duckdb
+
+    from .compare import _norm
+
+    table = pq.read_table(os.path.join(sf001, "invoice_lines.parquet"))
+    src = tmp_path / "src"
+    folder = src / "invoice_lines.parquet"
+    folder.mkdir(parents=True)
+    n = table.num_rows
+    k = 6
+    cuts = [i * n // k for i in range(k + 1)]
+    paths = rfm_stream.StreamPaths(str(tmp_path / "job"))
+    for i in range(k):
+        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), str(folder / f"part-{i}.parquet"))
+        q = rfm_stream.start_rfm_stream(spark, rfm_stream.invoice_line_stream(spark, str(src), 1), paths)
+        q.awaitTermination()
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        con.execute(f"CREATE VIEW invoice_lines AS SELECT * FROM read_parquet('{folder}/*.parquet')")
+        cur = con.execute(profiles.RFM_PROFILE_SQL)
+        expected = ([d[0] for d in cur.description], [tuple(_norm(v) for v in r) for r in cur.fetchall()])
+        assert_same(rfm_stream.latest_rfm(spark, paths), expected)
+    fences = [tuple(r) for r in spark.read.parquet(paths.fences).orderBy("version").select("lower", "upper").collect()]
+    assert len(fences) == k
+    assert any(fences[i] == fences[i - 1] for i in range(1, k)), "no batch took the incremental path"
