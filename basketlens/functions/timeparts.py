@@ -51,9 +51,17 @@ def parse_fixed_then_iso(text: Column) -> Column:
     return F.coalesce(parse_fixed_utc(text), parse_iso_utc(text))
 
 
+MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
+
+
+def _floor_div(num: Column, den: int) -> Column:
+    """Exact floor division of a long by a positive constant (the numerator is made a multiple first)."""
+    return ((num - F.pmod(num, F.lit(den))) / F.lit(den)).cast("long")
+
+
 def utc_day(ts: Column) -> Column:
     """Days since 1970-01-01 of the instant's UTC date."""
-    return F.floor(F.unix_micros(ts) / F.lit(SECONDS_PER_DAY * 1_000_000)).cast("int")
+    return _floor_div(F.unix_micros(ts), MICROS_PER_DAY).cast("int")
 
 
 def utc_date(ts: Column) -> Column:
@@ -61,8 +69,9 @@ def utc_date(ts: Column) -> Column:
 
 
 def utc_hour(ts: Column) -> Column:
-    micros = F.pmod(F.unix_micros(ts), F.lit(SECONDS_PER_DAY * 1_000_000))
-    return F.floor(micros / F.lit(3600 * 1_000_000)).cast("int")
+    """Hour of the day (0-23) of the instant in UTC."""
+    micros = F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY))
+    return _floor_div(micros, 3600 * 1_000_000).cast("int")
 
 
 def days_between(later: Column, earlier: Column) -> Column:

@@ -105,3 +105,17 @@ def test_model_input_edges(spark):
     rows = [(1, "X", 1, 1, 9999.99), (2, "X", 1, 1, 10000.0), (3, "X", 1, 1, float("nan")), (4, "X", None, 1, 5.0)]
     df = spark.createDataFrame(rows, "customer_id bigint, country string, recency_days int, frequency bigint, monetary double")
     assert [r["customer_id"] for r in S.model_input(df).collect()] == [1]
+
+
+def test_utc_parts_at_day_edges(spark):
+    from basketlens.functions.timeparts import utc_day, utc_hour
+
+    rows = [
+        (datetime.datetime(1969, 12, 31, 23, 59, 59, 999999), -1, 23),
+        (datetime.datetime(1970, 1, 1, 0, 0), 0, 0),
+        (datetime.datetime(2023, 12, 23, 23, 59, 59, 999999), 19714, 23),
+        (datetime.datetime(2023, 12, 24, 0, 0), 19715, 0),
+    ]
+    df = spark.createDataFrame([(r[0],) for r in rows], "ts timestamp")
+    got = [(r["d"], r["h"]) for r in df.select(utc_day(F.col("ts")).alias("d"), utc_hour(F.col("ts")).alias("h")).collect()]
+    assert got == [(r[1], r[2]) for r in rows]
