@@ -43,9 +43,22 @@ def model_input(df: DataFrame, max_monetary: float = 10000) -> DataFrame:
     return df.where(present & (F.col("monetary") < max_monetary)).select(*KEY, *RFM_FEATURES)
 
 
-def train_test_split(df: DataFrame, train_fraction: float = 0.7, seed: int = 42) -> DataFrame:
-    """Add ``split``: 'train' or 'test' from md5 of '<seed>:<customer_id>'; all rows of a customer together."""
-    return df.withColumn("split", split_label(F.col("customer_id"), train_fraction, seed))
+def train_test_split(
+    df: DataFrame, train_fraction: float = 0.7, seed: int = 42, method: str = "hash"
+) -> DataFrame:
+    """Add ``split``: 'train' or 'test'.
+
+    ``method="hash"`` (default) uses md5 of '<seed>:<customer_id>', so all rows
+    of a customer fall on one side and the split is the same under any
+    partitioning.  ``method="random"`` is Spark's seeded ``randomSplit``, whose
+    result depends on how the input is partitioned.
+    """
+    if method == "hash":
+        return df.withColumn("split", split_label(F.col("customer_id"), train_fraction, seed))
+    if method != "random":
+        raise ValueError(f"unknown split method {method!r}")
+    train, test = df.randomSplit([train_fraction, 1.0 - train_fraction], seed=seed)
+    return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
 
 
 def scale_train_test(split_df: DataFrame, cols: Iterable[str] = RFM_FEATURES) -> DataFrame:

@@ -119,3 +119,10 @@ def test_utc_parts_at_day_edges(spark):
     df = spark.createDataFrame([(r[0],) for r in rows], "ts timestamp")
     got = [(r["d"], r["h"]) for r in df.select(utc_day(F.col("ts")).alias("d"), utc_hour(F.col("ts")).alias("h")).collect()]
     assert got == [(r[1], r[2]) for r in rows]
+
+
+def test_random_split_covers_every_row(spark):
+    df = planted(spark, n=30)
+    out = S.train_test_split(df, method="random")
+    assert out.count() == df.count()
+    assert {r["split"] for r in out.select("split").distinct().collect()} <= {"train", "test"}
