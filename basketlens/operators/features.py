@@ -51,7 +51,7 @@ def index_country(df: DataFrame, col: str = "country", out: str = "country_index
     """Code ``col`` from 0.0 by falling row count, ties by text; null or unseen gets the next code.
 
     Uses ``pyspark.ml``'s StringIndexer: fitting is one distributed count per
-    value; only the list of distinct labels reaches the driver.
+    value; only the list of distinct labels reaches the Spark driver.
     """
     model = StringIndexer(
         inputCol=col, outputCol=out, handleInvalid="keep", stringOrderType="frequencyDesc"

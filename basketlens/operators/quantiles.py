@@ -10,7 +10,7 @@ that occurs).  A naive exact quantile sorts every group in one task.  Instead:
 2. a second pass counts, per group, the rows below ``lo`` and the rows per
    distinct value inside ``[lo, hi]`` -- again with partial aggregation;
 3. a running sum over those few bracket values finds the exact answer (on
-   the driver for an ungrouped quantile, where only a handful of numbers
+   the Spark driver for an ungrouped quantile, where only a handful of numbers
    come back, and as a window per group otherwise).
 
 With sketch accuracy ``A`` the bracket holds about ``4/A`` of a group's rows
@@ -107,7 +107,7 @@ def _bracket_probs(probs: Mapping[str, float], accuracy: int) -> tuple[list[floa
     )
 
 
-# Most rows whose distinct values an ungrouped exact quantile brings back to the driver.
+# Most rows whose distinct values an ungrouped exact quantile brings back to the Spark driver.
 MAX_DRIVER_VALUES = 2_000_000
 
 
@@ -131,11 +131,11 @@ def _narrow(base: DataFrame, lo: float, hi: float, k: int, accuracy: int) -> tup
 def _global_exact_quantiles(
     df: DataFrame, value: str, probs: Mapping[str, float], accuracy: int
 ) -> DataFrame:
-    """Ungrouped exact quantiles, computed eagerly: the driver receives only a few numbers.
+    """Ungrouped exact quantiles, computed eagerly: the Spark driver receives only a few numbers.
 
     Pass 1 is the sketch (count and bracket values); pass 2 counts the rows
     below each bracket and the rows per distinct value inside it; the running
-    sum over the bracket values runs on the driver.  A bracket can hold about
+    sum over the bracket values runs on the Spark driver.  A bracket can hold about
     6/accuracy of the rows; beyond MAX_DRIVER_VALUES rows it is first narrowed
     by sketching only its own rows.  The result is a one-row table of
     literals, so filters built from it are pushed into scans.

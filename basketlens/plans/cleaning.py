@@ -79,7 +79,7 @@ def export_clean_lines_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_csv(spark, path, INVOICE_LINES)
 
 
-# --- Reference SQL (DuckDB dialect) over the raw tables --------------------------------
+# --- Equivalent SQL (DuckDB dialect) over the raw tables --------------------------------
 
 PREPARED_LINES_SQL = """
 SELECT invoice_no, stock_code, coalesce(description, 'Unknown') AS description, quantity,

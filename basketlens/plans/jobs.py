@@ -203,7 +203,7 @@ def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-# --- Reference SQL (DuckDB dialect) -----------------------------------------------------
+# --- Equivalent SQL (DuckDB dialect) -----------------------------------------------------
 
 CLEANING_AUDIT_SQL = f"""
 WITH {RFM_CTES},

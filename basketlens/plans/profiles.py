@@ -108,7 +108,7 @@ def export_rfm_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_csv(spark, path, RFM)
 
 
-# --- Reference SQL (DuckDB dialect) -----------------------------------------------------
+# --- Equivalent SQL (DuckDB dialect) -----------------------------------------------------
 
 # UTC calendar date of a TIMESTAMPTZ value.
 RFM_CTES = f"""

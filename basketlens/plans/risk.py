@@ -110,7 +110,7 @@ def risk_rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.risk_rule_labels(rfm_rows(spark, data_dir, materialize=False))
 
 
-# --- Reference SQL (DuckDB dialect) -----------------------------------------------------
+# --- Equivalent SQL (DuckDB dialect) -----------------------------------------------------
 
 RULE_A_SQL = """CASE WHEN recency_days > 90 AND frequency <= 2 AND monetary < 300 THEN 'High Risk'
      WHEN recency_days > 60 AND frequency <= 4 THEN 'Medium Risk' ELSE 'Low Risk' END"""

@@ -122,7 +122,7 @@ def customer_segment_assignments(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(path)
 
 
-# --- Reference SQL (DuckDB dialect) -----------------------------------------------------
+# --- Equivalent SQL (DuckDB dialect) -----------------------------------------------------
 
 MODEL_INPUT_CTES = f"""
 {RFM_CTES},

@@ -45,7 +45,7 @@ from ..session import output_dir
 
 # Customer buckets of the line store; a batch re-reads only the buckets it touched.
 LINE_BUCKETS = 64
-# Most distinct quantities whose histogram is summed on the driver to place the fences.
+# Most distinct quantities whose histogram is summed on the Spark driver to place the fences.
 MAX_HISTOGRAM_VALUES = 1_000_000
 FENCE_K = 1.5
 

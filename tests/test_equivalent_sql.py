@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB running it."""
+"""Every query that has equivalent SQL returns the same rows as DuckDB running it."""
 
 import pytest
 
