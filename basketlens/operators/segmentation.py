@@ -15,12 +15,14 @@ pass over the points and never pairs points up.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.util import inheritable_thread_target
 
 from ..functions.hashing import split_label
 from .features import assemble, standard_scale
@@ -191,24 +193,30 @@ SCORE_SCHEMA = StructType(
 )
 
 
-def select_k(scaled: DataFrame, ks: Iterable[int] = range(2, 7), seed: int = 42) -> KSweep:
+def select_k(scaled: DataFrame, ks: Iterable[int] = range(2, 7), seed: int = 42, parallelism: int = 5) -> KSweep:
     """Fit k-means for each k on the train rows, score on the test rows, keep the best.
 
-    The highest silhouette wins, the smallest k on ties; a k whose test rows
-    all land in one cluster scores null and is skipped.  Raises
-    :class:`SegmentationError` when no k can be scored.
+    The fits are independent, so up to ``parallelism`` of them run at once from
+    separate threads (as ``CrossValidator(parallelism=...)`` does); each is
+    seeded, so the result does not depend on the overlap.  The highest
+    silhouette wins, the smallest k on ties; a k whose test rows all land in one
+    cluster scores null and is skipped.  Raises :class:`SegmentationError` when
+    no k can be scored.
     """
+    ks = list(ks)
     train = scaled.where(F.col("split") == "train")
     test = scaled.where(F.col("split") == "test")
     train_vec = _vectors(train).select("features").persist()
+
+    def fit_and_score(k: int):
+        km = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, featuresCol="features", predictionCol="prediction")
+        model = km.fit(train_vec)
+        preds = assign_kmeans(model, test)
+        return k, silhouette(preds).first()["silhouette"], model, preds
+
     try:
-        results = []
-        for k in ks:
-            km = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, featuresCol="features", predictionCol="prediction")
-            model = km.fit(train_vec)
-            preds = assign_kmeans(model, test)
-            score = silhouette(preds).first()["silhouette"]
-            results.append((k, score, model, preds))
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
+            results = list(pool.map(inheritable_thread_target(fit_and_score), ks))
     finally:
         train_vec.unpersist()
     scored = [r for r in results if r[1] is not None]
