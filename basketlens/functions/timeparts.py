@@ -24,10 +24,13 @@ def _part(text: Column, pattern: str, i: int) -> Column:
 
 
 def parse_fixed_utc(text: Column) -> Column:
-    """Parse text exactly in 'yyyy-MM-dd HH:mm:ss' as a UTC time; null otherwise."""
+    """Parse text exactly in 'yyyy-MM-dd HH:mm:ss' as a UTC time; null otherwise.
+
+    The regular expression checks the exact shape; the text is then parsed with
+    an explicit 'Z' zone, so the session time zone plays no part.
+    """
     ok = text.rlike(FIXED_PATTERN)
-    p = [_part(text, FIXED_PATTERN, i).cast("int") for i in range(1, 7)]
-    return F.when(ok, F.try_make_timestamp(p[0], p[1], p[2], p[3], p[4], p[5], F.lit("UTC")))
+    return F.when(ok, F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
 
 
 def parse_iso_utc(text: Column) -> Column:

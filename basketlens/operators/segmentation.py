@@ -216,7 +216,7 @@ def select_k(scaled: DataFrame, ks: Iterable[int] = range(2, 7), seed: int = 42,
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
-            results = list(pool.map(inheritable_thread_target(fit_and_score), ks))
+            results = list(pool.map(inheritable_thread_target(scaled.sparkSession)(fit_and_score), ks))
     finally:
         train_vec.unpersist()
     scored = [r for r in results if r[1] is not None]

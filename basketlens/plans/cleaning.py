@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning as C
-from ..session import output_dir
+from ..session import output_dir, stage
 from ..sources import sinks
 from ..sources.tables import invoice_lines
 from ..schemas import INVOICE_LINES
@@ -43,8 +43,12 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantity_iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles and 1.5 IQR fences of quantity over the deduplicated valid lines."""
-    deduped = C.dedup_rows(C.prepare_lines(invoice_lines(spark, data_dir)))
+    """Exact quartiles and 1.5 IQR fences of quantity over the deduplicated valid lines.
+
+    The deduplicated quantities are staged once; the sketch and counting
+    passes then read that single column instead of repeating the dedup.
+    """
+    deduped = stage(C.dedup_rows(C.prepare_lines(invoice_lines(spark, data_dir))).select("quantity"), "dedup-quantity")
     return C.iqr_bounds(deduped, "quantity", exact=True)
 
 

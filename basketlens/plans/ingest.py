@@ -103,10 +103,10 @@ def normalize_feed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.select(
         "file_name",
         "line_no",
-        F.col("_f.f0").try_cast("bigint").alias("customer_id"),
-        F.col("_f.f1").alias("country"),
-        F.col("_f.f3").try_cast("int").alias("recency_days"),
-        F.col("_f.f4").try_cast("bigint").alias("frequency"),
-        F.col("_f.f5").try_cast("double").alias("monetary"),
-        parse_fixed_then_iso(F.col("_f.f6")).alias("last_purchase_ts"),
+        F.col("f0").try_cast("bigint").alias("customer_id"),
+        F.col("f1").alias("country"),
+        F.col("f3").try_cast("int").alias("recency_days"),
+        F.col("f4").try_cast("bigint").alias("frequency"),
+        F.col("f5").try_cast("double").alias("monetary"),
+        parse_fixed_then_iso(F.col("f6")).alias("last_purchase_ts"),
     )

@@ -126,3 +126,29 @@ def test_random_split_covers_every_row(spark):
     out = S.train_test_split(df, method="random")
     assert out.count() == df.count()
     assert {r["split"] for r in out.select("split").distinct().collect()} <= {"train", "test"}
+
+
+def test_time_parsers_ignore_session_zone(spark):
+    from basketlens.functions.timeparts import parse_fixed_then_iso, parse_fixed_utc
+
+    texts = ["2022-01-03 07:07:00", "2022-02-30 07:07:00", "2022-1-3 07:07:00", "12/1/2009 7:45",
+             "2023-07-26T11:05:00.000Z", "2023-07-26T11:05:00", "2023-07-26T11:05:00+02:00", "", "n/a"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [(r["a"], r["b"]) for r in df.select(
+            F.unix_micros(parse_fixed_utc(F.col("t"))).alias("a"),
+            F.unix_micros(parse_fixed_then_iso(F.col("t"))).alias("b")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    utc = datetime.timezone.utc
+
+    def micros(*args):
+        return int(datetime.datetime(*args, tzinfo=utc).timestamp() * 1_000_000)
+
+    assert got[0] == (micros(2022, 1, 3, 7, 7), micros(2022, 1, 3, 7, 7))
+    assert got[1] == (None, None) and got[2] == (None, None) and got[3] == (None, None)
+    assert got[4] == (None, micros(2023, 7, 26, 11, 5)) and got[5] == (None, micros(2023, 7, 26, 11, 5))
+    assert got[6] == (None, micros(2023, 7, 26, 9, 5))
+    assert got[7] == (None, None) and got[8] == (None, None)
