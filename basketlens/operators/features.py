@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timeparts import utc_date, utc_hour
-from .quantiles import _attach_one_row
 
 FEATURE_COLUMNS = [
     "recency_days",
@@ -87,21 +86,26 @@ def standard_scale(
 ) -> DataFrame:
     """Add ``out`` = (x - mean) / sample sd per position; 0 where sd is 0 or undefined.
 
-    Statistics come from ``fit_on`` (default ``df``) as one global aggregate.
+    Fitting is one global aggregate over ``fit_on`` (default ``df``); its
+    ``2 * size`` numbers are applied as literals, like a fitted scaler model.
     A NaN in a position of the fitting rows turns that position NaN everywhere.
     """
     src = df if fit_on is None else fit_on
     aggs = []
     for i in range(size):
         x = F.col(vec)[i]
-        aggs += [F.avg(x).alias(f"_m{i}"), F.stddev_samp(x).alias(f"_s{i}")]
-    stats = src.agg(*aggs)
-    with_stats = _attach_one_row(df, stats)
+        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}")]
+    stats = src.agg(*aggs).first()
     scaled = []
     for i in range(size):
-        x, m, s = F.col(vec)[i], F.col(f"_m{i}"), F.col(f"_s{i}")
-        scaled.append(F.when(F.coalesce(s, F.lit(0.0)) == 0.0, F.lit(0.0)).otherwise((x - m) / s))
-    return with_stats.withColumn(out, F.array(*scaled)).drop(*[f"_{p}{i}" for i in range(size) for p in "ms"])
+        x, m, s = F.col(vec)[i], stats[f"m{i}"], stats[f"s{i}"]
+        if m is None:
+            scaled.append(F.lit(None).cast("double"))
+        elif s is None or s == 0.0:
+            scaled.append(F.lit(0.0))
+        else:
+            scaled.append((x - F.lit(m)) / F.lit(s))
+    return df.withColumn(out, F.array(*scaled))
 
 
 def feature_table(rfm_rows: DataFrame) -> DataFrame:

@@ -191,16 +191,6 @@ def _global_exact_quantiles(
     return spark.createDataFrame([(n, *result)], schema)
 
 
-def _attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a global aggregate (always one row) to every row of ``df``.
-
-    The one-row table becomes a scalar subquery: Spark runs it once, ships the
-    single value to the tasks and evaluates ``df`` without any join or shuffle.
-    """
-    s = one_row.select(F.struct(*one_row.columns).alias("_s")).scalar()
-    return df.select("*", *[s[c].alias(c) for c in one_row.columns])
-
-
 def approx_quantiles(
     df: DataFrame,
     value: str,

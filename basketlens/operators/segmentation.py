@@ -26,7 +26,6 @@ from pyspark.util import inheritable_thread_target
 
 from ..functions.hashing import split_label
 from .features import assemble, standard_scale
-from .quantiles import _attach_one_row
 
 KEY = ["customer_id", "country"]
 RFM_FEATURES = ["recency_days", "frequency", "monetary"]
@@ -118,30 +117,39 @@ def silhouette(df: DataFrame, vec: str = "scaled", group: str = "prediction") ->
     norms ``P_j``, the mean squared distance of ``x`` to the points of ``j`` is
     ``D_j(x) = |x|^2 + P_j/N_j - 2 x.Y_j/N_j``.  Then ``a = D_own N/(N-1)``,
     ``b = min over other j of D_j`` and ``s = (b-a)/max(a,b)``, 0 for a point
-    alone in its group.  The per-group summaries (one row per group) reach the
-    tasks as a scalar subquery.
+    alone in its group.  The per-group summaries (one small row per group) are
+    computed in one aggregation and applied to the points as literals.
     """
     pts = df.select(F.col(group).cast("string").alias("_g"), F.col(vec).alias("_x")).where(F.col("_g").isNotNull())
     pts = pts.withColumn("_sq", _dot(F.col("_x"), F.col("_x")))
-    per_group = pts.groupBy("_g").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("_sq").alias("p"),
+    sums = pts.select("_g", "_sq", F.posexplode("_x").alias("_i", "_v"))
+    per_group = sums.groupBy("_g", "_i").agg(F.sum("_v").alias("_s"), F.count(F.lit(1)).alias("_n"), F.sum("_sq").alias("_p"))
+    summary = {}
+    for r in per_group.collect():
+        g = summary.setdefault(r["_g"], {"n": int(r["_n"]), "p": float(r["_p"]), "y": {}})
+        g["y"][int(r["_i"])] = float(r["_s"])
+    spark = df.sparkSession
+    schema = StructType([StructField("silhouette", DoubleType())])
+    if len(summary) < 2:
+        return spark.createDataFrame([(None,)], schema)
+    clusters = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("_g"),
+                F.lit(g["n"]).cast("double").alias("n"),
+                F.lit(g["p"]).alias("p"),
+                F.array(*[F.lit(g["y"][i]) for i in sorted(g["y"])]).alias("y"),
+            )
+            for name, g in sorted(summary.items())
+        ]
     )
-    # Vector sums, element by element, with the dimension taken from the data.
-    sums = pts.select("_g", F.posexplode("_x").alias("_i", "_v")).groupBy("_g", "_i").agg(F.sum("_v").alias("_s"))
-    ysum = sums.groupBy("_g").agg(F.array_sort(F.collect_list(F.struct("_i", "_s"))).alias("_ys"))
-    summary = per_group.join(ysum, "_g").select(
-        F.struct("_g", "n", "p", F.transform("_ys", lambda e: e["_s"]).alias("y")).alias("c")
-    )
-    clusters = summary.agg(F.collect_list("c").alias("_cl"), F.count(F.lit(1)).alias("_k"))
-    with_cl = _attach_one_row(pts, clusters)
 
     def d_of(c):
         return F.col("_sq") + c["p"] / c["n"] - F.lit(2.0) * _dot(F.col("_x"), c["y"]) / c["n"]
 
-    own = F.filter("_cl", lambda c: c["_g"] == F.col("_g"))[0]
-    others = F.transform(F.filter("_cl", lambda c: c["_g"] != F.col("_g")), d_of)
-    a = d_of(own) * own["n"] / (own["n"] - F.lit(1))
+    own = F.filter(clusters, lambda c: c["_g"] == F.col("_g"))[0]
+    others = F.transform(F.filter(clusters, lambda c: c["_g"] != F.col("_g")), d_of)
+    a = d_of(own) * own["n"] / (own["n"] - F.lit(1.0))
     b = F.array_min(others)
     s = (
         F.when(own["n"] <= 1, F.lit(0.0))
@@ -149,8 +157,7 @@ def silhouette(df: DataFrame, vec: str = "scaled", group: str = "prediction") ->
         .when(a > b, b / a - F.lit(1.0))
         .otherwise(F.lit(0.0))
     )
-    scored = with_cl.select(s.alias("_s"), "_k")
-    return scored.agg(F.when(F.max("_k") >= 2, F.avg("_s")).alias("silhouette"))
+    return pts.select(s.alias("_s")).agg(F.avg("_s").alias("silhouette"))
 
 
 def _dot(u, v):
