@@ -19,17 +19,26 @@ def shared_dir(spark: SparkSession) -> str:
     tests and single-machine runs work without configuration.  On a cluster an
     unset folder is an error: executors must write somewhere they all can read.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    if conf_dir and sc is None:
+        return conf_dir
     if not conf_dir:
-        if not sc.master.startswith("local"):
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
             )
         conf_dir = tempfile.mkdtemp(prefix="basketlens-")
+        if sc is None:
+            spark.conf.set("spark.checkpoint.dir", conf_dir)
+            return conf_dir
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir() or conf_dir
 
