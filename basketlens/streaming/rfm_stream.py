@@ -7,7 +7,7 @@ Pipeline::
       -> dropDuplicates over all nine columns                 (state store, checkpointed)
       -> foreachBatch(batch of new distinct lines, batch id N):
            lines/batch_id=N/bucket=B   the new lines, bucketed by customer
-           hist/batch_id=N             their quantity histogram
+           hist/version=N              quantity histogram of all distinct lines so far
            base/version=N              per (customer, country) last purchase, invoices, spend
            rfm/version=N               the published RFM table
 
@@ -18,8 +18,8 @@ batch N is replayed after a failure, and version N is built from version
 N-1, so a replay neither loses nor double counts lines.
 
 The quantity fences and the reference time belong to all lines seen so far.
-The fences come from the summed histograms (one row per distinct quantity),
-never from a rescan of the lines.  While they stay the same, only the
+The fences come from a cumulative histogram (one row per distinct quantity,
+version N = version N-1 plus the batch), never from a rescan of the lines.  While they stay the same, only the
 customers touched by the batch are recomputed, from their own buckets of the
 line store; when they move, the base table is rebuilt from all stored lines.
 The reference time is the latest purchase in the base table, so recency is
@@ -115,17 +115,27 @@ def _read_upto(spark: SparkSession, path: str, key: str, upto: int, schema: Stru
     return df.where(F.col(key) <= upto)
 
 
-def fences_from_histograms(spark: SparkSession, paths: StreamPaths, upto: int) -> tuple[float | None, float | None]:
-    """Quantity fences from the summed per-batch histograms of batches ``<= upto``."""
-    hist = _read_upto(spark, paths.hist, "batch_id", upto)
-    if hist is None:
-        return None, None
-    summed = hist.groupBy("quantity").agg(F.sum("c").alias("c"))
-    if summed.count() > MAX_HISTOGRAM_VALUES:
-        lines = _read_upto(spark, paths.lines, "batch_id", upto)
+def update_histogram(spark: SparkSession, paths: StreamPaths, batch_lines: DataFrame, n: int) -> DataFrame:
+    """Write version ``n`` of the cumulative quantity histogram: version n-1 plus this batch."""
+    batch_hist = batch_lines.groupBy("quantity").agg(F.count(F.lit(1)).alias("c"))
+    prev = _latest_before(spark, paths.hist, "version", n)
+    if prev is not None:
+        old = spark.read.parquet(f"{paths.hist}/version={prev}")
+        batch_hist = old.unionByName(batch_hist).groupBy("quantity").agg(F.sum("c").alias("c"))
+    batch_hist.write.mode("overwrite").parquet(f"{paths.hist}/version={n}")
+    return spark.read.parquet(f"{paths.hist}/version={n}")
+
+
+def fences_from_histogram(hist: DataFrame, lines: DataFrame) -> tuple[float | None, float | None]:
+    """Quantity fences from a (quantity, count) histogram of all distinct lines so far.
+
+    A histogram with more than MAX_HISTOGRAM_VALUES distinct quantities falls
+    back to the distributed exact quantiles over the stored lines.
+    """
+    if hist.count() > MAX_HISTOGRAM_VALUES:
         row = C.iqr_bounds(lines.select("quantity"), "quantity", FENCE_K).first()
         return row["lower"], row["upper"]
-    counts = sorted((float(r["quantity"]), int(r["c"])) for r in summed.collect())
+    counts = sorted((float(r["quantity"]), int(r["c"])) for r in hist.collect())
     n = sum(c for _, c in counts)
     if n == 0:
         return None, None
@@ -160,17 +170,14 @@ def _publish(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     n = int(batch_id)
     new_lines = batch.withColumn("bucket", _bucket(F.col("customer_id")))
     new_lines.write.mode("overwrite").partitionBy("bucket").parquet(f"{paths.lines}/batch_id={n}")
-    new_lines.groupBy("quantity").agg(F.count(F.lit(1)).alias("c")).write.mode("overwrite").parquet(
-        f"{paths.hist}/batch_id={n}"
-    )
-
-    lower, upper = fences_from_histograms(spark, paths, n)
+    all_lines = _read_upto(spark, paths.lines, "batch_id", n, None)
+    hist = update_histogram(spark, paths, batch, n)
+    lower, upper = fences_from_histogram(hist, all_lines)
     prev = _latest_before(spark, paths.fences, "version", n)
     prev_fences = None
     if prev is not None:
         row = spark.read.parquet(f"{paths.fences}/version={prev}").first()
         prev_fences = (row["lower"], row["upper"])
-    all_lines = _read_upto(spark, paths.lines, "batch_id", n, None)
 
     if lower is None:
         base = R.rfm_base(_typed_in_fences(new_lines, 0.0, -1.0))
