@@ -108,7 +108,7 @@ def _bracket_probs(probs: Mapping[str, float], accuracy: int) -> tuple[list[floa
 
 
 # Most rows whose distinct values an ungrouped exact quantile brings back to the Spark driver.
-MAX_DRIVER_VALUES = 2_000_000
+MAX_DRIVER_VALUES = 500_000
 
 
 def _narrow(base: DataFrame, lo: float, hi: float, k: int, accuracy: int) -> tuple[float, float]:
