@@ -52,7 +52,8 @@ def preprocess(lines: DataFrame, out_base: str | None = None, save: bool = True)
     spark = lines.sparkSession
     prepared = C.prepare_lines(lines)
     deduped = stage(C.dedup_rows(prepared), "dedup-lines")
-    clean = stage(C.drop_outliers(deduped, "quantity"), "clean-lines")
+    # The fences are literals pushed into the staged scan, so re-reading the clean lines is cheap.
+    clean = C.drop_outliers(deduped, "quantity")
     typed = C.select_rename(C.typed_lines(clean))
     rfm_rows = stage(R.rfm(typed), "rfm")
     features = FT.feature_table(rfm_rows).select(*FT.FEATURE_TABLE_COLUMNS)
@@ -88,8 +89,9 @@ def cleaning_audit_from(raw, deduped, clean, rfm_rows, features) -> DataFrame:
     rows = []
     for i, (name, n) in enumerate(counts):
         rows.append((name, int(n), None if i == 0 else int(counts[i - 1][1] - n)))
-    rows.append(("rfm", int(rfm_rows.count()), None))
-    rows.append(("features", int(features.count()), None))
+    n_rfm = int(rfm_rows.count())
+    rows.append(("rfm", n_rfm, None))
+    rows.append(("features", n_rfm if features is rfm_rows else int(features.count()), None))
     return raw.sparkSession.createDataFrame(rows, AUDIT_SCHEMA)
 
 
@@ -106,7 +108,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = invoice_lines(spark, data_dir)
     deduped = stage(C.dedup_rows(C.prepare_lines(lines)), "dedup-lines")
     clean = C.drop_outliers(deduped, "quantity")
-    rfm_rows = stage(R.rfm(C.select_rename(C.typed_lines(clean))), "rfm")
+    rfm_rows = R.rfm(C.select_rename(C.typed_lines(clean)))
     return cleaning_audit_from(lines, deduped, clean, rfm_rows, rfm_rows)
 
 
