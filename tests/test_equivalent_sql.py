@@ -35,12 +35,7 @@ def test_matches_sql_sf001(spark, sf001, mod, name, attr):
     assert_same(getattr(mod, name)(spark, sf001), duckdb_rows(sf001, getattr(mod, attr)), ordered=name in ORDERED)
 
 
-ODD_CASES = [c for c in CASES if c.id in {
-    "null_profile", "duplicate_count", "quantity_iqr_bounds", "quantity_outlier_filter", "clean_invoice_lines",
-    "rfm_profile", "country_index", "country_risk_summary", "country_value_report", "country_churn_rate",
-    "top_risk_per_country", "country_risk_stats", "risk_scores", "customer_profiles", "train_test_split",
-    "cleaning_audit", "assemble_features", "standard_scale_features", "feature_scaling_stats",
-}]
+ODD_CASES = CASES
 
 
 @pytest.mark.parametrize("mod,name,attr", ODD_CASES)
