@@ -21,6 +21,7 @@ from ..operators import features as FT
 from ..operators import reports as Q
 from ..operators import rfm as R
 from ..operators import segmentation as S
+from ..schemas import PROFILE_EXPORT
 from ..session import output_dir, stage
 from ..sources import csv_text, sinks
 from ..sources.tables import customer_feed, invoice_lines
@@ -47,7 +48,7 @@ def preprocess(lines: DataFrame, out_base: str | None = None, save: bool = True)
     """Raw invoice lines to clean lines, RFM rows and the standardised feature table.
 
     Stage counts come from one conditional-count pass over the raw lines plus
-    counts of the staged tables (Parquet footers), not from a count per step.
+    counts of the staged and filtered tables, not from a count per step.
     """
     spark = lines.sparkSession
     prepared = C.prepare_lines(lines)
@@ -140,18 +141,22 @@ class ChurnReport:
     total_risk_score: float
 
 
-def churn_report(records: DataFrame, out_path: str) -> ChurnReport:
-    """Churn candidates, country summary, risk tiers and scores, and the profile export."""
+def churn_report(records: DataFrame, out_path: str, summary_path: str | None = None) -> ChurnReport:
+    """Churn candidates, country summary, risk tiers and scores, and the profile export.
+
+    The profiles go to ``out_path`` as headerless CSV; the country summary is
+    saved to ``summary_path`` (with a header) when given.
+    """
     records = stage(records, "feed-records")
     hv = K.high_value_churn_count(records).first()["n_customers"]
     top = [tuple(r) for r in K.most_inactive(records, 5).collect()]
     summary = K.country_risk_summary(records)
+    if summary_path:
+        sinks.write_csv(summary, summary_path)
     total = K.total_risk(records).first()["total_risk_score"]
     profiles = K.customer_profiles(K.risk_tiers(records), records)
     sinks.write_csv(profiles, out_path, header=False)
     log.info("high-value churn candidates: %s; most inactive: %s; total risk score: %s", hv, top, total)
-    from ..schemas import PROFILE_EXPORT
-
     back = sinks.read_csv(records.sparkSession, out_path, PROFILE_EXPORT, header=False)
     return ChurnReport(back, hv, top, summary, total)
 
@@ -159,7 +164,9 @@ def churn_report(records: DataFrame, out_path: str) -> ChurnReport:
 def churn_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn job over the customer feed; returns the exported profile rows."""
     records = feed_records(customer_feed(spark, data_dir))
-    return churn_report(records, output_dir(spark, "feed_risk_profiles")).profiles
+    return churn_report(
+        records, output_dir(spark, "feed_risk_profiles"), output_dir(spark, "feed_country_risk_summary")
+    ).profiles
 
 
 def customer_sql_view(spark: SparkSession, data_dir: str, name: str = "customers") -> DataFrame:
