@@ -44,11 +44,37 @@ def _rounded_mean(c: str):
 
 
 def country_value_report(df: DataFrame, min_customers: int = 5, high_value: float = 500) -> DataFrame:
-    """Countries with at least ``min_customers`` distinct customers: size, mean r/f/m, high-value rows."""
-    grouped = df.groupBy("country").agg(
-        F.count_distinct("customer_id").alias("total_customers"),
-        F.count_if(F.col("monetary") > high_value).alias("high_value_customers"),
-        *_mean_aggs(["recency_days", "frequency", "monetary"]),
+    """Countries with at least ``min_customers`` distinct customers: size, mean r/f/m, high-value rows.
+
+    Aggregates in two levels, per (country, customer) and then per country, so
+    the distinct customer count needs no row expansion and a dominant country
+    is first combined per customer across many tasks.
+    """
+    cols = ["recency_days", "frequency", "monetary"]
+    first = []
+    for c in cols:
+        s, bad, _plain = _exact_sum(c)
+        first += [
+            s.alias(f"_s_{c}"),
+            bad.alias(f"_bad_{c}"),
+            F.sum(F.col(c).cast("double")).alias(f"_f_{c}"),
+            F.count(c).alias(f"_n_{c}"),
+        ]
+    per_customer = df.groupBy("country", "customer_id").agg(
+        F.count_if(F.col("monetary") > high_value).alias("_hv"), *first
+    )
+    second = []
+    for c in cols:
+        second += [
+            F.sum(f"_s_{c}").alias(f"_s_{c}"),
+            F.max(f"_bad_{c}").alias(f"_bad_{c}"),
+            (F.sum(f"_f_{c}") / F.sum(f"_n_{c}")).alias(f"_avg_{c}"),
+            F.sum(f"_n_{c}").alias(f"_n_{c}"),
+        ]
+    grouped = per_customer.groupBy("country").agg(
+        F.count("customer_id").alias("total_customers"),
+        F.sum("_hv").alias("high_value_customers"),
+        *second,
     )
     out = grouped.where(F.col("total_customers") >= min_customers).select(
         "country",
