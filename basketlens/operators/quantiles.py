@@ -13,8 +13,10 @@ that occurs).  A naive exact quantile sorts every group in one task.  Instead:
    the Spark driver for an ungrouped quantile, where only a handful of numbers
    come back, and as a window per group otherwise).
 
-With sketch accuracy ``A`` the bracket holds about ``4/A`` of a group's rows
-(fewer distinct values), so no task ever sorts a whole group.
+With sketch accuracy ``A`` each bracket is placed 3/A in rank either side of
+the target and the sketch errs by at most 1/A, so a bracket holds at most
+about ``8/A`` of a group's rows (fewer distinct values): no task ever sorts a
+whole group.
 """
 
 from __future__ import annotations
@@ -136,7 +138,7 @@ def _global_exact_quantiles(
     Pass 1 is the sketch (count and bracket values); pass 2 counts the rows
     below each bracket and the rows per distinct value inside it; the running
     sum over the bracket values runs on the Spark driver.  A bracket can hold about
-    6/accuracy of the rows; beyond MAX_DRIVER_VALUES rows it is first narrowed
+    8/accuracy of the rows; beyond MAX_DRIVER_VALUES rows it is first narrowed
     by sketching only its own rows.  The result is a one-row table of
     literals, so filters built from it are pushed into scans.
     """
@@ -152,7 +154,7 @@ def _global_exact_quantiles(
         return spark.createDataFrame([(0,) + (None,) * m], schema)
     br = [float(x) for x in first["br"]]
     lo, hi = br[:m], br[m:]
-    if 6.0 * n / accuracy > MAX_DRIVER_VALUES:
+    if 8.0 * n / accuracy > MAX_DRIVER_VALUES:
         # Brackets may hold too many rows to bring their values back: narrow each one with a
         # sketch of only its own rows until it holds at most MAX_DRIVER_VALUES rows.
         for i, name in enumerate(names):
@@ -162,7 +164,7 @@ def _global_exact_quantiles(
         cond = (F.col("_v") >= F.lit(lo[i])) & (F.col("_v") <= F.lit(hi[i]))
         in_any = cond if in_any is None else in_any | cond
     # One pass: rows outside every bracket fall into the null key; each distinct value inside a
-    # bracket keeps its own row (about 6/accuracy of the rows at most); the conditional counts
+    # bracket keeps its own row (about 8/accuracy of the rows at most); the conditional counts
     # give the rows below each bracket.
     grouped = (
         base.groupBy(F.when(in_any, F.col("_v")).alias("_k"))
