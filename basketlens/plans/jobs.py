@@ -63,9 +63,16 @@ def preprocess(lines: DataFrame, out_base: str | None = None, save: bool = True)
     approx = R.approx_customer_count(typed).first()["approx_customers"]
     if save:
         base = out_base.rstrip("/") if out_base else None
-        sinks.write_csv(clean, f"{base}/clean_lines" if base else output_dir(spark, "clean_lines"))
-        sinks.write_csv(rfm_rows, f"{base}/rfm" if base else output_dir(spark, "rfm"))
-        export_features(features, f"{base}/features" if base else output_dir(spark, "features"))
+
+        def out(name: str) -> str:
+            return f"{base}/{name}" if base else output_dir(spark, name)
+
+        sinks.write_csv(clean, out("clean_lines"))
+        sinks.write_csv(rfm_rows, out("rfm"))
+        export_features(features, out("features"))
+        sinks.write_csv(audit, out("cleaning_audit"))
+        approx_table = spark.createDataFrame([(approx,)], "approx_customers bigint")
+        sinks.write_csv(approx_table, out("approx_customers"))
     log.info("cleaning audit: %s", [tuple(r) for r in audit.collect()])
     log.info("approximate distinct customers: %s", approx)
     return Preprocessed(clean, rfm_rows, features, audit, approx)
@@ -204,11 +211,19 @@ def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     records = feed_records(customer_feed(spark, data_dir))
     scaled = stage(S.scale_train_test(S.train_test_split(S.model_input(records))), "feed-scaled")
     table, sweep, gmm_pred, model = compare_segmentations(scaled)
-    log.info("silhouette per k: %s", [tuple(r) for r in sweep.scores.collect()])
-    log.info("k-means test sizes: %s", [tuple(r) for r in S.cluster_sizes(sweep.predictions).collect()])
-    log.info("k-means profiles: %s", [tuple(r) for r in S.cluster_profile(sweep.predictions).collect()])
-    log.info("mixture weights: %s", list(model.weights))
-    log.info("mixture profiles: %s", [tuple(r) for r in S.cluster_profile(gmm_pred).collect()])
+    reports = {
+        "silhouette_per_k": sweep.scores,
+        "kmeans_cluster_sizes": S.cluster_sizes(sweep.predictions),
+        "kmeans_cluster_profile": S.cluster_profile(sweep.predictions),
+        "mixture_weights": S.gmm_weights(model),
+        "mixture_cluster_sizes": S.cluster_sizes(gmm_pred),
+        "mixture_cluster_profile": S.cluster_profile(gmm_pred),
+        "model_comparison": table,
+    }
+    for name, df in reports.items():
+        path = output_dir(spark, f"feed_segmentation/{name}")
+        sinks.write_csv(df, path)
+        log.info("%s: %s", name, [tuple(r) for r in df.collect()])
     return table
 
 
