@@ -35,6 +35,7 @@ def test_standard_scale(spark):
 
 
 def test_recency_across_midnight_and_two_countries(spark):
+    # Made-up typed lines: one customer buying under two countries, around midnight.
     rows = [
         ("1", 1, datetime.datetime(2022, 1, 1, 23, 59), 1.0, 7, "A"),
         ("2", 1, datetime.datetime(2022, 1, 2, 0, 1), 1.005, 7, "B"),
@@ -49,6 +50,7 @@ def test_recency_across_midnight_and_two_countries(spark):
 
 
 def planted(spark, n=150, seed=3):
+    """Made-up RFM rows in three well separated groups."""
     rnd = random.Random(seed)
     centres = [(10, 1, 100), (300, 2, 200), (150, 40, 5000)]
     rows = []

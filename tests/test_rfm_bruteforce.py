@@ -11,6 +11,7 @@ from basketlens.schemas import INVOICE_LINES
 
 
 def make_lines(seed=11, n=6000):
+    """Made-up invoice lines with returns, free items, outliers, nulls and repeated rows."""
     rnd = random.Random(seed)
     base = datetime.datetime(2023, 1, 1, 9, 0)
     rows = []
