@@ -131,6 +131,32 @@ def clean_lines(lines: DataFrame, exact: bool = True, materialize: bool = True)
     return drop_outliers(deduped, "quantity", exact=exact)
 
 
+STAGE_COUNT_SCHEMA = "stage string, n_rows bigint, n_removed bigint"
+
+
+def stage_counts(raw: DataFrame, deduped: DataFrame, clean: DataFrame) -> list[tuple[str, int, int | None]]:
+    """Rows left and removed at each cleaning stage, from one pass over the raw lines plus two counts.
+
+    Stages: raw, after_missing (null customer dropped), after_invalid, after_duplicates,
+    after_outliers.  ``n_removed`` is None for the raw stage.
+    """
+    first = raw.agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count_if(F.col("customer_id").isNotNull()).alias("after_missing"),
+        F.count_if(
+            F.col("customer_id").isNotNull() & (F.col("quantity") > 0) & (F.col("unit_price") > 0)
+        ).alias("after_invalid"),
+    ).first()
+    counts = [
+        ("raw", int(first["raw"])),
+        ("after_missing", int(first["after_missing"])),
+        ("after_invalid", int(first["after_invalid"])),
+        ("after_duplicates", int(deduped.count())),
+        ("after_outliers", int(clean.count())),
+    ]
+    return [(name, n, None if i == 0 else counts[i - 1][1] - n) for i, (name, n) in enumerate(counts)]
+
+
 RFM_LINE_COLUMNS = ["invoice_no", "quantity", "invoice_ts", "unit_price", "customer_id", "country"]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning as C
@@ -10,6 +12,8 @@ from ..sources import sinks
 from ..sources.tables import invoice_lines
 from ..schemas import INVOICE_LINES
 
+log = logging.getLogger(__name__)
+
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of the raw lines and how many miss a description or a customer id."""
@@ -63,9 +67,17 @@ def quantity_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned lines, also saved as a CSV folder with a header."""
-    clean = C.clean_lines(invoice_lines(spark, data_dir))
+    """The cleaned lines, saved as a CSV folder with a header, with the rows left after each step.
+
+    The stage counts are logged and saved beside the lines (``clean_lines_counts``).
+    """
+    lines = invoice_lines(spark, data_dir)
+    deduped = stage(C.dedup_rows(C.prepare_lines(lines)), "dedup-lines")
+    clean = C.drop_outliers(deduped, "quantity")
     sinks.write_csv(clean, output_dir(spark, "clean_lines"))
+    counts = C.stage_counts(lines, deduped, clean)
+    log.info("cleaning stage counts: %s", counts)
+    sinks.write_csv(spark.createDataFrame(counts, C.STAGE_COUNT_SCHEMA), output_dir(spark, "clean_lines_counts"))
     return clean
 
 

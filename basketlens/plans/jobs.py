@@ -80,23 +80,7 @@ def preprocess(lines: DataFrame, out_base: str | None = None, save: bool = True)
 
 def cleaning_audit_from(raw, deduped, clean, rfm_rows, features) -> DataFrame:
     """Rows kept and removed per cleaning stage, then the RFM and feature table sizes."""
-    first = raw.agg(
-        F.count(F.lit(1)).alias("raw"),
-        F.count_if(F.col("customer_id").isNotNull()).alias("after_missing"),
-        F.count_if(
-            F.col("customer_id").isNotNull() & (F.col("quantity") > 0) & (F.col("unit_price") > 0)
-        ).alias("after_invalid"),
-    ).first()
-    counts = [
-        ("raw", first["raw"]),
-        ("after_missing", first["after_missing"]),
-        ("after_invalid", first["after_invalid"]),
-        ("after_duplicates", deduped.count()),
-        ("after_outliers", clean.count()),
-    ]
-    rows = []
-    for i, (name, n) in enumerate(counts):
-        rows.append((name, int(n), None if i == 0 else int(counts[i - 1][1] - n)))
+    rows = C.stage_counts(raw, deduped, clean)
     n_rfm = int(rfm_rows.count())
     rows.append(("rfm", n_rfm, None))
     rows.append(("features", n_rfm if features is rfm_rows else int(features.count()), None))
