@@ -202,7 +202,11 @@ def _publish(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
 
 
 def latest_rfm(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The most recently published RFM version (an empty table before the first batch)."""
+    """The stored RFM table: its most recently published version (empty before the first batch).
+
+    Each micro-batch updates the table folder ``rfm/`` by publishing a complete
+    new version; a reader never sees a half-written table.
+    """
     try:
         versions = spark.read.parquet(paths.rfm_versions)
     except AnalysisException:
