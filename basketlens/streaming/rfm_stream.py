@@ -7,6 +7,7 @@ Pipeline::
       -> dropDuplicates over all nine columns                 (state store, checkpointed)
       -> foreachBatch(batch of new distinct lines, batch id N):
            lines/batch_id=N/bucket=B   the new lines, bucketed by customer
+           compact/upto=N/bucket=B     every COMPACT_EVERY batches, all lines so far
            hist/version=N              quantity histogram of all distinct lines so far
            base/version=N              per (customer, country) last purchase, invoices, spend
            rfm/version=N               the published RFM table
@@ -29,13 +30,14 @@ line has arrived the table equals the batch RFM over the whole input.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ..operators import cleaning as C
 from ..operators import reports as Q
@@ -45,6 +47,8 @@ from ..session import output_dir
 
 # Customer buckets of the line store; a batch re-reads only the buckets it touched.
 LINE_BUCKETS = 64
+# Every this many batches the stored lines are rewritten into one compacted, bucketed folder.
+COMPACT_EVERY = 50
 # Most distinct quantities whose histogram is summed on the Spark driver to place the fences.
 MAX_HISTOGRAM_VALUES = 1_000_000
 FENCE_K = 1.5
@@ -66,6 +70,10 @@ class StreamPaths:
     def lines(self) -> str:
         return f"{self.root}/lines"
 
+    @property
+    def compact(self) -> str:
+        return f"{self.root}/compact"
+
     @property
     def hist(self) -> str:
         return f"{self.root}/hist"
@@ -105,16 +113,6 @@ def _bucket(c) -> F.Column:
     return F.pmod(F.xxhash64(c), F.lit(LINE_BUCKETS)).cast("int")
 
 
-def _read_upto(spark: SparkSession, path: str, key: str, upto: int, schema: StructType | None = None):
-    """Rows of a ``key=<n>`` partitioned folder with n <= upto, or None when nothing exists yet."""
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        df = reader.parquet(path)
-    except AnalysisException:
-        return None
-    return df.where(F.col(key) <= upto)
-
-
 def update_histogram(spark: SparkSession, paths: StreamPaths, batch_lines: DataFrame, n: int) -> DataFrame:
     """Write version ``n`` of the cumulative quantity histogram: version n-1 plus this batch."""
     batch_hist = batch_lines.groupBy("quantity").agg(F.count(F.lit(1)).alias("c"))
@@ -151,6 +149,29 @@ def fences_from_histogram(hist: DataFrame, lines: DataFrame) -> tuple[float | No
     return q["q1"] - FENCE_K * iqr, q["q3"] + FENCE_K * iqr
 
 
+LINE_SCHEMA = StructType(INVOICE_LINES.fields + [StructField("bucket", IntegerType())])
+
+
+def stored_lines(spark: SparkSession, paths: StreamPaths, upto: int) -> DataFrame:
+    """All distinct lines of batches ``<= upto``: the newest compaction plus later batch folders.
+
+    Paths are listed explicitly, so a batch reads at most COMPACT_EVERY small
+    batch folders however long the stream has run.
+    """
+    newest = _latest_before(spark, paths.compact, "upto", upto + 1)
+    parts = [f"{paths.compact}/upto={newest}"] if newest is not None else []
+    start = 0 if newest is None else newest + 1
+    parts += [f"{paths.lines}/batch_id={i}" for i in range(start, upto + 1)]
+    frames = [spark.read.schema(LINE_SCHEMA).parquet(p).select(*LINE_SCHEMA.fieldNames()) for p in parts]
+    return functools.reduce(DataFrame.unionByName, frames)
+
+
+def _maybe_compact(spark: SparkSession, paths: StreamPaths, n: int) -> None:
+    if (n + 1) % COMPACT_EVERY == 0:
+        lines = stored_lines(spark, paths, n)
+        lines.write.mode("overwrite").partitionBy("bucket").parquet(f"{paths.compact}/upto={n}")
+
+
 def _typed_in_fences(lines: DataFrame, lower: float, upper: float) -> DataFrame:
     v = F.col("quantity").cast("double")
     clean = lines.where((v >= F.lit(lower)) & (v <= F.lit(upper)))
@@ -170,7 +191,7 @@ def _publish(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     n = int(batch_id)
     new_lines = batch.withColumn("bucket", _bucket(F.col("customer_id")))
     new_lines.write.mode("overwrite").partitionBy("bucket").parquet(f"{paths.lines}/batch_id={n}")
-    all_lines = _read_upto(spark, paths.lines, "batch_id", n, None)
+    all_lines = stored_lines(spark, paths, n)
     hist = update_histogram(spark, paths, batch, n)
     lower, upper = fences_from_histogram(hist, all_lines)
     prev = _latest_before(spark, paths.fences, "version", n)
@@ -199,6 +220,7 @@ def _publish(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     stored = spark.read.parquet(f"{paths.base}/version={n}")
     as_of = stored.agg(F.max("last_purchase_ts")).scalar()
     R.finish_rfm(stored, as_of).write.mode("overwrite").parquet(f"{paths.rfm_versions}/version={n}")
+    _maybe_compact(spark, paths, n)
 
 
 def latest_rfm(spark: SparkSession, paths: StreamPaths) -> DataFrame:

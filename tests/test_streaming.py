@@ -33,9 +33,12 @@ def test_resume_without_loss_or_double_count(spark, odd, tmp_path):
     assert_same(rfm_stream.latest_rfm(spark, paths), duckdb_rows(odd, profiles.RFM_PROFILE_SQL))
 
 
-def test_every_version_equals_batch_over_lines_so_far(spark, sf001, tmp_path):
+def test_every_version_equals_batch_over_lines_so_far(spark, sf001, tmp_path, monkeypatch):
     import duckdb
 
+    # Compact every second batch so later batches read a compaction plus batch folders.
+    monkeypatch.setattr(rfm_stream, "COMPACT_EVERY", 2)
+
     from .compare import _norm
 
     table = pq.read_table(os.path.join(sf001, "invoice_lines.parquet"))
@@ -59,3 +62,4 @@ def test_every_version_equals_batch_over_lines_so_far(spark, sf001, tmp_path):
     fences = [tuple(r) for r in spark.read.parquet(paths.fences).orderBy("version").select("lower", "upper").collect()]
     assert len(fences) == k
     assert any(fences[i] == fences[i - 1] for i in range(1, k)), "no batch took the incremental path"
+    assert os.path.isdir(os.path.join(paths.compact, "upto=3"))
