@@ -79,3 +79,10 @@ def test_global_exact_narrows_large_brackets(spark, monkeypatch):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     row = exact_quantiles(df, "v", {"a": 0.25, "b": 0.5}, accuracy=100).first()
     assert (row["a"], row["b"]) == (brute(values, 0.25), brute(values, 0.5))
+
+
+def test_grouped_exact_without_broadcast(spark, monkeypatch):
+    from basketlens.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "BROADCAST_MAX_ROWS", 0)
+    test_grouped_exact_matches_sort(spark, 9)

@@ -63,3 +63,18 @@ def test_every_version_equals_batch_over_lines_so_far(spark, sf001, tmp_path, mo
     assert len(fences) == k
     assert any(fences[i] == fences[i - 1] for i in range(1, k)), "no batch took the incremental path"
     assert os.path.isdir(os.path.join(paths.compact, "upto=3"))
+
+
+def test_fences_fall_back_to_stored_lines(spark, odd, tmp_path, monkeypatch):
+    # With a zero histogram limit the fences come from the distributed exact quantiles instead.
+    monkeypatch.setattr(rfm_stream, "MAX_HISTOGRAM_VALUES", 0)
+    table = pq.read_table(os.path.join(odd, "invoice_lines.parquet"))
+    folder = tmp_path / "src" / "invoice_lines.parquet"
+    folder.mkdir(parents=True)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), str(folder / "part-0.parquet"))
+    pq.write_table(table.slice(half), str(folder / "part-1.parquet"))
+    paths = rfm_stream.StreamPaths(str(tmp_path / "job"))
+    q = rfm_stream.start_rfm_stream(spark, rfm_stream.invoice_line_stream(spark, str(tmp_path / "src"), 1), paths)
+    q.awaitTermination()
+    assert_same(rfm_stream.latest_rfm(spark, paths), duckdb_rows(odd, profiles.RFM_PROFILE_SQL))
