@@ -27,11 +27,6 @@ def finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def round_half_up(c: Column, digits: int = 2) -> Column:
-    """Round an exact decimal half away from zero, returned as a double."""
-    return F.round(c, digits).cast("double")
-
-
 def _idiv(num: Column, den: Column) -> Column:
     """Exact integer division of non-negative decimals: floor(num / den)."""
     return ((num - F.pmod(num, den)) / den).cast("decimal(38,0)")
