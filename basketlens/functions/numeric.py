@@ -17,11 +17,6 @@ MONEY_TYPE = f"decimal(18,{MONEY_SCALE})"
 SUM_TYPE = f"decimal(38,{MONEY_SCALE})"
 
 
-def exact(c: Column, scale: int = MONEY_SCALE) -> Column:
-    """A double as a decimal at ``scale`` (its shortest printed form, rounded half up)."""
-    return c.try_cast(f"decimal(28,{scale})")
-
-
 def finite(c: Column) -> Column:
     """True for a number that is neither NaN nor infinite."""
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
