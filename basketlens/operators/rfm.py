@@ -20,25 +20,26 @@ def reference_time(typed: DataFrame, ts: str = "invoice_ts") -> DataFrame:
     return typed.agg(F.max(ts).alias("as_of_ts"))
 
 
-def rfm_base(typed: DataFrame) -> DataFrame:
-    """Per (customer, country): last purchase, invoice count and exact spend, without recency.
+INVOICE_KEY = ["customer_id", "country", "invoice_no"]
+CUSTOMER_KEY = ["customer_id", "country"]
 
-    Aggregates in two levels: first per (customer, country, invoice), then per
-    (customer, country).  Both levels combine partially before their shuffle,
-    and the first is keyed by invoice, so a customer holding a large share of
-    all lines is spread over many tasks.  Spend is kept as an exact decimal sum
-    plus a float sum used only when a price is NaN or infinite.
-    """
+
+def invoice_totals(typed: DataFrame) -> DataFrame:
+    """Per (customer, country, invoice): latest time, exact spend, float spend, non-finite flag."""
     price_ok = finite(F.col("unit_price"))
     exact_amount = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price").try_cast(MONEY_TYPE)
     float_amount = F.col("quantity").cast("double") * F.col("unit_price")
-    per_invoice = typed.groupBy("customer_id", "country", "invoice_no").agg(
+    return typed.groupBy(*INVOICE_KEY).agg(
         F.max("invoice_ts").alias("_last"),
         F.sum(F.when(price_ok, exact_amount)).alias("_exact"),
         F.sum(float_amount).alias("_float"),
         F.max(F.when(price_ok, 0).otherwise(1)).alias("_bad"),
     )
-    return per_invoice.groupBy("customer_id", "country").agg(
+
+
+def customer_totals(per_invoice: DataFrame) -> DataFrame:
+    """Per (customer, country) from :func:`invoice_totals` rows: the :func:`rfm_base` columns."""
+    return per_invoice.groupBy(*CUSTOMER_KEY).agg(
         F.max("_last").alias("last_purchase_ts"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("_exact").cast(SUM_TYPE).alias("_exact"),
@@ -47,6 +48,18 @@ def rfm_base(typed: DataFrame) -> DataFrame:
     )
 
 
+def rfm_base(typed: DataFrame) -> DataFrame:
+    """Per (customer, country): last purchase, invoice count and exact spend, without recency.
+
+    Aggregates in two levels: first per (customer, country, invoice), then per
+    (customer, country).  Both levels combine partially before their shuffle,
+    and the first is keyed by invoice, so a customer holding a large share of
+    all lines is spread over many tasks.  Spend is kept as an exact decimal sum
+    plus a float sum used only when a price is NaN or infinite.
+    """
+    return customer_totals(invoice_totals(typed))
+
+
 def finish_rfm(base: DataFrame, as_of) -> DataFrame:
     """RFM rows from :func:`rfm_base` rows and the reference time ``as_of`` (a column)."""
     monetary = F.when(F.col("_bad") == 1, F.col("_float")).otherwise(

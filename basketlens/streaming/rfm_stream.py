@@ -6,10 +6,11 @@ Pipeline::
       -> fill / drop missing customers / keep valid lines      (stateless)
       -> dropDuplicates over all nine columns                 (state store, checkpointed)
       -> foreachBatch(batch of new distinct lines, batch id N):
-           lines/batch_id=N/bucket=B   the new lines, bucketed by customer
-           compact/upto=N/bucket=B     every COMPACT_EVERY batches, all lines so far
+           lines/batch_id=N            the new lines (compact/upto=N every COMPACT_EVERY batches)
            hist/version=N              quantity histogram of all distinct lines so far
            base/version=N              per (customer, country) last purchase, invoices, spend
+           invoice_keys/batch_id=N     invoices first counted by batch N (full snapshots in
+                                       invoice_keys_full/version=N)
            rfm/version=N               the published RFM table
 
 Deduplication state lives in the streaming checkpoint, so duplicates that
@@ -20,12 +21,17 @@ N-1, so a replay neither loses nor double counts lines.
 
 The quantity fences and the reference time belong to all lines seen so far.
 The fences come from a cumulative histogram (one row per distinct quantity,
-version N = version N-1 plus the batch), never from a rescan of the lines.  While they stay the same, only the
-customers touched by the batch are recomputed, from their own buckets of the
-line store; when they move, the base table is rebuilt from all stored lines.
-The reference time is the latest purchase in the base table, so recency is
-recomputed for everyone on each publish from one row per customer.  Once every
-line has arrived the table equals the batch RFM over the whole input.
+version N = version N-1 plus the batch), never from a rescan of the lines.
+While they stay the same, the batch is folded into the previous base table:
+spend sums and latest purchases merge directly, and the invoice count grows by
+the batch's invoices not counted before, found by a semi-join of the batch's
+invoice keys (broadcast after a size check) against the counted keys.  No
+stored line is re-read, so a customer holding a large share of all lines costs
+nothing extra.  When the fences move, base table and counted keys are rebuilt
+from all stored lines.  The reference time is the latest purchase in the base
+table, so recency is recomputed for everyone on each publish from one row per
+customer.  Once every line has arrived the table equals the batch RFM over the
+whole input.
 """
 
 from __future__ import annotations
@@ -37,17 +43,17 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from ..functions.numeric import SUM_TYPE
 from ..operators import cleaning as C
 from ..operators import reports as Q
 from ..operators import rfm as R
+from ..operators.quantiles import bounded_broadcast
 from ..schemas import INVOICE_LINES, RFM
 from ..session import output_dir
 
-# Customer buckets of the line store; a batch re-reads only the buckets it touched.
-LINE_BUCKETS = 64
-# Every this many batches the stored lines are rewritten into one compacted, bucketed folder.
+# Every this many batches the stored lines and counted invoice keys are rewritten as one snapshot.
 COMPACT_EVERY = 50
 # Most distinct quantities whose histogram is summed on the Spark driver to place the fences.
 MAX_HISTOGRAM_VALUES = 1_000_000
@@ -74,6 +80,14 @@ class StreamPaths:
     def compact(self) -> str:
         return f"{self.root}/compact"
 
+    @property
+    def keys(self) -> str:
+        return f"{self.root}/invoice_keys"
+
+    @property
+    def keys_full(self) -> str:
+        return f"{self.root}/invoice_keys_full"
+
     @property
     def hist(self) -> str:
         return f"{self.root}/hist"
@@ -109,10 +123,6 @@ def distinct_line_stream(lines: DataFrame) -> DataFrame:
     return C.prepare_lines(lines).dropDuplicates()
 
 
-def _bucket(c) -> F.Column:
-    return F.pmod(F.xxhash64(c), F.lit(LINE_BUCKETS)).cast("int")
-
-
 def update_histogram(spark: SparkSession, paths: StreamPaths, batch_lines: DataFrame, n: int) -> DataFrame:
     """Write version ``n`` of the cumulative quantity histogram: version n-1 plus this batch."""
     batch_hist = batch_lines.groupBy("quantity").agg(F.count(F.lit(1)).alias("c"))
@@ -149,7 +159,7 @@ def fences_from_histogram(hist: DataFrame, lines: DataFrame) -> tuple[float | No
     return q["q1"] - FENCE_K * iqr, q["q3"] + FENCE_K * iqr
 
 
-LINE_SCHEMA = StructType(INVOICE_LINES.fields + [StructField("bucket", IntegerType())])
+LINE_SCHEMA = INVOICE_LINES
 
 
 def stored_lines(spark: SparkSession, paths: StreamPaths, upto: int) -> DataFrame:
@@ -169,7 +179,7 @@ def stored_lines(spark: SparkSession, paths: StreamPaths, upto: int) -> DataFram
 def _maybe_compact(spark: SparkSession, paths: StreamPaths, n: int) -> None:
     if (n + 1) % COMPACT_EVERY == 0:
         lines = stored_lines(spark, paths, n)
-        lines.write.mode("overwrite").partitionBy("bucket").parquet(f"{paths.compact}/upto={n}")
+        lines.write.mode("overwrite").parquet(f"{paths.compact}/upto={n}")
 
 
 def _typed_in_fences(lines: DataFrame, lower: float, upper: float) -> DataFrame:
@@ -186,11 +196,70 @@ def _latest_before(spark: SparkSession, path: str, key: str, before: int) -> int
     return versions.agg(F.max(key)).first()[0]
 
 
+KEY_SCHEMA = StructType([INVOICE_LINES["customer_id"], INVOICE_LINES["country"], INVOICE_LINES["invoice_no"]])
+
+
+def counted_invoices(spark: SparkSession, paths: StreamPaths, upto: int) -> DataFrame:
+    """Invoice keys already counted in the base table of version ``upto``.
+
+    The newest full snapshot at or before ``upto`` plus the keys each later
+    batch added; snapshots are rewritten every COMPACT_EVERY batches, so at most
+    that many small folders are read.
+    """
+    newest = _latest_before(spark, paths.keys_full, "version", upto + 1)
+    parts = [f"{paths.keys_full}/version={newest}"] if newest is not None else []
+    start = 0 if newest is None else newest + 1
+    parts += [f"{paths.keys}/batch_id={i}" for i in range(start, upto + 1)]
+    frames = [spark.read.schema(KEY_SCHEMA).parquet(p) for p in parts]
+    if not frames:
+        return spark.createDataFrame([], KEY_SCHEMA)
+    return functools.reduce(DataFrame.unionByName, frames)
+
+
+def _merge_batch(old_base: DataFrame, new_inv: DataFrame, counted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold one batch's invoice totals into the base table; returns (new base, newly counted keys).
+
+    Spend and last purchase are additive and max-mergeable; the invoice count
+    grows by the batch's invoices not counted before.  Only batch-sized tables
+    are broadcast (after a size check); the base is read once and never
+    grouped, so a customer holding a large share of the lines costs nothing extra.
+    """
+    keys = R.INVOICE_KEY
+    cust = R.CUSTOMER_KEY
+    batch_keys = new_inv.select(*keys)
+    seen = counted.join(bounded_broadcast(batch_keys), keys, "left_semi")
+    fresh = batch_keys.join(seen, keys, "left_anti")
+    delta = (
+        new_inv.join(fresh.withColumn("_fresh", F.lit(1)), keys, "left")
+        .groupBy(*cust)
+        .agg(
+            F.max("_last").alias("d_last"),
+            F.sum("_exact").alias("d_exact"),
+            F.sum("_float").alias("d_float"),
+            F.max("_bad").alias("d_bad"),
+            F.sum(F.coalesce(F.col("_fresh"), F.lit(0))).alias("d_new"),
+        )
+    )
+    delta_b = bounded_broadcast(delta)
+    zero = F.lit(0).cast(SUM_TYPE)
+    updated = old_base.join(delta_b, cust, "right").select(
+        *cust,
+        F.greatest("last_purchase_ts", "d_last").alias("last_purchase_ts"),
+        (F.coalesce(F.col("frequency"), F.lit(0)) + F.col("d_new")).cast("bigint").alias("frequency"),
+        (F.coalesce(F.col("_exact"), zero) + F.coalesce(F.col("d_exact"), zero)).cast(SUM_TYPE).alias("_exact"),
+        (F.coalesce(F.col("_float"), F.lit(0.0)) + F.coalesce(F.col("d_float"), F.lit(0.0))).alias("_float"),
+        F.greatest("_bad", "d_bad").alias("_bad"),
+    )
+    kept = old_base.join(bounded_broadcast(delta.select(*cust)), cust, "left_anti")
+    return kept.unionByName(updated), fresh
+
+
 def _publish(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     spark = batch.sparkSession
     n = int(batch_id)
-    new_lines = batch.withColumn("bucket", _bucket(F.col("customer_id")))
-    new_lines.write.mode("overwrite").partitionBy("bucket").parquet(f"{paths.lines}/batch_id={n}")
+    new_lines = batch
+    new_lines.write.mode("overwrite").parquet(f"{paths.lines}/batch_id={n}")
+
     all_lines = stored_lines(spark, paths, n)
     hist = update_histogram(spark, paths, batch, n)
     lower, upper = fences_from_histogram(hist, all_lines)
@@ -200,20 +269,24 @@ def _publish(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
         row = spark.read.parquet(f"{paths.fences}/version={prev}").first()
         prev_fences = (row["lower"], row["upper"])
 
-    if lower is None:
-        base = R.rfm_base(_typed_in_fences(new_lines, 0.0, -1.0))
-    elif prev_fences == (lower, upper):
-        # Fences unchanged: recompute only the customers this batch touched, from their buckets.
-        touched = _typed_in_fences(new_lines, lower, upper).select("customer_id", "country").distinct()
-        buckets = [r["b"] for r in touched.select(_bucket(F.col("customer_id")).alias("b")).distinct().collect()]
-        their_lines = all_lines.where(F.col("bucket").isin(buckets)).join(touched, ["customer_id", "country"], "left_semi")
-        fresh = R.rfm_base(_typed_in_fences(their_lines, lower, upper))
+    if lower is not None and prev_fences == (lower, upper):
+        # Fences unchanged: fold this batch's invoices into the previous base table.
+        new_inv = R.invoice_totals(_typed_in_fences(new_lines, lower, upper))
         old = spark.read.parquet(f"{paths.base}/version={prev}")
-        base = old.join(touched, ["customer_id", "country"], "left_anti").unionByName(fresh)
+        base, fresh = _merge_batch(old, new_inv, counted_invoices(spark, paths, prev))
+        base.write.mode("overwrite").parquet(f"{paths.base}/version={n}")
+        fresh.write.mode("overwrite").parquet(f"{paths.keys}/batch_id={n}")
+        if (n + 1) % COMPACT_EVERY == 0:
+            counted_invoices(spark, paths, n).write.mode("overwrite").parquet(f"{paths.keys_full}/version={n}")
     else:
-        base = R.rfm_base(_typed_in_fences(all_lines, lower, upper))
+        # First batch or moved fences: rebuild the base table and the counted keys from all lines.
+        lo, hi = (lower, upper) if lower is not None else (0.0, -1.0)
+        per_invoice = R.invoice_totals(_typed_in_fences(all_lines, lo, hi))
+        per_invoice.write.mode("overwrite").parquet(f"{paths.root}/rebuild/version={n}")
+        per_invoice = spark.read.parquet(f"{paths.root}/rebuild/version={n}")
+        R.customer_totals(per_invoice).write.mode("overwrite").parquet(f"{paths.base}/version={n}")
+        per_invoice.select(*R.INVOICE_KEY).write.mode("overwrite").parquet(f"{paths.keys_full}/version={n}")
 
-    base.write.mode("overwrite").parquet(f"{paths.base}/version={n}")
     spark.createDataFrame([(lower, upper)], FENCE_SCHEMA).write.mode("overwrite").parquet(
         f"{paths.fences}/version={n}"
     )
