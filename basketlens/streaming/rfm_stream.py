@@ -257,8 +257,7 @@ def _merge_batch(old_base: DataFrame, new_inv: DataFrame, counted: DataFrame) ->
 def _publish(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     spark = batch.sparkSession
     n = int(batch_id)
-    new_lines = batch
-    new_lines.write.mode("overwrite").parquet(f"{paths.lines}/batch_id={n}")
+    batch.write.mode("overwrite").parquet(f"{paths.lines}/batch_id={n}")
 
     all_lines = stored_lines(spark, paths, n)
     hist = update_histogram(spark, paths, batch, n)
@@ -271,7 +270,7 @@ def _publish(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
 
     if lower is not None and prev_fences == (lower, upper):
         # Fences unchanged: fold this batch's invoices into the previous base table.
-        new_inv = R.invoice_totals(_typed_in_fences(new_lines, lower, upper))
+        new_inv = R.invoice_totals(_typed_in_fences(batch, lower, upper))
         old = spark.read.parquet(f"{paths.base}/version={prev}")
         base, fresh = _merge_batch(old, new_inv, counted_invoices(spark, paths, prev))
         base.write.mode("overwrite").parquet(f"{paths.base}/version={n}")
