@@ -78,3 +78,38 @@ def test_fences_fall_back_to_stored_lines(spark, odd, tmp_path, monkeypatch):
     q = rfm_stream.start_rfm_stream(spark, rfm_stream.invoice_line_stream(spark, str(tmp_path / "src"), 1), paths)
     q.awaitTermination()
     assert_same(rfm_stream.latest_rfm(spark, paths), duckdb_rows(odd, profiles.RFM_PROFILE_SQL))
+
+
+def test_late_line_of_counted_invoice_adds_spend_not_frequency(spark, tmp_path):
+    import datetime
+
+    from basketlens.schemas import INVOICE_LINES
+
+    # Made-up lines; equal quantities keep the fences fixed, so batch 1 takes the merge path.
+    t0 = datetime.datetime(2023, 1, 2, 10, 0)
+    first = [("A1", "S1", "MUG", 2, t0, 1.50, 7, "UK", None)]
+    second = [
+        ("A1", "S2", "CUP", 2, t0 + datetime.timedelta(days=3), 2.25, 7, "UK", None),
+        ("B1", "S1", "MUG", 2, t0 + datetime.timedelta(days=5), 1.50, 8, "UK", None),
+    ]
+    folder = tmp_path / "src" / "invoice_lines.parquet"
+    folder.mkdir(parents=True)
+    paths = rfm_stream.StreamPaths(str(tmp_path / "job"))
+    import pyarrow as pa
+
+    arrow_schema = pa.schema([
+        ("invoice_no", pa.string()), ("stock_code", pa.string()), ("description", pa.string()),
+        ("quantity", pa.int32()), ("invoice_ts", pa.timestamp("us", tz="UTC")), ("unit_price", pa.float64()),
+        ("customer_id", pa.int64()), ("country", pa.string()), ("trailing_field", pa.string()),
+    ])
+    utc = datetime.timezone.utc
+    for i, rows in enumerate([first, second]):
+        records = [dict(zip(INVOICE_LINES.fieldNames(), r[:4] + (r[4].replace(tzinfo=utc),) + r[5:])) for r in rows]
+        pq.write_table(pa.Table.from_pylist(records, schema=arrow_schema), str(folder / f"part-{i}.parquet"))
+        q = rfm_stream.start_rfm_stream(spark, rfm_stream.invoice_line_stream(spark, str(tmp_path / "src"), 1), paths)
+        q.awaitTermination()
+    got = {r["customer_id"]: r for r in rfm_stream.latest_rfm(spark, paths).collect()}
+    assert (got[7]["frequency"], got[7]["monetary"], got[7]["recency_days"]) == (1, 7.5, 2)
+    assert (got[8]["frequency"], got[8]["monetary"], got[8]["recency_days"]) == (1, 3.0, 0)
+    fences = [tuple(r) for r in spark.read.parquet(paths.fences).orderBy("version").select("lower", "upper").collect()]
+    assert fences[0] == fences[1]
