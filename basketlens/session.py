@@ -67,3 +67,38 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_dir(spark).rstrip('/')}/{STAGE_SUBDIR}/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Staging:
+    """Staged tables of one job, removed when the job is over.
+
+    Used as a context manager around the job: ``add`` writes a table and returns it read
+    back; on leaving, every table goes except those added with ``keep=True``, which the
+    job's lazy result still reads.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = f"{shared_dir(spark).rstrip('/')}/{STAGE_SUBDIR}/{name}-{uuid.uuid4().hex}"
+        self._passing: list[str] = []
+
+    def add(self, df: DataFrame, name: str, keep: bool = False) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        if not keep:
+            self._passing.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Remove a table of this job that nothing reads any more."""
+        path = f"{self.folder}/{name}"
+        self._passing.remove(path)
+        where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(where, True)
+
+    def __enter__(self) -> Staging:
+        return self
+
+    def __exit__(self, *error) -> None:
+        for path in list(self._passing):
+            self.drop(path.rsplit("/", 1)[1])
