@@ -11,7 +11,7 @@ form a component.  No link between different texts is lost:
   connected after that need no further comparison; the others of a list are then
   compared with each other.  A large group of near copies thus costs one comparison per
   member instead of one per pair.
-* Pairs whose sizes or 512-bit set summaries rule out the similarity are dropped early.
+* Pairs whose sizes or 2048-bit set summaries rule out the similarity are dropped early.
 * What is left is decided by a T-occurrence search over blocks of documents: short
   inverted lists are merged, long ones probed by binary search (``search_block``).
 """
@@ -35,7 +35,9 @@ TEXT_SLICE = 1 << 20
 #: Documents sampled to learn which shingles are common, and occurrences that make one so.
 SAMPLE_DOCS, COMMON = 3000, 3
 #: 64-bit words of a set's summary: the parity of the shingles that fall on each bit.
-SUMMARY = 8
+SUMMARY = 32
+#: Cells of the filter that spares most texts a second look.
+CELLS = 1 << 23
 #: Pairs of documents per block of the final search.
 BLOCK_PAIRS = 2000
 
@@ -73,6 +75,36 @@ def _signature(texts: pa.Array, words: int, percent: int, common: np.ndarray) ->
     return pa.StructArray.from_arrays(columns, ["n", "print1", "print2", "summary", "leads"])
 
 
+def cell(doc_id: Column | str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(CELLS))
+
+
+def cells_in_use(doc_ids: DataFrame) -> np.ndarray:
+    """Which cells hold a ``doc_id``: a table of fixed size, however many documents there are."""
+    at = cell("doc_id") + 1
+    found = doc_ids.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    used = np.zeros(CELLS, bool)
+    for part, bits in found.collect():
+        own = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
+        used[(part - 1) * len(own) : part * len(own)] = own
+    return np.packbits(used)
+
+
+def shingles_of(doc_id: str, text: str, words: int, used: np.ndarray) -> Column:
+    """``all_shingles`` for the documents whose cell is in use, null for the others."""
+
+    def rows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        in_use = np.unpackbits(used).astype(bool)
+        for cells, texts in batches:
+            keep = in_use[cells.to_numpy()]
+            picked = texts.filter(pa.array(keep))
+            sets = [shingle_sets(p, words) for p in slices(picked, TEXT_SLICE)] or [shingle_sets(picked, words)]
+            some = list_array(np.concatenate([h for h, _ in sets]).view(np.int64), np.concatenate([n for _, n in sets]))
+            yield some.take(pa.array(np.cumsum(keep) - 1, mask=~keep))
+
+    return F.arrow_udf(rows, "array<long>")(cell(doc_id), text)
+
+
 def all_shingles(text: Column | str, words: int) -> Column:
     """The sorted set of shingle hashes of each text."""
 
@@ -147,8 +179,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     roles = pairs.select(block.alias("block"), F.col("b").alias("doc_id"), F.lit(False).alias("is_query")).union(
         pairs.select(block, "a", F.lit(True))
     ).distinct()
-    wanted = docs.join(roles.select("doc_id").distinct(), "doc_id", "left_semi")
-    rows = roles.join(wanted.select("doc_id", all_shingles("text", words).alias("shingles")), "doc_id")
+    sets = docs.select("doc_id", shingles_of("doc_id", "text", words, cells_in_use(roles)).alias("shingles"))
+    rows = roles.join(sets, "doc_id")
 
     def search(table: pa.Table) -> pa.Table:
         sets = ([], [])
