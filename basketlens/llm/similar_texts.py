@@ -11,7 +11,7 @@ form a component.  No link between different texts is lost:
   connected after that need no further comparison; the others of a list are then
   compared with each other.  A large group of near copies thus costs one comparison per
   member instead of one per pair.
-* Pairs whose sizes or 2048-bit set summaries rule out the similarity are dropped early.
+* Pairs whose sizes or set summaries rule out the similarity are dropped early.
 * What is left is decided by a T-occurrence search over blocks of documents: short
   inverted lists are merged, long ones probed by binary search (``search_block``).
 """
@@ -35,7 +35,7 @@ TEXT_SLICE = 1 << 20
 #: Documents sampled to learn which shingles are common, and occurrences that make one so.
 SAMPLE_DOCS, COMMON = 3000, 3
 #: 64-bit words of a set's summary: the parity of the shingles that fall on each bit.
-SUMMARY = 32
+SUMMARY = 8
 #: Cells of the filter that spares most texts a second look.
 CELLS = 1 << 23
 #: Pairs of documents per block of the final search.
@@ -55,7 +55,7 @@ def signatures(text: Column | str, words: int, percent: int, common: np.ndarray)
             out = [_signature(p, words, percent, common) for p in slices(texts, TEXT_SLICE)]
             yield pa.concat_arrays(out) if out else _signature(texts, words, percent, common)
 
-    return F.arrow_udf(rows, "n int, print1 long, print2 long, summary array<long>, leads array<long>")(text)
+    return F.arrow_udf(rows, "n int, print1 long, print2 long, summary array<long>, detail binary, leads array<long>")(text)
 
 
 def _signature(texts: pa.Array, words: int, percent: int, common: np.ndarray) -> pa.Array:
@@ -69,10 +69,16 @@ def _signature(texts: pa.Array, words: int, percent: int, common: np.ndarray) ->
         sums[1][some] = np.add.reduceat(mixed(hashes ^ np.uint64(0x5BD1E995)), first[some])
     bits = np.bincount(owner * (64 * SUMMARY) + (hashes >> np.uint64(20)).astype(np.int64) % (64 * SUMMARY), minlength=len(n) * 64 * SUMMARY) & 1
     summary = np.packbits(bits.astype(np.uint8)).view(np.int64)
+    width = np.maximum(64 * SUMMARY, 1 << np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64))
+    end = np.cumsum(width)
+    at = (end - width)[owner] + ((hashes >> np.uint64(20)).astype(np.int64) & (width[owner] - 1))
+    detail = np.packbits((np.bincount(at, minlength=int(width.sum())) & 1).astype(np.uint8))
+    bounds = pa.py_buffer(np.concatenate([[0], end // 8]).astype(np.int32))
+    details = pa.Array.from_buffers(pa.binary(), len(n), [None, bounds, pa.py_buffer(detail)])
     n_leads = leading(n, percent)
     leads = list_array(hashes[ragged(first, n_leads)].view(np.int64), n_leads)
-    columns = [pa.array(n.astype(np.int32)), *(pa.array(s.view(np.int64)) for s in sums), list_array(summary, np.full(len(n), SUMMARY)), leads]
-    return pa.StructArray.from_arrays(columns, ["n", "print1", "print2", "summary", "leads"])
+    columns = [pa.array(n.astype(np.int32)), *(pa.array(s.view(np.int64)) for s in sums), list_array(summary, np.full(len(n), SUMMARY)), details, leads]
+    return pa.StructArray.from_arrays(columns, ["n", "print1", "print2", "summary", "detail", "leads"])
 
 
 def cell(doc_id: Column | str) -> Column:
@@ -139,6 +145,26 @@ def may_be_similar(a: str, b: str, percent: int) -> Column:
     return sizes & (apart * (100 + percent) <= (100 - percent) * (col(a, "n") + col(b, "n")))
 
 
+def details_allow(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) whose full-size summaries allow the similarity.
+
+    These have about a bit per shingle, so they tell long texts apart as well.
+    """
+
+    def allowed(a: pa.Array, b: pa.Array, total: pa.Array) -> pa.Array:
+        out = []
+        for x, y, n in zip(a.to_pylist(), b.to_pylist(), total.to_pylist()):
+            x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+            folded = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+            apart = int(np.bitwise_count(x ^ folded).sum())
+            out.append(apart * (100 + percent) <= (100 - percent) * n)
+        return pa.array(out, pa.bool_())
+
+    details = sets.select("doc_id", "n", "detail")
+    both = pairs.join(details.toDF("a", "n_a", "detail_a"), "a").join(details.toDF("b", "n_b", "detail_b"), "b")
+    return both.where(F.arrow_udf(allowed, "boolean")("detail_a", "detail_b", F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
 def search_block(index: list[tuple[int, np.ndarray]], queries: list[tuple[int, np.ndarray]], percent: int) -> list[tuple[int, int]]:
     """Links between query sets and indexed sets of one block, by DivideSkip.
 
@@ -212,7 +238,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
         leads = distinct.select("doc_id", F.explode("leads").alias("shingle"))
         lists = leads.groupBy("shingle").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head < tail")
         lists = staging.add(leads.join(lists.select("shingle", "head"), "shingle"), "lists")
-        sets = staging.add(distinct.select("doc_id", "n", "summary").join(lists.select("doc_id").distinct(), "doc_id", "left_semi"), "sets")
+        sets = staging.add(distinct.select("doc_id", "n", "summary", "detail").join(lists.select("doc_id").distinct(), "doc_id", "left_semi"), "sets")
 
         heads = lists.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
         near = (
@@ -220,20 +246,20 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
             .join(sets.alias("y"), (F.col("b") == F.col("y.doc_id")) & may_be_similar("x", "y", percent))
             .select("a", "b")
         )
-        links = staging.add(confirmed(staging.add(near, "near-heads"), docs, words, percent), "head-links")
+        links = staging.add(confirmed(staging.add(details_allow(near, sets, percent), "near-heads"), docs, words, percent), "head-links")
         joined = staging.add(components(links, staging, "head-stars"), "head-components")
 
         placed = lists.join(joined, F.col("doc_id") == F.col("node"), "left").select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("component"))
         mixed_lists = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component", True).alias("usual"))
         mixed_lists = mixed_lists.where("low < high").select("shingle", "usual")
-        open_rows = staging.add(placed.join(mixed_lists, "shingle").join(sets, "doc_id"), "open")
+        open_rows = staging.add(placed.join(mixed_lists, "shingle").join(sets.drop("detail"), "doc_id"), "open")
         # Two documents of a list's most frequent component are connected already.
         rest = open_rows.alias("x").where("component <> usual").join(
             open_rows.alias("y"),
             (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & may_be_similar("x", "y", percent),
         )
         rest = rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-        more = staging.add(confirmed(staging.add(rest, "near-rest"), docs, words, percent), "rest-links")
+        more = staging.add(confirmed(staging.add(details_allow(rest, sets, percent), "near-rest"), docs, words, percent), "rest-links")
         joined = staging.add(components(links.union(more), staging, "stars"), "components", keep=True)
 
     placed = classes.join(joined, F.col("first") == F.col("node"), "left")
