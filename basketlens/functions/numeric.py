@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scale used for exact sums of money and of other inputs that may carry decimals.
-MONEY_SCALE = 6
-MONEY_TYPE = f"decimal(18,{MONEY_SCALE})"
-SUM_TYPE = f"decimal(38,{MONEY_SCALE})"
+# Prices up to 1e15 with 12 decimals; times a 32-bit quantity they fill a 38-digit decimal.
+PRICE_TYPE = "decimal(27,12)"
+SUM_TYPE = "decimal(38,12)"
 
 
 def finite(c: Column) -> Column:
@@ -39,16 +38,3 @@ def ratio_half_up(num: Column, den: Column, digits: int = 2, num_scale: int = 0)
     d = den.cast("decimal(38,0)")
     q = _idiv(F.abs(t) * F.lit(2 * 10**digits) + d * F.lit(unit), d * F.lit(2 * unit))
     return F.when(d > 0, (F.signum(t) * q / F.lit(10**digits)).cast("double"))
-
-
-def variance_half_up(s1: Column, s2: Column, n: Column, digits: int = 2) -> Column:
-    """Sample variance from exact sums, rounded half up to ``digits`` places.
-
-    ``s1`` is the exact sum and ``s2`` the exact sum of squares of the values
-    (at most 6 decimals in ``s2``), ``n`` the count.
-    var = (n*s2 - s1^2) / (n*(n-1)); null when n < 2.
-    """
-    nd = n.cast("decimal(38,0)")
-    num = (nd * s2 - s1 * s1).cast("decimal(38,6)")
-    den = nd * (nd - F.lit(1))
-    return F.when(n > 1, ratio_half_up(num, den, digits, 6))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.numeric import finite, ratio_half_up, variance_half_up
+from ..functions.numeric import ratio_half_up
+from ..functions.timeparts import utc_date
 from .quantiles import approx_quantiles, exact_quantiles
 
 KEY = ["customer_id", "country"]
@@ -20,13 +21,9 @@ MEAN_SCALE = 6
 
 
 def _exact_sum(c: str):
-    """Exact decimal sum of a column, and whether any value was NaN or infinite."""
-    v = F.col(c).cast("double")
-    return (
-        F.sum(F.when(finite(v), F.col(c).try_cast(f"decimal(28,{MEAN_SCALE})"))),
-        F.max(F.when(finite(v), 0).otherwise(1)),
-        F.avg(v),
-    )
+    """Exact decimal sum of a column, whether any value fits no decimal, and the float mean."""
+    exact = F.col(c).try_cast(f"decimal(28,{MEAN_SCALE})")
+    return F.sum(exact), F.max(F.when(exact.isNull() & F.col(c).isNotNull(), 1).otherwise(0)), F.avg(F.col(c).cast("double"))
 
 
 def _mean_aggs(cols):
@@ -142,14 +139,11 @@ def country_risk_stats(
     or below it; ``exact_median=False`` takes it from a sketch with rank error
     ``1/accuracy`` instead.
     """
-    m2 = F.col("monetary").try_cast("decimal(20,4)")
     grouped = df.groupBy("country").agg(
         F.count(F.lit(1)).alias("total_customers"),
         F.count_if(rules.lapsed_high()).alias("high_risk_customers"),
         *_mean_aggs(["recency_days", "frequency", "monetary"]),
-        F.sum(F.when(finite(F.col("monetary")), m2)).alias("_v1"),
-        F.sum(F.when(finite(F.col("monetary")), m2 * m2)).alias("_v2"),
-        F.var_samp("monetary").alias("_var"),
+        F.round(F.var_samp("monetary"), 2).alias("monetary_variance"),
     )
     big = grouped.where(F.col("total_customers") >= min_rows)
     medians_src = df.select("country", "monetary")
@@ -157,9 +151,6 @@ def country_risk_stats(
         med = exact_quantiles(medians_src, "monetary", {"_median": 0.5}, ["country"], accuracy)
     else:
         med = approx_quantiles(medians_src, "monetary", {"_median": 0.5}, ["country"], accuracy)
-    variance = F.when(
-        F.col("_bad_monetary") == 1, F.round(F.col("_var"), 2)
-    ).otherwise(variance_half_up(F.col("_v1"), F.col("_v2"), F.col("_n_monetary"), 2))
     pct = ratio_half_up(F.col("high_risk_customers") * F.lit(100), F.col("total_customers"), 2)
     out = big.join(med.select("country", "_median"), "country", "left").select(
         "country",
@@ -170,7 +161,7 @@ def country_risk_stats(
         _rounded_mean("frequency").alias("avg_frequency"),
         _rounded_mean("monetary").alias("avg_monetary"),
         F.round(F.col("_median").try_cast("decimal(28,6)"), 2).cast("double").alias("median_monetary"),
-        variance.alias("monetary_variance"),
+        "monetary_variance",
     )
     return out.orderBy(F.desc("churn_percentage"), F.desc("avg_monetary"), "country")
 
@@ -193,3 +184,13 @@ def sql_view(df: DataFrame, query: str | None = None, name: str = "customers") -
     df.createOrReplaceTempView(name)
     spark = df.sparkSession
     return spark.table(name) if query is None else spark.sql(query)
+
+
+def country_churn_trend(df: DataFrame) -> DataFrame:
+    """Churn candidates per country and UTC month of last purchase, with their share of the rows."""
+    month = F.trunc(utc_date(F.col("last_purchase_ts")), "month").alias("month")
+    counts = df.where(F.col("last_purchase_ts").isNotNull()).groupBy("country", month).agg(
+        F.count(F.lit(1)).alias("total_customers"), F.count_if(rules.churn()).alias("churn_customers")
+    )
+    share = ratio_half_up(F.col("churn_customers") * F.lit(100), F.col("total_customers"), 2)
+    return counts.withColumn("churn_percentage", share).orderBy("country", "month")

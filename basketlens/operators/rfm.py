@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import MONEY_TYPE, SUM_TYPE, finite
+from ..functions.numeric import PRICE_TYPE, SUM_TYPE
 from ..functions.timeparts import days_between
 
 
@@ -25,15 +25,15 @@ CUSTOMER_KEY = ["customer_id", "country"]
 
 
 def invoice_totals(typed: DataFrame) -> DataFrame:
-    """Per (customer, country, invoice): latest time, exact spend, float spend, non-finite flag."""
-    price_ok = finite(F.col("unit_price"))
-    exact_amount = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price").try_cast(MONEY_TYPE)
+    """Per (customer, country, invoice): latest time, exact spend, float spend, inexact flag."""
+    price = F.col("unit_price").try_cast(PRICE_TYPE)  # null when NaN, infinite or too large
+    exact_amount = F.col("quantity").cast("decimal(10,0)") * price
     float_amount = F.col("quantity").cast("double") * F.col("unit_price")
     return typed.groupBy(*INVOICE_KEY).agg(
         F.max("invoice_ts").alias("_last"),
-        F.sum(F.when(price_ok, exact_amount)).alias("_exact"),
+        F.sum(exact_amount).alias("_exact"),
         F.sum(float_amount).alias("_float"),
-        F.max(F.when(price_ok, 0).otherwise(1)).alias("_bad"),
+        F.max(F.when(price.isNull() & F.col("unit_price").isNotNull(), 1).otherwise(0)).alias("_bad"),
     )
 
 
@@ -41,7 +41,7 @@ def customer_totals(per_invoice: DataFrame) -> DataFrame:
     """Per (customer, country) from :func:`invoice_totals` rows: the :func:`rfm_base` columns."""
     return per_invoice.groupBy(*CUSTOMER_KEY).agg(
         F.max("_last").alias("last_purchase_ts"),
-        F.count(F.lit(1)).alias("frequency"),
+        F.count("invoice_no").alias("frequency"),
         F.sum("_exact").cast(SUM_TYPE).alias("_exact"),
         F.sum("_float").alias("_float"),
         F.max("_bad").alias("_bad"),
@@ -55,14 +55,14 @@ def rfm_base(typed: DataFrame) -> DataFrame:
     (customer, country).  Both levels combine partially before their shuffle,
     and the first is keyed by invoice, so a customer holding a large share of
     all lines is spread over many tasks.  Spend is kept as an exact decimal sum
-    plus a float sum used only when a price is NaN or infinite.
+    plus a float sum used only when a price fits no decimal: NaN, infinite or 1e15 and more.
     """
     return customer_totals(invoice_totals(typed))
 
 
 def finish_rfm(base: DataFrame, as_of) -> DataFrame:
     """RFM rows from :func:`rfm_base` rows and the reference time ``as_of`` (a column)."""
-    monetary = F.when(F.col("_bad") == 1, F.col("_float")).otherwise(
+    monetary = F.when(F.col("_bad") == 1, F.round("_float", 2)).otherwise(
         F.round(F.coalesce(F.col("_exact"), F.lit(0).cast(SUM_TYPE)), 2).cast("double")
     )
     return base.select(

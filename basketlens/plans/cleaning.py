@@ -74,10 +74,10 @@ def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = invoice_lines(spark, data_dir)
     deduped = stage(C.dedup_rows(C.prepare_lines(lines)), "dedup-lines")
     clean = C.drop_outliers(deduped, "quantity")
-    sinks.write_csv(clean, output_dir(spark, "clean_lines"))
+    sinks.write_csv(clean, output_dir(spark, "clean_lines", data_dir))
     counts = C.stage_counts(lines, deduped, clean)
     log.info("cleaning stage counts: %s", counts)
-    sinks.write_csv(spark.createDataFrame(counts, C.STAGE_COUNT_SCHEMA), output_dir(spark, "clean_lines_counts"))
+    sinks.write_csv(spark.createDataFrame(counts, C.STAGE_COUNT_SCHEMA), output_dir(spark, "clean_lines_counts", data_dir))
     return clean
 
 
@@ -89,7 +89,7 @@ def select_rename_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_clean_lines_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines written as a CSV folder and read back with the nine-column schema."""
     clean = C.clean_lines(invoice_lines(spark, data_dir))
-    path = output_dir(spark, "clean_lines_export")
+    path = output_dir(spark, "clean_lines_export", data_dir)
     sinks.write_csv(clean, path)
     return sinks.read_csv(spark, path, INVOICE_LINES)
 

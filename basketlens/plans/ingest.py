@@ -13,6 +13,7 @@ from ..sources import csv_text, sinks
 from ..sources.tables import customer_feed, invoice_text
 
 WHOLE_NUMBER = r"^[+-]?\d+$"
+WHOLE_VALUE = r"^[+-]?(\d+\.?0*|\.0+)$"
 DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 
@@ -28,8 +29,7 @@ def decimal_double(text: Column) -> Column:
 
 def whole_valued_long(text: Column) -> Column:
     """A number whose value is whole ('13085' or '13085.0') as a long, else null."""
-    d = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("decimal(38,10)"))
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    return F.when(text.rlike(WHOLE_VALUE), text.try_cast("decimal(38,10)").try_cast("bigint"))
 
 
 def type_invoice_fields(parsed: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def text_to_rfm(text: DataFrame) -> DataFrame:
 def invoice_text_to_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM rows from raw export text, also saved as a CSV folder with a header."""
     rows = stage(text_to_rfm(invoice_text(spark, data_dir)), "text-rfm")
-    sinks.write_csv(rows, output_dir(spark, "text_rfm"))
+    sinks.write_csv(rows, output_dir(spark, "text_rfm", data_dir))
     return rows
 
 

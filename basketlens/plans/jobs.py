@@ -44,7 +44,7 @@ class Preprocessed:
     approx_customers: int
 
 
-def preprocess(lines: DataFrame, out_base: str | None = None, save: bool = True) -> Preprocessed:
+def preprocess(lines: DataFrame, out_base: str | None = None) -> Preprocessed:
     """Raw invoice lines to clean lines, RFM rows and the standardised feature table.
 
     Stage counts come from one conditional-count pass over the raw lines plus
@@ -61,18 +61,13 @@ def preprocess(lines: DataFrame, out_base: str | None = None, save: bool = True)
 
     audit = cleaning_audit_from(lines, deduped, clean, rfm_rows, rfm_rows)
     approx = R.approx_customer_count(typed).first()["approx_customers"]
-    if save:
-        base = out_base.rstrip("/") if out_base else None
-
-        def out(name: str) -> str:
-            return f"{base}/{name}" if base else output_dir(spark, name)
-
-        sinks.write_csv(clean, out("clean_lines"))
-        sinks.write_csv(rfm_rows, out("rfm"))
-        export_features(features, out("features"))
-        sinks.write_csv(audit, out("cleaning_audit"))
+    if out_base:
+        sinks.write_csv(clean, f"{out_base}/clean_lines")
+        sinks.write_csv(rfm_rows, f"{out_base}/rfm")
+        export_features(features, f"{out_base}/features")
+        sinks.write_csv(audit, f"{out_base}/cleaning_audit")
         approx_table = spark.createDataFrame([(approx,)], "approx_customers bigint")
-        sinks.write_csv(approx_table, out("approx_customers"))
+        sinks.write_csv(approx_table, f"{out_base}/approx_customers")
     log.info("cleaning audit: %s", [tuple(r) for r in audit.collect()])
     log.info("approximate distinct customers: %s", approx)
     return Preprocessed(clean, rfm_rows, features, audit, approx)
@@ -89,7 +84,7 @@ def cleaning_audit_from(raw, deduped, clean, rfm_rows, features) -> DataFrame:
 
 def retail_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole preprocessing job over the invoice lines; returns the feature table."""
-    return preprocess(invoice_lines(spark, data_dir)).features
+    return preprocess(invoice_lines(spark, data_dir), output_dir(spark, "retail_preprocess", data_dir)).features
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,13 +151,18 @@ def churn_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn job over the customer feed; returns the exported profile rows."""
     records = feed_records(customer_feed(spark, data_dir))
     return churn_report(
-        records, output_dir(spark, "feed_risk_profiles"), output_dir(spark, "feed_country_risk_summary")
+        records, output_dir(spark, "feed_risk_profiles", data_dir), output_dir(spark, "feed_country_risk_summary", data_dir)
     ).profiles
 
 
+def feed_churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that the churn job reports over the customer feed, as one table."""
+    return K.churn_summary(stage(feed_records(customer_feed(spark, data_dir)), "feed-records"))
+
+
 def customer_sql_view(spark: SparkSession, data_dir: str, name: str = "customers") -> DataFrame:
     """Register the parsed customer feed as temporary view ``name`` and return the view."""
-    return Q.sql_view(csv_text.parse_customer_feed(customer_feed(spark, data_dir)), name=name)
+    return Q.sql_view(stage(csv_text.parse_customer_feed(customer_feed(spark, data_dir)), "feed"), name=name)
 
 
 REPORT_SUMMARY_SCHEMA = StructType([StructField("report", StringType()), StructField("n_rows", LongType())])
@@ -184,7 +184,7 @@ def customer_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     sizes = []
     for name, df in reports.items():
-        path = output_dir(spark, f"sql_reports/{name}")
+        path = output_dir(spark, f"sql_reports/{name}", data_dir)
         sinks.write_csv(df, path)
         sizes.append((name, spark.read.options(**sinks.READ_OPTIONS).option("header", "true").csv(path).count()))
     return spark.createDataFrame(sizes, REPORT_SUMMARY_SCHEMA)
@@ -205,7 +205,7 @@ def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_comparison": table,
     }
     for name, df in reports.items():
-        path = output_dir(spark, f"feed_segmentation/{name}")
+        path = output_dir(spark, f"feed_segmentation/{name}", data_dir)
         sinks.write_csv(df, path)
         log.info("%s: %s", name, [tuple(r) for r in df.collect()])
     return table

@@ -34,7 +34,7 @@ def reference_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM rows per customer and country, also saved as a CSV folder with a header."""
     rows = rfm_rows(spark, data_dir)
-    sinks.write_csv(rows, output_dir(spark, "rfm"))
+    sinks.write_csv(rows, output_dir(spark, "rfm", data_dir))
     return rows
 
 
@@ -98,12 +98,12 @@ def export_features(table: DataFrame, path: str) -> DataFrame:
 
 def feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table written as a thirteen-column CSV folder, read back."""
-    return export_features(feature_table(spark, data_dir), output_dir(spark, "features"))
+    return export_features(feature_table(spark, data_dir), output_dir(spark, "features", data_dir))
 
 
 def export_rfm_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM rows written as a CSV folder with a header and read back."""
-    path = output_dir(spark, "rfm_export")
+    path = output_dir(spark, "rfm_export", data_dir)
     sinks.write_csv(rfm_rows(spark, data_dir), path)
     return sinks.read_csv(spark, path, RFM)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import churn as K
 from ..operators import features as FT
 from ..operators import reports as Q
+from ..operators.scores import quintile_scores
 from ..schemas import PROFILE_EXPORT
 from ..session import output_dir
 from ..sources import sinks
@@ -65,7 +66,7 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customer profiles written as a headerless CSV folder and read back."""
-    path = output_dir(spark, "risk_profiles")
+    path = output_dir(spark, "risk_profiles", data_dir)
     sinks.write_csv(_profiles(spark, data_dir), path, header=False)
     return sinks.read_csv(spark, path, PROFILE_EXPORT, header=False)
 
@@ -95,6 +96,16 @@ def top_risk_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.top_risk_per_country(rfm_rows(spark, data_dir, materialize=False))
 
 
+def country_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn candidates per country and month of last purchase, to see seasonal lapsing."""
+    return Q.country_churn_trend(rfm_rows(spark, data_dir))
+
+
+def rfm_quintile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores from 1 to 5 within each country."""
+    return quintile_scores(rfm_rows(spark, data_dir))
+
+
 def country_risk_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country with ten or more rows: lapsed high-spender share, means, exact median, variance."""
     return Q.country_risk_stats(rfm_rows(spark, data_dir), exact_median=True)
@@ -269,3 +280,23 @@ SELECT customer_id, country, recency_days, frequency, monetary,
        {RULE_A_SQL} AS rule_a, {RULE_B_SQL} AS rule_b, {RULE_C_SQL} AS rule_c
 FROM rfm
 """
+
+COUNTRY_CHURN_TREND_SQL = f"""
+WITH {RFM_CTES}
+SELECT country, CAST(date_trunc('month', last_purchase_ts) AS DATE) AS month, count(*)::BIGINT AS total_customers,
+       count(*) FILTER (WHERE {CHURN_SQL})::BIGINT AS churn_customers,
+       {_half_up(f"100 * count(*) FILTER (WHERE {CHURN_SQL})", "count(*)")} AS churn_percentage
+FROM rfm WHERE last_purchase_ts IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+RFM_QUINTILE_SCORES_SQL = f"""
+WITH {RFM_CTES},
+scored AS (
+  SELECT customer_id, country, recency_days, frequency, monetary,
+         CAST(1 + 5 * (rank() OVER (PARTITION BY country ORDER BY recency_days DESC) - 1) // count(*) OVER c AS INTEGER) AS r_score,
+         CAST(1 + 5 * (rank() OVER (PARTITION BY country ORDER BY frequency) - 1) // count(*) OVER c AS INTEGER) AS f_score,
+         CAST(1 + 5 * (rank() OVER (PARTITION BY country ORDER BY monetary) - 1) // count(*) OVER c AS INTEGER) AS m_score
+  FROM rfm WINDOW c AS (PARTITION BY country)
+)
+SELECT *, concat(r_score, f_score, m_score) AS rfm_cell FROM scored
+"""

@@ -117,7 +117,7 @@ def customer_segment_assignments(spark: SparkSession, data_dir: str) -> DataFram
     scaled = _scaled(spark, data_dir)
     sweep = S.select_k(scaled)
     out = S.assign_kmeans(sweep.model, scaled).select(*KEY, "split", "prediction")
-    path = output_dir(spark, "segment_assignments")
+    path = output_dir(spark, "segment_assignments", data_dir)
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

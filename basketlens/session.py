@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -43,8 +44,13 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf_dir
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Fixed output folder ``<shared>/basketlens-out/<name>`` for a job's saved table.
+def source_tag(data_dir: str) -> str:
+    """Short stable tag of a data folder, so that outputs of different folders stay apart."""
+    return hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Fixed output folder ``<shared>/basketlens-out/<tag of data_dir>/<name>`` for a job's saved table.
 
     The base can be overridden with the session setting ``basketlens.output.dir``.
     Reruns write to the same folder and replace its content.
@@ -52,7 +58,7 @@ def output_dir(spark: SparkSession, name: str) -> str:
     base = spark.conf.get("basketlens.output.dir", None)
     if not base:
         base = shared_dir(spark).rstrip("/") + "/basketlens-out"
-    return base.rstrip("/") + "/" + name
+    return f"{base.rstrip('/')}/{source_tag(data_dir)}/{name}"
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:

@@ -37,7 +37,6 @@ whole input.
 from __future__ import annotations
 
 import functools
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -105,11 +104,6 @@ class StreamPaths:
         return f"{self.root}/rfm"
 
 
-def source_tag(data_dir: str) -> str:
-    """Short stable tag of a source folder, so each source keeps its own checkpoint."""
-    return hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-
-
 def invoice_line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The invoice_lines table of ``data_dir`` as a file stream (a file or a folder of files)."""
     reader = spark.readStream.schema(INVOICE_LINES).option("basePath", data_dir.rstrip("/"))
@@ -163,12 +157,14 @@ LINE_SCHEMA = INVOICE_LINES
 
 
 def stored_lines(spark: SparkSession, paths: StreamPaths, upto: int) -> DataFrame:
-    """All distinct lines of batches ``<= upto``: the newest compaction plus later batch folders.
+    """All distinct lines of batches ``<= upto``: the newest earlier compaction plus later batch folders.
 
+    A compaction of batch ``upto`` itself is left aside: a batch that is replayed after a
+    stop writes that folder again, so it must not read it.
     Paths are listed explicitly, so a batch reads at most COMPACT_EVERY small
     batch folders however long the stream has run.
     """
-    newest = _latest_before(spark, paths.compact, "upto", upto + 1)
+    newest = _latest_before(spark, paths.compact, "upto", upto)
     parts = [f"{paths.compact}/upto={newest}"] if newest is not None else []
     start = 0 if newest is None else newest + 1
     parts += [f"{paths.lines}/batch_id={i}" for i in range(start, upto + 1)]
@@ -199,14 +195,15 @@ def _latest_before(spark: SparkSession, path: str, key: str, before: int) -> int
 KEY_SCHEMA = StructType([INVOICE_LINES["customer_id"], INVOICE_LINES["country"], INVOICE_LINES["invoice_no"]])
 
 
-def counted_invoices(spark: SparkSession, paths: StreamPaths, upto: int) -> DataFrame:
+def counted_invoices(spark: SparkSession, paths: StreamPaths, upto: int, before: int | None = None) -> DataFrame:
     """Invoice keys already counted in the base table of version ``upto``.
 
     The newest full snapshot at or before ``upto`` plus the keys each later
     batch added; snapshots are rewritten every COMPACT_EVERY batches, so at most
-    that many small folders are read.
+    that many small folders are read.  Only snapshots of versions less than ``before`` count,
+    so that a replayed batch does not read the snapshot it writes again.
     """
-    newest = _latest_before(spark, paths.keys_full, "version", upto + 1)
+    newest = _latest_before(spark, paths.keys_full, "version", upto + 1 if before is None else before)
     parts = [f"{paths.keys_full}/version={newest}"] if newest is not None else []
     start = 0 if newest is None else newest + 1
     parts += [f"{paths.keys}/batch_id={i}" for i in range(start, upto + 1)]
@@ -276,7 +273,7 @@ def _publish(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
         base.write.mode("overwrite").parquet(f"{paths.base}/version={n}")
         fresh.write.mode("overwrite").parquet(f"{paths.keys}/batch_id={n}")
         if (n + 1) % COMPACT_EVERY == 0:
-            counted_invoices(spark, paths, n).write.mode("overwrite").parquet(f"{paths.keys_full}/version={n}")
+            counted_invoices(spark, paths, n, before=n).write.mode("overwrite").parquet(f"{paths.keys_full}/version={n}")
     else:
         # First batch or moved fences: rebuild the base table and the counted keys from all lines.
         lo, hi = (lower, upper) if lower is not None else (0.0, -1.0)
@@ -323,7 +320,7 @@ def start_rfm_stream(spark: SparkSession, lines: DataFrame, paths: StreamPaths,
 
 def run_rfm_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Process every line available now and return the current RFM table."""
-    paths = paths or StreamPaths(output_dir(spark, f"stream_rfm/{source_tag(data_dir)}"))
+    paths = paths or StreamPaths(output_dir(spark, "stream_rfm", data_dir))
     query = start_rfm_stream(spark, invoice_line_stream(spark, data_dir), paths)
     query.awaitTermination()
     return latest_rfm(spark, paths)
@@ -336,7 +333,7 @@ def stream_rfm_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_country_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-country churn rate over the streaming RFM table."""
-    paths = StreamPaths(output_dir(spark, f"stream_churn_rate/{source_tag(data_dir)}"))
+    paths = StreamPaths(output_dir(spark, "stream_churn_rate", data_dir))
     return Q.country_churn_rate(run_rfm_stream(spark, data_dir, paths))
 
 
