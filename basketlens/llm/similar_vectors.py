@@ -31,7 +31,7 @@ MIN_COSINE = 0.95
 #: Vectors that the centres and codes are fitted on, at most (in expectation).
 SAMPLE = 20_000
 #: Coarse centres per square root of the number of vectors, and their largest number.
-LISTS_PER_ROOT, MOST_LISTS = 0.5, 4096
+LISTS_PER_ROOT, MOST_LISTS = 1.0, 4096
 SUBSPACES, CODES = 16, 256
 #: Vectors per block on either side of a comparison.
 BLOCK = 2000
@@ -92,9 +92,10 @@ class VectorIndex:
             part = residual[start : start + 256]
             distance = np.zeros((len(part), len(vectors)), np.float32)
             for m, (a, b, book) in enumerate(self._parts()):
-                table = ((part[:, None, a:b] - book[None]) ** 2).sum(2, dtype=np.float32)
+                own = part[:, a:b]
+                table = ((own**2).sum(1)[:, None] - 2 * own @ book.T + (book**2).sum(1)).astype(np.float32)
                 distance += table[:, codes[:, m]]
-            q, v = np.nonzero(distance <= (self.reach + error + 1e-4) ** 2)
+            q, v = np.nonzero(distance <= (self.reach + error + 1e-3) ** 2)
             for some in np.array_split(np.arange(len(q)), len(q) // 100_000 + 1):
                 exact = np.einsum("ij,ij->i", queries[start + q[some]], vectors[v[some]])
                 out[start + q[some], v[some]] = exact >= self.min_cosine
