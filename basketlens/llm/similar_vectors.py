@@ -31,7 +31,7 @@ MIN_COSINE = 0.95
 #: Vectors that the centres and codes are fitted on, at most (in expectation).
 SAMPLE = 20_000
 #: Coarse centres per square root of the number of vectors, and their largest number.
-LISTS_PER_ROOT, MOST_LISTS = 1.0, 4096
+LISTS_PER_ROOT, MOST_LISTS = 0.25, 4096
 SUBSPACES, CODES = 16, 256
 #: Vectors per block on either side of a comparison.
 BLOCK = 2000
@@ -109,7 +109,7 @@ def unit(x: np.ndarray) -> np.ndarray:
 def matrix(rows: pa.Array) -> np.ndarray:
     """Unit vectors of an Arrow array of equally long lists."""
     rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows
-    return unit(rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1))
+    return unit(rows.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(rows), -1))
 
 
 def placed(vector: Column | str, index: VectorIndex) -> Column:
@@ -195,7 +195,7 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     lengths, are linked with nothing.  Rows that share a ``vec_id`` count as copies.
     """
     with Staging(vectors.sparkSession, "vectors") as staging:
-        vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+        vectors = vectors.select("vec_id", "embedding")
         good = vectors.where(usable("embedding"))
         classes = good.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
         classes = staging.add(classes.where(F.col("id").isNotNull()), "classes", keep=True)
