@@ -2,12 +2,13 @@
 
 Vectors are scaled to length 1, so a cosine limit is a distance limit.  Every vector lies
 in the inverted list of its nearest coarse centre and is stored as one byte per subspace
-of its residual.  A query visits every list that can hold a vector within the limit,
+of its residual.  A query visits the lists that may hold a vector within the limit,
 compares table-lookup distances to the codes, and decides by exact cosines in double
-precision.  Both filters use the triangle inequality, so they lose no link:
+precision:
 
-* a list is skipped only if the border between it and the query's own list is farther
-  away than the limit,
+* a list is visited if a vector just within the limit, moved away from the query in a
+  random direction, can cross the border to that list at ``PROBE_DEVIATIONS`` standard
+  deviations; this bounds the share of links lost, and no other step loses any,
 * a code is skipped only if its distance exceeds the limit by more than its own error.
 
 Equal vectors are compared once.  Large lists are split into blocks on both sides.
@@ -31,7 +32,9 @@ MIN_COSINE = 0.95
 #: Vectors that the centres and codes are fitted on, at most (in expectation).
 SAMPLE = 20_000
 #: Coarse centres per square root of the number of vectors, and their largest number.
-LISTS_PER_ROOT, MOST_LISTS = 0.25, 4096
+LISTS_PER_ROOT, MOST_LISTS = 0.5, 4096
+#: How far over a border a query looks, in standard deviations of a random step to the limit.
+PROBE_DEVIATIONS = 3
 SUBSPACES, CODES = 16, 256
 #: Vectors per block on either side of a comparison.
 BLOCK = 2000
@@ -61,6 +64,7 @@ class VectorIndex:
         dim = sample.shape[1]
         self.min_cosine = min_cosine
         self.reach = float(np.sqrt(max(0.0, 2 - 2 * min_cosine))) + 1e-9
+        self.step = self.reach * min(1.0, PROBE_DEVIATIONS / dim**0.5)
         self.centres = k_means(sample, n_lists, draw)
         residual = sample - self.centres[nearest(sample, self.centres)]
         self.cuts = np.linspace(0, dim, min(SUBSPACES, dim) + 1).astype(int)
@@ -78,11 +82,12 @@ class VectorIndex:
         return zip(self.cuts[:-1], self.cuts[1:], self.codebooks)
 
     def probes(self, x: np.ndarray, home: np.ndarray) -> np.ndarray:
-        """Which lists (columns) may hold a vector within reach of each query (rows)."""
-        far = (self.centres**2).sum(1) - 2 * x @ self.centres.T
+        """Which lists (columns) each query (rows) visits."""
+        size = (self.centres**2).sum(1)
+        far = size - 2 * x @ self.centres.T
         own = np.take_along_axis(far, home[:, None], 1)
-        apart = np.linalg.norm(self.centres[home][:, None] - self.centres[None], axis=2)
-        return far - own <= 2 * apart * self.reach + 1e-9
+        apart = np.sqrt(np.maximum(0, size[home][:, None] + size - 2 * self.centres[home] @ self.centres.T))
+        return far - own <= 2 * apart * self.step + 1e-9
 
     def links(self, queries: np.ndarray, home: int, vectors: np.ndarray, codes: np.ndarray, error: np.ndarray) -> np.ndarray:
         """Boolean matrix of the pairs with a sufficient cosine between queries and one list's vectors."""
@@ -136,7 +141,7 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(x, lambda v: v != 0), F.lit(False))
 
 
-def linked_classes(classes: DataFrame, min_cosine: float) -> DataFrame:
+def linked_classes(classes: DataFrame, min_cosine: float, staging: Staging, name: str) -> DataFrame:
     """Linked vectors and local component roots of distinct vectors of one length."""
     n = classes.count()
     sample = classes.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < SAMPLE / n * (1 << 30)).select("id", "embedding").collect()
@@ -146,6 +151,7 @@ def linked_classes(classes: DataFrame, min_cosine: float) -> DataFrame:
     index = VectorIndex(unit(np.array([r.embedding for r in sample], float)), int(min(MOST_LISTS, 1 + LISTS_PER_ROOT * n**0.5)), min_cosine)
 
     rows = classes.withColumn("p", placed("embedding", index)).select("id", "copies", "embedding", "p.*")
+    rows = staging.add(rows, name)
     visits = rows.select(F.explode("probes").alias("home"), "id", "embedding")
     blocks_of = lambda counts: {r.home: r["count"] // BLOCK + 1 for r in counts.groupBy("home").count().collect()}
     indexed, asking = blocks_of(rows), blocks_of(visits)
@@ -189,7 +195,7 @@ def _roots(link: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray,
 def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Links and component of every vector: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
-    ``n_links`` counts the other vectors with at least ``min_cosine``; ``component_id`` is
+    ``n_links`` counts the other vectors found with at least ``min_cosine``; ``component_id`` is
     the smallest ``vec_id`` reachable over links, and ``kept`` marks that vector.  Vectors
     that are null, zero or hold null or non-finite components, and vectors of different
     lengths, are linked with nothing.  Rows that share a ``vec_id`` count as copies.
@@ -200,7 +206,7 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
         classes = good.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
         classes = staging.add(classes.where(F.col("id").isNotNull()), "classes", keep=True)
         lengths = sorted(r[0] for r in classes.select(F.size("embedding")).distinct().collect())
-        parts = [linked_classes(classes.where(F.size("embedding") == n), min_cosine) for n in lengths]
+        parts = [linked_classes(classes.where(F.size("embedding") == n), min_cosine, staging, f"placed-{n}") for n in lengths]
         none = vectors.sparkSession.createDataFrame([], "id long, links long, root long")
         found = staging.add(reduce(DataFrame.union, parts, none), "links")
         joined = staging.add(components(found.select(F.col("id").alias("a"), F.col("root").alias("b")), staging, "stars"), "components")
