@@ -83,8 +83,13 @@ def iqr_bounds(
         q = exact_quantiles(src, col, probs)
     else:
         q = approx_quantiles(src, col, probs, accuracy=int(round(1.0 / relative_error)))
+    return fences(q, k)
+
+
+def fences(quartiles: DataFrame, k: float = 1.5) -> DataFrame:
+    """Quartiles ``q1`` and ``q3`` with their range and the fences ``k`` ranges beyond them."""
     iqr = F.col("q3") - F.col("q1")
-    return q.select(
+    return quartiles.select(
         F.col("q1").cast("double").alias("q1"),
         F.col("q3").cast("double").alias("q3"),
         iqr.cast("double").alias("iqr"),

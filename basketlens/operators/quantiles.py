@@ -2,43 +2,26 @@
 
 ``exact_quantiles`` returns, per group, the smallest value ``v`` with at least
 a fraction ``p`` of the group's rows at or below it (so the answer is a value
-that occurs).  A naive exact quantile sorts every group in one task.  Instead:
+that occurs).  No task sorts a whole group and no value list reaches the Spark driver:
 
-1. one pass builds a mergeable quantile sketch per group (partial aggregation,
-   so a group holding a third of all rows is combined map-side) and brackets
-   each target rank between two sketch values ``lo <= q <= hi``;
-2. a second pass counts, per group, the rows below ``lo`` and the rows per
-   distinct value inside ``[lo, hi]`` -- again with partial aggregation;
-3. a running sum over those few bracket values finds the exact answer (on
-   the Spark driver for an ungrouped quantile, where only a handful of numbers
-   come back, and as a window per group otherwise).
-
-With sketch accuracy ``A`` each bracket is placed 3/A in rank either side of
-the target and the sketch errs by at most 1/A, so a bracket holds at most
-about ``8/A`` of a group's rows (fewer distinct values): no task ever sorts a
-whole group.
+1. rows are counted per distinct value, combined before the shuffle,
+2. the counts are range-partitioned by group and value and written once,
+3. the partitions' sums tell which partition holds each rank, and a running sum
+   inside that partition finds the value.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from ..session import stage
 
-DEFAULT_ACCURACY = 10000
-
 
 def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Mapping[str, float],
-    group_cols: Sequence[str] = (),
-    accuracy: int = DEFAULT_ACCURACY,
+    df: DataFrame, value: str, probs: Mapping[str, float], group_cols: Sequence[str] = ()
 ) -> DataFrame:
     """Exact lower quantiles of ``value`` per group; nulls and NaN are ignored.
 
@@ -46,151 +29,33 @@ def exact_quantiles(
     ``probs``.  Without groups the result is exactly one row, with null
     quantiles on empty input.
     """
-    if not group_cols:
-        return _global_exact_quantiles(df, value, probs, accuracy)
-    g = list(group_cols)
-    names = list(probs)
-    m = len(names)
-    lo_ps, hi_ps = _bracket_probs(probs, accuracy)
-
-    base = df.select(*g, F.col(value).alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    # One row per group; staged so the passes below share one sketch computation.
-    stats = stage(
-        base.groupBy(*g).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx("_v", lo_ps + hi_ps, accuracy).alias("_br"),
-        ),
-        "quantile-brackets",
-    )
-    with_br = base.join(bounded_broadcast(stats), g)
-    lo = [F.col("_br")[i] for i in range(m)]
-    below = with_br.groupBy(*g).agg(
-        *[F.sum(F.when(F.col("_v") < lo[i], 1).otherwise(0)).alias(f"_b{i}") for i in range(m)]
-    )
-    inside_idx = F.filter(
-        F.array(*[F.lit(i) for i in range(m)]),
-        lambda i: (F.col("_v") >= F.element_at("_br", i + 1)) & (F.col("_v") <= F.element_at("_br", i + m + 1)),
-    )
-    inside = with_br.select(*g, "_v", F.explode(inside_idx).alias("_i"))
-    counts = inside.groupBy(*g, "_i", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    run = Window.partitionBy(*g, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = counts.withColumn("_run", F.sum("_c").over(run))
-
-    targets = stats.select(*g, "n").join(below, g, "left")
-    target_p = F.element_at(F.array(*[F.lit(float(probs[name])) for name in names]), F.col("_i") + 1)
-    below_i = F.element_at(F.array(*[F.col(f"_b{i}") for i in range(m)]), F.col("_i") + 1)
-    picked = counts.join(targets, g).where((below_i + F.col("_run")).cast("double") >= target_p * F.col("n"))
-    picked = picked.groupBy(*g, "_i").agg(F.min("_v").alias("_q"))
-    wide = picked.groupBy(*g).agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(names[i]) for i in range(m)]
-    )
-    return stats.select(*g, "n").join(wide, g, "left")
-
-
-# Largest side, in rows, that a join broadcasts after counting it.
-BROADCAST_MAX_ROWS = 200_000
+    present = df.where(F.col(value).isNotNull() & ~F.isnan(value))
+    counts = present.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_count"))
+    return quantiles_of_counts(counts, value, "_count", probs, group_cols)
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast when it has at most ``max_rows`` rows, else leave the join to AQE.
-
-    Meant for staged tables, whose count is read from file footers; above the
-    limit the join stays a sort-merge join with adaptive skew splitting.
-    """
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
-def _bracket_probs(probs: Mapping[str, float], accuracy: int) -> tuple[list[float], list[float]]:
-    margin = 3.0 / accuracy
-    names = list(probs)
-    return (
-        [max(0.0, probs[name] - margin) for name in names],
-        [min(1.0, probs[name] + margin) for name in names],
-    )
-
-
-# Most rows whose distinct values an ungrouped exact quantile brings back to the Spark driver.
-MAX_DRIVER_VALUES = 500_000
-
-
-def _narrow(base: DataFrame, lo: float, hi: float, k: int, accuracy: int) -> tuple[float, float]:
-    """Shrink ``[lo, hi]``, known to hold the value of rank ``k``, to at most MAX_DRIVER_VALUES rows."""
-    margin = 3.0 / accuracy
-    while True:
-        inside = (F.col("_v") >= F.lit(lo)) & (F.col("_v") <= F.lit(hi))
-        row = base.agg(F.count_if(F.col("_v") < F.lit(lo)).alias("b"), F.count_if(inside).alias("c")).first()
-        below, count = int(row["b"]), int(row["c"])
-        if count <= MAX_DRIVER_VALUES or lo == hi:
-            return lo, hi
-        p = (k - below) / count
-        ps = [max(0.0, p - margin), min(1.0, p + margin)]
-        new = base.where(inside).agg(F.percentile_approx("_v", ps, accuracy).alias("q")).first()["q"]
-        if float(new[0]) == lo and float(new[1]) == hi:
-            return lo, hi
-        lo, hi = float(new[0]), float(new[1])
-
-
-def _global_exact_quantiles(
-    df: DataFrame, value: str, probs: Mapping[str, float], accuracy: int
+def quantiles_of_counts(
+    counts: DataFrame, value: str, count: str, probs: Mapping[str, float], group_cols: Sequence[str] = ()
 ) -> DataFrame:
-    """Ungrouped exact quantiles, computed eagerly: the Spark driver receives only a few numbers.
-
-    Pass 1 is the sketch (count and bracket values); pass 2 counts the rows
-    below each bracket and the rows per distinct value inside it; the running
-    sum over the bracket values runs on the Spark driver.  A bracket can hold about
-    8/accuracy of the rows; beyond MAX_DRIVER_VALUES rows it is first narrowed
-    by sketching only its own rows.  The result is a one-row table of
-    literals, so filters built from it are pushed into scans.
-    """
-    spark = df.sparkSession
-    names = list(probs)
-    m = len(names)
-    lo_ps, hi_ps = _bracket_probs(probs, accuracy)
-    base = df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    first = base.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", lo_ps + hi_ps, accuracy).alias("br")).first()
-    n = int(first["n"])
-    schema = StructType([StructField("n", LongType())] + [StructField(name, DoubleType()) for name in names])
-    if n == 0:
-        return spark.createDataFrame([(0,) + (None,) * m], schema)
-    br = [float(x) for x in first["br"]]
-    lo, hi = br[:m], br[m:]
-    if 8.0 * n / accuracy > MAX_DRIVER_VALUES:
-        # Brackets may hold too many rows to bring their values back: narrow each one with a
-        # sketch of only its own rows until it holds at most MAX_DRIVER_VALUES rows.
-        for i, name in enumerate(names):
-            lo[i], hi[i] = _narrow(base, lo[i], hi[i], math.ceil(float(probs[name]) * n), accuracy)
-    in_any = None
-    for i in range(m):
-        cond = (F.col("_v") >= F.lit(lo[i])) & (F.col("_v") <= F.lit(hi[i]))
-        in_any = cond if in_any is None else in_any | cond
-    # One pass: rows outside every bracket fall into the null key; each distinct value inside a
-    # bracket keeps its own row (about 8/accuracy of the rows at most); the conditional counts
-    # give the rows below each bracket.
-    grouped = (
-        base.groupBy(F.when(in_any, F.col("_v")).alias("_k"))
-        .agg(
-            F.count(F.lit(1)).alias("c"),
-            *[F.count_if(F.col("_v") < F.lit(lo[i])).alias(f"b{i}") for i in range(m)],
-        )
-        .collect()
+    """``exact_quantiles`` of a table that holds each distinct value once, with its number of rows."""
+    group = F.struct(*group_cols) if group_cols else F.struct(F.lit(0).alias("all"))
+    dealt = counts.select(group.alias("_g"), F.col(value).alias("_v"), F.col(count).alias("_c"))
+    dealt = stage(dealt.repartitionByRange("_g", "_v").withColumn("_part", F.spark_partition_id()), "value-counts")
+
+    of_group = Window.partitionBy("_g")
+    parts = dealt.groupBy("_g", "_part").agg(F.sum("_c").alias("_size")).select(
+        "_g", "_part", "_size", F.sum("_size").over(of_group).alias("n"), F.sum("_size").over(of_group.orderBy("_part")).alias("_upto")
     )
-    below = {f"b{i}": sum(int(r[f"b{i}"]) for r in grouped) for i in range(m)}
-    bracket = sorted((r for r in grouped if r["_k"] is not None), key=lambda r: r["_k"])
-    result = []
-    for i, name in enumerate(names):
-        target = float(probs[name]) * n
-        cum = int(below[f"b{i}"])
-        pick = None
-        for row in bracket:
-            v, c = row["_k"], row["c"]
-            if v < lo[i] or v > hi[i]:
-                continue
-            cum += int(c)
-            if cum >= target:
-                pick = float(v)
-                break
-        result.append(pick)
-    return spark.createDataFrame([(n, *result)], schema)
+    before = F.col("_upto") - F.col("_size")
+    ranks = {name: F.greatest(F.lit(float(p)) * F.col("n"), F.lit(1.0)) for name, p in probs.items()}
+    holds_rank = F.exists(F.array(*ranks.values()), lambda rank: (before < rank) & (F.col("_upto") >= rank))
+    inside = Window.partitionBy("_g", "_part").orderBy("_v")
+    ranked = dealt.join(parts.where(holds_rank).select("_g", "_part", "n", before.alias("_before")), ["_g", "_part"])
+    ranked = ranked.withColumn("_run", F.col("_before") + F.sum("_c").over(inside))
+    found = [F.min(F.when(F.col("_run") >= rank, F.col("_v"))).alias(name) for name, rank in ranks.items()]
+    if not group_cols:
+        return ranked.agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), *found)
+    return ranked.groupBy("_g").agg(F.max("n").alias("n"), *found).select("_g.*", "n", *probs)
 
 
 def approx_quantiles(

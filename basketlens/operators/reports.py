@@ -148,7 +148,7 @@ def country_risk_stats(
     big = grouped.where(F.col("total_customers") >= min_rows)
     medians_src = df.select("country", "monetary")
     if exact_median:
-        med = exact_quantiles(medians_src, "monetary", {"_median": 0.5}, ["country"], accuracy)
+        med = exact_quantiles(medians_src, "monetary", {"_median": 0.5}, ["country"])
     else:
         med = approx_quantiles(medians_src, "monetary", {"_median": 0.5}, ["country"], accuracy)
     pct = ratio_half_up(F.col("high_risk_customers") * F.lit(100), F.col("total_customers"), 2)

@@ -235,6 +235,33 @@ def select_k(scaled: DataFrame, ks: Iterable[int] = range(2, 7), seed: int = 42,
     return KSweep(table, best[0], best[1], best[2], best[3])
 
 
+def segmentation_scores(sweep: KSweep, mixture: GaussianMixtureModel, mixture_predictions: DataFrame) -> DataFrame:
+    """Scores of a k sweep and every cluster of its best model and of the mixture, as one table.
+
+    Section ``sweep`` has the silhouette per k; ``kmeans`` and ``gaussian_mixture`` have one
+    row per cluster with its test rows and their means, also for clusters without test rows.
+    """
+    k = F.lit(sweep.best_k)
+    numbers = mixture_predictions.sparkSession.range(sweep.best_k).select(F.col("id").cast("int").alias("prediction"))
+
+    def clusters(section: str, predictions: DataFrame) -> DataFrame:
+        rows = numbers.join(cluster_profile(predictions), "prediction", "left").fillna(0, "customers")
+        return rows.select(F.lit(section).alias("section"), k.alias("k"), *rows.columns)
+
+    weights = gmm_weights(mixture).withColumnRenamed("component", "prediction")
+    tables = [
+        sweep.scores.select(F.lit("sweep").alias("section"), "k", "silhouette", "is_best"),
+        clusters("kmeans", sweep.predictions),
+        clusters("gaussian_mixture", mixture_predictions).join(weights, "prediction"),
+    ]
+    out = tables[0]
+    for table in tables[1:]:
+        out = out.unionByName(table, allowMissingColumns=True)
+    return out.select(
+        "section", "k", "silhouette", "is_best", "prediction", "customers", "avg_recency", "avg_frequency", "avg_monetary", "weight"
+    )
+
+
 COMPARE_SCHEMA = StructType(
     [
         StructField("model", StringType()),

@@ -32,6 +32,16 @@ def whole_valued_long(text: Column) -> Column:
     return F.when(text.rlike(WHOLE_VALUE), text.try_cast("decimal(38,10)").try_cast("bigint"))
 
 
+def required_fields() -> dict[str, tuple[str, Column]]:
+    """Typed fields that every invoice line needs: name to text field and its cast."""
+    return {
+        "quantity": ("quantity", whole_int(F.col("quantity"))),
+        "unit_price": ("unit_price", decimal_double(F.col("unit_price"))),
+        "customer_id": ("customer_id", whole_valued_long(F.col("customer_id"))),
+        "invoice_ts": ("invoice_date", parse_fixed_utc(F.col("invoice_date"))),
+    }
+
+
 def type_invoice_fields(parsed: DataFrame) -> DataFrame:
     """Cast parsed invoice text fields; rows where any cast fails are dropped; adds total_amount."""
     typed = parsed.select(
@@ -40,11 +50,8 @@ def type_invoice_fields(parsed: DataFrame) -> DataFrame:
         "invoice_no",
         "stock_code",
         "description",
-        whole_int(F.col("quantity")).alias("quantity"),
-        parse_fixed_utc(F.col("invoice_date")).alias("invoice_ts"),
-        decimal_double(F.col("unit_price")).alias("unit_price"),
-        whole_valued_long(F.col("customer_id")).alias("customer_id"),
         "country",
+        *[cast.alias(name) for name, (_, cast) in required_fields().items()],
     )
     ok = (
         F.col("quantity").isNotNull()
@@ -55,6 +62,17 @@ def type_invoice_fields(parsed: DataFrame) -> DataFrame:
     return typed.where(ok).withColumn("total_amount", F.col("quantity") * F.col("unit_price"))
 
 
+def rejected_lines(text: DataFrame) -> DataFrame:
+    """Export lines that typing drops, untouched, with a reason for each missing or invalid field."""
+    parsed = csv_text.parse_invoice_csv(text, keep=("file_name", "line_no", "line"))
+    reasons = [
+        F.when(F.col(field).isNull(), F.lit(f"{name} missing")).when(cast.isNull(), F.lit(f"{name} invalid"))
+        for name, (field, cast) in required_fields().items()
+    ]
+    found = parsed.select("file_name", "line_no", "line", F.array_compact(F.array(*reasons)).alias("reasons"))
+    return found.where(F.size("reasons") > 0)
+
+
 TYPED_TEXT_COLUMNS = [
     "file_name", "line_no", "invoice_no", "quantity", "invoice_ts", "unit_price", "customer_id", "country",
     "total_amount",
@@ -71,6 +89,13 @@ def typed_invoice_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_invoice_fields(csv_text.parse_invoice_csv(invoice_text(spark, data_dir))).select(*TYPED_TEXT_COLUMNS)
 
 
+def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of the export lines that cannot be typed, with the reasons; saved as a table."""
+    path = output_dir(spark, "rejected_export_lines", data_dir)
+    rejected_lines(invoice_text(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def text_to_rfm(text: DataFrame) -> DataFrame:
     """Raw export lines to RFM rows, with the same cleaning rules as the typed invoice lines.
 

@@ -160,6 +160,13 @@ def feed_churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.churn_summary(stage(feed_records(customer_feed(spark, data_dir)), "feed-records"))
 
 
+def current_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per customer of the feed, with risk, score and calendar fields; saved as a table."""
+    path = output_dir(spark, "current_customer_profiles", data_dir)
+    K.current_profiles(feed_records(customer_feed(spark, data_dir))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def customer_sql_view(spark: SparkSession, data_dir: str, name: str = "customers") -> DataFrame:
     """Register the parsed customer feed as temporary view ``name`` and return the view."""
     return Q.sql_view(stage(csv_text.parse_customer_feed(customer_feed(spark, data_dir)), "feed"), name=name)
@@ -190,10 +197,21 @@ def customer_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(sizes, REPORT_SUMMARY_SCHEMA)
 
 
+def _scaled_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed records with recency, frequency and spend, split and scaled; records without an id are test records."""
+    records = csv_text.parse_customer_feed(customer_feed(spark, data_dir))
+    return stage(S.scale_train_test(S.train_test_split(S.model_input(records))), "feed-scaled")
+
+
+def feed_segmentation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette per k and all clusters of the segmentation job over the customer feed."""
+    _, sweep, predictions, mixture = compare_segmentations(_scaled_feed(spark, data_dir))
+    return S.segmentation_scores(sweep, mixture, predictions)
+
+
 def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segmentation job over the customer feed; returns the model comparison."""
-    records = feed_records(customer_feed(spark, data_dir))
-    scaled = stage(S.scale_train_test(S.train_test_split(S.model_input(records))), "feed-scaled")
+    scaled = _scaled_feed(spark, data_dir)
     table, sweep, gmm_pred, model = compare_segmentations(scaled)
     reports = {
         "silhouette_per_k": sweep.scores,

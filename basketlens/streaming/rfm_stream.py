@@ -48,14 +48,12 @@ from ..functions.numeric import SUM_TYPE
 from ..operators import cleaning as C
 from ..operators import reports as Q
 from ..operators import rfm as R
-from ..operators.quantiles import bounded_broadcast
+from ..operators.quantiles import quantiles_of_counts
 from ..schemas import INVOICE_LINES, RFM
 from ..session import output_dir
 
 # Every this many batches the stored lines and counted invoice keys are rewritten as one snapshot.
 COMPACT_EVERY = 50
-# Most distinct quantities whose histogram is summed on the Spark driver to place the fences.
-MAX_HISTOGRAM_VALUES = 1_000_000
 FENCE_K = 1.5
 
 FENCE_SCHEMA = StructType([StructField("lower", DoubleType()), StructField("upper", DoubleType())])
@@ -128,29 +126,11 @@ def update_histogram(spark: SparkSession, paths: StreamPaths, batch_lines: DataF
     return spark.read.parquet(f"{paths.hist}/version={n}")
 
 
-def fences_from_histogram(hist: DataFrame, lines: DataFrame) -> tuple[float | None, float | None]:
-    """Quantity fences from a (quantity, count) histogram of all distinct lines so far.
-
-    A histogram with more than MAX_HISTOGRAM_VALUES distinct quantities falls
-    back to the distributed exact quantiles over the stored lines.
-    """
-    if hist.count() > MAX_HISTOGRAM_VALUES:
-        row = C.iqr_bounds(lines.select("quantity"), "quantity", FENCE_K).first()
-        return row["lower"], row["upper"]
-    counts = sorted((float(r["quantity"]), int(r["c"])) for r in hist.collect())
-    n = sum(c for _, c in counts)
-    if n == 0:
-        return None, None
-    q = {}
-    for name, p in (("q1", 0.25), ("q3", 0.75)):
-        cum = 0
-        for v, c in counts:
-            cum += c
-            if cum >= p * n:
-                q[name] = v
-                break
-    iqr = q["q3"] - q["q1"]
-    return q["q1"] - FENCE_K * iqr, q["q3"] + FENCE_K * iqr
+def fences_from_histogram(hist: DataFrame) -> tuple[float | None, float | None]:
+    """Quantity fences from a (quantity, count) histogram of all distinct lines so far."""
+    counts = hist.where("quantity IS NOT NULL")
+    row = C.fences(quantiles_of_counts(counts, "quantity", "c", {"q1": 0.25, "q3": 0.75}), FENCE_K).first()
+    return row["lower"], row["upper"]
 
 
 LINE_SCHEMA = INVOICE_LINES
@@ -224,7 +204,7 @@ def _merge_batch(old_base: DataFrame, new_inv: DataFrame, counted: DataFrame) ->
     keys = R.INVOICE_KEY
     cust = R.CUSTOMER_KEY
     batch_keys = new_inv.select(*keys)
-    seen = counted.join(bounded_broadcast(batch_keys), keys, "left_semi")
+    seen = counted.join(batch_keys, keys, "left_semi")
     fresh = batch_keys.join(seen, keys, "left_anti")
     delta = (
         new_inv.join(fresh.withColumn("_fresh", F.lit(1)), keys, "left")
@@ -237,9 +217,8 @@ def _merge_batch(old_base: DataFrame, new_inv: DataFrame, counted: DataFrame) ->
             F.sum(F.coalesce(F.col("_fresh"), F.lit(0))).alias("d_new"),
         )
     )
-    delta_b = bounded_broadcast(delta)
     zero = F.lit(0).cast(SUM_TYPE)
-    updated = old_base.join(delta_b, cust, "right").select(
+    updated = old_base.join(delta, cust, "right").select(
         *cust,
         F.greatest("last_purchase_ts", "d_last").alias("last_purchase_ts"),
         (F.coalesce(F.col("frequency"), F.lit(0)) + F.col("d_new")).cast("bigint").alias("frequency"),
@@ -247,7 +226,7 @@ def _merge_batch(old_base: DataFrame, new_inv: DataFrame, counted: DataFrame) ->
         (F.coalesce(F.col("_float"), F.lit(0.0)) + F.coalesce(F.col("d_float"), F.lit(0.0))).alias("_float"),
         F.greatest("_bad", "d_bad").alias("_bad"),
     )
-    kept = old_base.join(bounded_broadcast(delta.select(*cust)), cust, "left_anti")
+    kept = old_base.join(delta.select(*cust), cust, "left_anti")
     return kept.unionByName(updated), fresh
 
 
@@ -258,7 +237,7 @@ def _publish(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
 
     all_lines = stored_lines(spark, paths, n)
     hist = update_histogram(spark, paths, batch, n)
-    lower, upper = fences_from_histogram(hist, all_lines)
+    lower, upper = fences_from_histogram(hist)
     prev = _latest_before(spark, paths.fences, "version", n)
     prev_fences = None
     if prev is not None:

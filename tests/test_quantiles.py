@@ -31,7 +31,7 @@ def test_grouped_exact_matches_sort(spark, seed):
     rows += [("big", None), ("big", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = {"q1": 0.25, "med": 0.5, "q3": 0.75}
-    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, ["g"], accuracy=200).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, ["g"]).collect()}
     for g in ("big", "small", "one", "ties"):
         values = [v for gg, v in rows if gg == g]
         for name, p in probs.items():
@@ -70,19 +70,13 @@ def test_fences_keep_edges_and_equal_values(spark):
     assert (b["q1"], b["q3"]) == (3.0, 7.0)
 
 
-def test_global_exact_narrows_large_brackets(spark, monkeypatch):
-    from basketlens.operators import quantiles
-
-    monkeypatch.setattr(quantiles, "MAX_DRIVER_VALUES", 50)
+def test_many_distinct_values_over_many_partitions(spark):
     rnd = random.Random(3)
     values = [rnd.random() * 1000 for _ in range(20000)]
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    row = exact_quantiles(df, "v", {"a": 0.25, "b": 0.5}, accuracy=100).first()
+    df = spark.createDataFrame([(None, v) for v in values] + [("x", 4.0)], "g string, v double")
+    probs = {"a": 0.25, "b": 0.5, "low": 0.0, "high": 1.0}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, ["g"]).collect()}
+    assert [got[None][name] for name in probs] == [brute(values, p) for p in probs.values()]
+    assert (got[None]["n"], got["x"]["n"], got["x"]["a"]) == (20000, 1, 4.0)
+    row = exact_quantiles(df.where("g IS NULL"), "v", {"a": 0.25, "b": 0.5}).first()
     assert (row["a"], row["b"]) == (brute(values, 0.25), brute(values, 0.5))
-
-
-def test_grouped_exact_without_broadcast(spark, monkeypatch):
-    from basketlens.operators import quantiles
-
-    monkeypatch.setattr(quantiles, "BROADCAST_MAX_ROWS", 0)
-    test_grouped_exact_matches_sort(spark, 9)

@@ -65,9 +65,7 @@ def test_every_version_equals_batch_over_lines_so_far(spark, sf001, tmp_path, mo
     assert os.path.isdir(os.path.join(paths.compact, "upto=3"))
 
 
-def test_fences_fall_back_to_stored_lines(spark, odd, tmp_path, monkeypatch):
-    # With a zero histogram limit the fences come from the distributed exact quantiles instead.
-    monkeypatch.setattr(rfm_stream, "MAX_HISTOGRAM_VALUES", 0)
+def test_odd_rows_in_two_batches(spark, odd, tmp_path):
     table = pq.read_table(os.path.join(odd, "invoice_lines.parquet"))
     folder = tmp_path / "src" / "invoice_lines.parquet"
     folder.mkdir(parents=True)
