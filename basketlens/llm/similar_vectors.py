@@ -4,14 +4,14 @@ Vectors are scaled to length 1, so a cosine limit is a distance limit.  Every ve
 in the inverted list of its nearest coarse centre and is stored as one byte per subspace
 of its residual.  A query visits the lists that may hold a vector within the limit,
 compares table-lookup distances to the codes, and decides by exact cosines in double
-precision:
+precision.  No step loses a link:
 
-* a list is visited if a vector just within the limit, moved away from the query in a
-  random direction, can cross the border to that list at ``PROBE_DEVIATIONS`` standard
-  deviations; this bounds the share of links lost, and no other step loses any,
+* a list is left out only if no vector within the limit can lie across the border to it,
 * a code is skipped only if its distance exceeds the limit by more than its own error.
 
-Equal vectors are compared once.  Large lists are split into blocks on both sides.
+Lists with neighbouring centres form a region, and a query travels once to each region
+that it visits lists of.  Equal vectors are compared once.  Large regions are split into
+blocks on both sides.
 """
 
 from __future__ import annotations
@@ -33,10 +33,8 @@ MIN_COSINE = 0.95
 SAMPLE = 20_000
 #: Coarse centres per square root of the number of vectors, and their largest number.
 LISTS_PER_ROOT, MOST_LISTS = 0.5, 4096
-#: How far over a border a query looks, in standard deviations of a random step to the limit.
-PROBE_DEVIATIONS = 3
 SUBSPACES, CODES = 16, 256
-#: Vectors per block on either side of a comparison.
+#: Vectors per region on average, and per block on either side of a comparison.
 BLOCK = 2000
 
 
@@ -57,15 +55,15 @@ def k_means(x: np.ndarray, k: int, draw: np.random.Generator, rounds: int = 8) -
 
 
 class VectorIndex:
-    """Coarse centres and residual codes fitted on a sample of unit vectors."""
+    """Coarse centres, their regions and residual codes, fitted on a sample of unit vectors."""
 
-    def __init__(self, sample: np.ndarray, n_lists: int, min_cosine: float):
+    def __init__(self, sample: np.ndarray, n_lists: int, n_regions: int, min_cosine: float):
         draw = np.random.default_rng(31)
         dim = sample.shape[1]
         self.min_cosine = min_cosine
         self.reach = float(np.sqrt(max(0.0, 2 - 2 * min_cosine))) + 1e-9
-        self.step = self.reach * min(1.0, PROBE_DEVIATIONS / dim**0.5)
         self.centres = k_means(sample, n_lists, draw)
+        self.region = nearest(self.centres, k_means(self.centres, n_regions, draw))
         residual = sample - self.centres[nearest(sample, self.centres)]
         self.cuts = np.linspace(0, dim, min(SUBSPACES, dim) + 1).astype(int)
         self.codebooks = [k_means(residual[:, a:b], CODES, draw) for a, b in zip(self.cuts[:-1], self.cuts[1:])]
@@ -87,7 +85,7 @@ class VectorIndex:
         far = size - 2 * x @ self.centres.T
         own = np.take_along_axis(far, home[:, None], 1)
         apart = np.sqrt(np.maximum(0, size[home][:, None] + size - 2 * self.centres[home] @ self.centres.T))
-        return far - own <= 2 * apart * self.step + 1e-9
+        return far - own <= 2 * apart * self.reach + 1e-9
 
     def links(self, queries: np.ndarray, home: int, vectors: np.ndarray, codes: np.ndarray, error: np.ndarray) -> np.ndarray:
         """Boolean matrix of the pairs with a sufficient cosine between queries and one list's vectors."""
@@ -118,20 +116,23 @@ def matrix(rows: pa.Array) -> np.ndarray:
 
 
 def placed(vector: Column | str, index: VectorIndex) -> Column:
-    """List, codes, error and lists to visit of each vector."""
+    """List, region, codes, error and regions to visit of each vector."""
 
     def rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.struct([("home", pa.int32()), ("codes", pa.binary()), ("error", pa.float64()), ("probes", pa.list_(pa.int32()))])
+        kind = pa.struct([("home", pa.int32()), ("region", pa.int32()), ("codes", pa.binary()), ("error", pa.float64()), ("visits", pa.list_(pa.int32()))])
         for vectors in batches:
             out: list[dict] = []
             for start in range(0, len(vectors), 512):
                 x = matrix(vectors.slice(start, 512))
                 home, codes, error = index.encode(x)
-                visits = [np.flatnonzero(row) for row in index.probes(x, home)]
-                out += [{"home": h, "codes": c.tobytes(), "error": e, "probes": p} for h, c, e, p in zip(home, codes, error, visits)]
+                visits = [np.unique(index.region[row]) for row in index.probes(x, home)]
+                out += [
+                    {"home": h, "region": index.region[h], "codes": c.tobytes(), "error": e, "visits": v}
+                    for h, c, e, v in zip(home, codes, error, visits)
+                ]
             yield pa.array(out, kind)
 
-    return F.arrow_udf(rows, "home int, codes binary, error double, probes array<int>")(vector)
+    return F.arrow_udf(rows, "home int, region int, codes binary, error double, visits array<int>")(vector)
 
 
 def usable(vector: str) -> Column:
@@ -148,18 +149,19 @@ def linked_classes(classes: DataFrame, min_cosine: float, staging: Staging, name
     if not sample:
         sample = classes.select("id", "embedding").limit(1).collect()
     sample.sort(key=lambda r: r.id)
-    index = VectorIndex(unit(np.array([r.embedding for r in sample], float)), int(min(MOST_LISTS, 1 + LISTS_PER_ROOT * n**0.5)), min_cosine)
+    n_lists = int(min(MOST_LISTS, 1 + LISTS_PER_ROOT * n**0.5))
+    index = VectorIndex(unit(np.array([r.embedding for r in sample], float)), n_lists, n // BLOCK + 1, min_cosine)
 
     rows = classes.withColumn("p", placed("embedding", index)).select("id", "copies", "embedding", "p.*")
     rows = staging.add(rows, name)
-    visits = rows.select(F.explode("probes").alias("home"), "id", "embedding")
-    blocks_of = lambda counts: {r.home: r["count"] // BLOCK + 1 for r in counts.groupBy("home").count().collect()}
+    visits = rows.select(F.explode("visits").alias("region"), "id", "embedding")
+    blocks_of = lambda counts: {r.region: r["count"] // BLOCK + 1 for r in counts.groupBy("region").count().collect()}
     indexed, asking = blocks_of(rows), blocks_of(visits)
-    number = lambda blocks: F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair])[F.col("home")]
+    number = lambda blocks: F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair])[F.col("region")]
     own = lambda blocks: F.pmod(F.xxhash64("id"), number(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), number(blocks) - 1))
-    stored = rows.select("home", own(indexed).alias("i"), every(asking).alias("j"), "id", "embedding", "copies", "codes", "error")
-    queries = visits.select("home", own(asking).alias("j"), every(indexed).alias("i"), "id", "embedding")
+    stored = rows.select("region", own(indexed).alias("i"), every(asking).alias("j"), "id", "embedding", "copies", "home", "codes", "error")
+    queries = visits.select("region", own(asking).alias("j"), every(indexed).alias("i"), "id", "embedding")
 
     def search(table: pa.Table) -> pa.Table:
         is_stored = np.array(table["copies"].is_valid())
@@ -167,7 +169,12 @@ def linked_classes(classes: DataFrame, min_cosine: float, staging: Staging, name
         if not len(query) or not len(kept):
             return pa.table({"id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "root": pa.array([], pa.int64())})
         codes = np.frombuffer(b"".join(kept["codes"].to_pylist()), np.uint8).reshape(len(kept), -1)
-        link = index.links(matrix(query["embedding"]), table["home"][0].as_py(), matrix(kept["embedding"]), codes, kept["error"].to_numpy())
+        asked, vectors, home, error = matrix(query["embedding"]), matrix(kept["embedding"]), kept["home"].to_numpy(), kept["error"].to_numpy()
+        probes = index.probes(asked, nearest(asked, index.centres))
+        link = np.zeros((len(query), len(kept)), bool)
+        for one in np.unique(home):
+            rows, columns = np.flatnonzero(probes[:, one]), np.flatnonzero(home == one)
+            link[np.ix_(rows, columns)] = index.links(asked[rows], one, vectors[columns], codes[columns], error[columns])
         a, b, copies = query["id"].to_numpy(), kept["id"].to_numpy(), kept["copies"].to_numpy()
         links = (link & (a[:, None] != b)) @ copies
         low_a, low_b = _roots(link, a, b)
@@ -177,7 +184,7 @@ def linked_classes(classes: DataFrame, min_cosine: float, staging: Staging, name
         )
 
     both = stored.unionByName(queries, allowMissingColumns=True)
-    return both.groupBy("home", "i", "j").applyInArrow(search, "id long, links long, root long")
+    return both.groupBy("region", "i", "j").applyInArrow(search, "id long, links long, root long")
 
 
 def _roots(link: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

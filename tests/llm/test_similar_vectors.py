@@ -46,3 +46,14 @@ def test_groups_split_over_blocks(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in result} == brute_force(rows)
     assert all(r.kept == (r.vec_id == r.component_id) for r in result) and len(result) == len(rows)
     assert sv.similar_vectors(table.limit(0)).count() == 0
+
+
+def test_no_list_with_a_link_is_left_out():
+    """Vectors with few effective dimensions, whose near copies differ in the directions that part the lists."""
+    draw = np.random.default_rng(4)
+    base = draw.normal(size=(1000, 8))
+    x = sv.unit(np.vstack([base, base + draw.normal(0, 0.28, base.shape)]) @ draw.normal(size=(8, 256)))
+    index = sv.VectorIndex(x, 23, 3, 0.95)
+    home = sv.nearest(x, index.centres)
+    a, b = np.nonzero(x @ x.T >= 0.95)
+    assert (home[a] != home[b]).any() and index.probes(x, home)[a, home[b]].all()
