@@ -4,14 +4,13 @@ Training on benchmark items spoils the benchmark.  An item counts as leaked when
 stretch of a document lies within an edit distance of a fifth of the item's length.
 Case of ASCII letters, values of digits and kinds of white space are ignored.  Steps, all per batch of whole texts:
 
-1. Positions whose 12-byte grams occur in a benchmark item are counted over a sliding
-   window; only stretches with several of them go on.
-2. Windows start at every word there.  The CGK random walk turns a window into a longer
-   string on which few edits cause few mismatches (edit distance becomes Hamming
-   distance), and the pieces of all items are embedded likewise.
-3. Repeated sampling of positions of the embedded strings (locality-sensitive hashing)
-   proposes items for windows.
-4. The exact edit distance between item and surrounding text decides.
+1. Every 6-byte gram that a text shares with an item, wherever it starts, votes for the
+   place where the item would begin.
+2. Votes are counted per item over places that a fifth of edits can shift apart.  Places
+   with about as many votes as the most edited passages keep go on.
+3. The exact edit distance between item and surrounding text decides.
+
+Items of a few words are searched for as they are, without edits.
 """
 
 from __future__ import annotations
@@ -29,18 +28,17 @@ from .language import folded_bytes
 
 #: Edits allowed per character of the item.
 MAX_EDITS = 0.2
-#: Shorter items are common phrases, whose occurrence shows no leak.
+#: Shorter items are found only without edits, as whole words.
 MIN_CHARS = 32
 #: Bytes of items searched for in one pass; more items take several passes.
-BLOCK_BYTES = 16 << 20
-#: Shared 12-byte grams within ``NEAR`` bytes that make a stretch worth a look.
-GRAM, NEAR, SHARED = 12, 96, 5
-#: Bytes per window and item piece, random walks per window, samples per walk, positions per sample.
-PIECE, WALKS, SAMPLES, POSITIONS = 32, 4, 8, 14
-#: A walk moves on at every second step on average, so few windows end before their walk.
-STEPS = 7 * PIECE // 4
-TABLE_BITS = 22
-ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+BLOCK_BYTES = 1 << 20
+GRAM = 6
+#: Votes that a place needs: a share of the item's bytes, less a constant, and one at least.
+VOTE_SHARE, VOTES_LESS = 0.2, 6
+#: Bytes of text whose votes are counted at once, besides the overlap with the next ones.
+SEGMENT = 1 << 17
+GRAM_BITS, VOTE_BITS = 22, 20
+ODD = np.uint64(0x9E3779B97F4A7C15)
 LEAKS = "array<struct<item_id:long,start:int,length:int,edits:int>>"
 TEXT_SLICE = 1 << 20
 
@@ -55,9 +53,10 @@ def folded(data: np.ndarray) -> np.ndarray:
 def gram_cells(data: np.ndarray) -> np.ndarray:
     """Table cell of the gram that starts at each byte."""
     if len(data) < GRAM:
-        return np.zeros(0, np.uint64)
-    words = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), 0, (1,))
-    return (words[: 8 - GRAM] * ODD[0] + words[GRAM - 8 :] * ODD[1]) >> np.uint64(64 - TABLE_BITS)
+        return np.zeros(0, np.int64)
+    padded = np.concatenate([data, np.zeros(8 - GRAM, np.uint8)])
+    words = np.ndarray((len(data) - GRAM + 1,), "<u8", padded, 0, (1,)) << np.uint64(64 - 8 * GRAM)
+    return (words * ODD >> np.uint64(64 - GRAM_BITS)).astype(np.int64)
 
 
 class Item:
@@ -68,6 +67,7 @@ class Item:
         self.text = self.data.tobytes().decode()
         self.size = len(self.text)
         self.limit = int(MAX_EDITS * self.size)
+        self.room = max(1, int(MAX_EDITS * len(self.data)))  # bytes that the edits may shift the text by
         self.rows: dict[str, int] = {}
         for i, char in enumerate(self.text):
             self.rows[char] = self.rows.get(char, 0) | 1 << i
@@ -95,91 +95,78 @@ class Item:
 
 
 class PassageIndex:
-    """Embedded pieces of benchmark items, and the table of their grams."""
+    """The grams of benchmark items, with the items and offsets they occur at."""
 
-    def __init__(self, items: list[tuple[int, str]], seed: int = 23):
+    def __init__(self, items: list[tuple[int, str]]):
         self.items = [Item(i, text) for i, text in items]
-        self.slack = np.array([max(1, item.limit // 2) for item in self.items], np.int64)
-        draw = np.random.default_rng(seed)
-        self.advance = draw.integers(0, 2, (WALKS, STEPS, 256)).astype(np.int64)
-        self.positions = np.stack([[draw.choice(STEPS, POSITIONS, replace=False) for _ in range(SAMPLES)] for _ in range(WALKS)])
-        self.mix = draw.integers(1, 1 << 62, POSITIONS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-        self.grams = np.zeros(1 << TABLE_BITS, bool)
-        owner, offset, pieces = [], [], []
+        self.short = [k for k, item in enumerate(self.items) if item.size < MIN_CHARS]
+        size = np.array([len(item.data) for item in self.items], np.int64)
+        self.room = np.array([item.room for item in self.items], np.int64)
+        self.votes = np.maximum(1, VOTE_SHARE * size - VOTES_LESS)
+        self.longest = int(size.max())
+        self.overlap = 2 * self.longest
+        places = (SEGMENT + self.overlap + self.longest) // self.room + 2
+        self.base = np.cumsum(places) - places
+        cells, owner, offset = [], [], []
         for k, item in enumerate(self.items):
-            self.grams[gram_cells(item.data)] = True
-            starts = word_starts(item.data)
-            nearest = np.searchsorted(starts, np.arange(0, max(1, len(item.data) - PIECE + 1), PIECE // 2))
-            for start in np.unique(starts[np.minimum(nearest, len(starts) - 1)]):
-                if start + PIECE <= len(item.data):
-                    owner.append(k), offset.append(start), pieces.append(item.data[start : start + PIECE])
-        self.owner, self.offset = np.array(owner, np.int64), np.array(offset, np.int64)
-        keys = self.keys(np.stack(pieces)) if pieces else np.zeros((WALKS * SAMPLES, 0), np.uint64)
-        self.order = np.argsort(keys, axis=1, kind="stable")
-        self.sorted_keys = np.take_along_axis(keys, self.order, axis=1)
-
-    def keys(self, windows: np.ndarray) -> np.ndarray:
-        """One key per sample (rows) and window (columns), from the embedded windows."""
-        n, flat = len(windows), np.hstack([windows, np.zeros((len(windows), 1), np.uint8)]).ravel()
-        out = np.empty((WALKS * SAMPLES, n), np.uint64)
-        first = np.arange(n) * (PIECE + 1)
-        for walk in range(WALKS):
-            at, embedded = np.zeros(n, np.int64), np.empty((STEPS, n), np.uint8)
-            for step in range(STEPS):
-                embedded[step] = flat[first + at]
-                at = np.minimum(at + self.advance[walk, step][embedded[step]], PIECE)
-            for sample, positions in enumerate(self.positions[walk]):
-                key = np.zeros(n, np.uint64)
-                for position, factor in zip(positions, self.mix):
-                    key = (key + embedded[position] + np.uint64(1)) * factor
-                    key ^= key >> np.uint64(29)
-                out[walk * SAMPLES + sample] = key
-        return out
+            if item.size >= MIN_CHARS:
+                own = gram_cells(item.data)
+                at = np.arange(len(own))
+                # A gram that an item repeats within its room votes once there.
+                once = np.unique(own * (len(own) + 1) + at // item.room, return_index=True)[1]
+                cells.append(own[once]), offset.append(at[once]), owner.append(np.full(len(once), k))
+        join = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
+        order = np.argsort(join(cells), kind="stable")
+        self.owner, self.offset = join(owner)[order], join(offset)[order]
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(join(cells), minlength=1 << GRAM_BITS))])
 
     def candidates(self, data: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
-        """(text, item, byte position where the item would start), rounded to half the edits allowed.
+        """(text, item, lowest byte position where the item would start); it may start up to twice its room later.
 
         ``data`` holds many folded texts one after the other, ``offsets`` their bounds.
         """
-        cells = gram_cells(data)
-        if len(cells) == 0:
-            return set()
-        count = np.concatenate([[0], np.cumsum(self.grams[cells], dtype=np.int32)])
-        near = min(NEAR, len(cells))
-        dense = np.flatnonzero(count[near:] - count[:-near] >= SHARED)
-        if not len(dense):
-            return set()
-        edge = np.zeros(len(data) + 1, np.int32)  # dense windows and what lies a piece before them
-        np.add.at(edge, np.maximum(dense - PIECE, 0), 1)
-        np.add.at(edge, np.minimum(dense + near, len(data)), -1)
-        starts = word_starts(data)
-        starts = starts[(np.cumsum(edge)[starts] > 0) & (starts + PIECE <= len(data))]
         found: set[tuple[int, int, int]] = set()
-        for part in np.array_split(starts, len(starts) // 20_000 + 1):
-            keys = self.keys(data[part[:, None] + np.arange(PIECE)])
-            for own, known, order in zip(keys, self.sorted_keys, self.order):
-                low, high = np.searchsorted(known, own, "left"), np.searchsorted(known, own, "right")
-                hit = np.flatnonzero(high > low)
-                piece = order[ragged(low[hit], high[hit] - low[hit])]
-                window = np.repeat(part[hit], high[hit] - low[hit])
-                text = np.searchsorted(offsets, window, "right") - 1
-                item = self.owner[piece]
-                start = (window - self.offset[piece]) // self.slack[item] * self.slack[item]
-                found.update(zip(text.tolist(), item.tolist(), start.tolist()))
+        for begin in range(0, len(data) if len(self.owner) else 0, SEGMENT):
+            cells = gram_cells(data[begin : begin + SEGMENT + self.overlap])
+            known = self.first[cells + 1] - self.first[cells]
+            gram = ragged(self.first[cells], known)
+            at, item = np.repeat(np.arange(len(cells)), known), self.owner[gram]
+            place = (at - self.offset[gram] + self.longest) // self.room[item]
+            slot = (self.base[item] + place) & ((1 << VOTE_BITS) - 1)
+            votes = np.bincount(slot, minlength=1 << VOTE_BITS)
+            enough = np.flatnonzero((votes + np.roll(votes, -1))[slot] >= self.votes[item])
+            text = np.searchsorted(offsets, begin + at[enough], "right") - 1
+            start = begin + place[enough] * self.room[item[enough]] - self.longest
+            found.update(zip(text.tolist(), item[enough].tolist(), start.tolist()))
         return found
 
+    def whole(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, byte position) of the first exact occurrence of each short item in each text."""
+        flat = data.tobytes() if self.short else b""
+        for k in self.short:
+            wanted = self.items[k].data.tobytes()
+            at = flat.find(wanted)
+            while at >= 0:
+                text = int(np.searchsorted(offsets, at, "right")) - 1
+                begin, end, until = int(offsets[text]), int(offsets[text + 1]), at + len(wanted)
+                inside = (at > begin and _one_word(flat[at - 1 : at + 1])) or (until < end and _one_word(flat[until - 1 : until + 1]))
+                if until <= end and not inside:
+                    yield text, k, at
+                    at = end - 1
+                at = flat.find(wanted, at + 1)
+
     def leaks(self, data: np.ndarray, offsets: np.ndarray) -> list[list[dict]]:
         """Per text, the closest stretch for each item that it leaks."""
         stretches: list[tuple[int, int, int, int]] = []
         for text, k, start in sorted(self.candidates(data, offsets)):
             item = self.items[k]
-            first = max(int(offsets[text]), start - item.limit)
-            end = min(int(offsets[text + 1]), start + len(item.data) + 2 * item.limit + 1)
+            first = max(int(offsets[text]), start - item.room)
+            end = min(int(offsets[text + 1]), start + len(item.data) + 3 * item.room + 1)
             if stretches and stretches[-1][:2] == (text, k) and first <= stretches[-1][3]:
                 stretches[-1] = (*stretches[-1][:3], end)  # overlapping stretches are searched once
             else:
                 stretches.append((text, k, first, end))
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        best: dict[tuple[int, int], tuple[int, int, int]] = {(text, k): (0, at, self.items[k].size) for text, k, at in self.whole(data, offsets)}
         for text, k, first, end in stretches:
             item, key = self.items[k], (text, k)
             if key in best and best[key][0] == 0:
@@ -200,10 +187,9 @@ class PassageIndex:
         return out
 
 
-def word_starts(data: np.ndarray) -> np.ndarray:
-    is_space = data == ord(" ")
-    starts = np.flatnonzero(is_space[:-1] & ~is_space[1:]) + 1
-    return np.concatenate([[0], starts])
+def _one_word(pair: bytes) -> bool:
+    """Whether two neighbouring bytes belong to one word; scripts without spaces have no such bounds."""
+    return pair.isalnum()
 
 
 def leaked_items(text: Column | str, index: PassageIndex) -> Column:
@@ -225,8 +211,8 @@ def leaked_items(text: Column | str, index: PassageIndex) -> Column:
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[PassageIndex]:
-    """Indexes over all items of at least ``MIN_CHARS`` characters, of bounded size each."""
-    items = benchmark.where(F.length("text") >= MIN_CHARS).select("item_id", "text")
+    """Indexes over all items that are not blank, of bounded size each."""
+    items = benchmark.where(F.col("text").rlike(r"\S")).select("item_id", "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
     for block in range(blocks if total else 0):
@@ -238,7 +224,7 @@ def item_blocks(benchmark: DataFrame) -> Iterator[PassageIndex]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and leaked item: ``doc_id``, ``item_id``, ``start``, ``length``, ``edits``.
 
-    Items that are null or shorter than ``MIN_CHARS`` are not searched for.
+    Null and blank items are not searched for; items shorter than ``MIN_CHARS`` are found without edits.
     """
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, start int, length int, edits int")
     for index in item_blocks(benchmark):

@@ -77,3 +77,13 @@ def test_odd_rows(spark, odd):
     assert {(r.doc_id, r.item_id, r.edits) for r in lp.find_leaks(docs, some).collect()} == {(4, 3, 0)}
     assert lp.find_leaks(docs, some.limit(0)).count() == 0 and lp.without_leaks(docs, some.limit(0)).count() == 4
     assert lp.find_leaks(docs.limit(0), some).count() == 0
+
+
+def test_scripts_without_spaces(spark):
+    """Invented text of Chinese characters, with the item in the middle of a paragraph."""
+    pick = random.Random(3)
+    text = lambda n: "".join(chr(pick.randrange(0x4E00, 0x5E00)) for _ in range(n))
+    items = [(i, text(60)) for i in range(20)]
+    docs = [(i, text(101 + i) + (item if i % 2 else edited(pick, item, 0.1)) + text(150)) for i, item in items]
+    found = lp.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
