@@ -87,3 +87,13 @@ def test_scripts_without_spaces(spark):
     docs = [(i, text(101 + i) + (item if i % 2 else edited(pick, item, 0.1)) + text(150)) for i, item in items]
     found = lp.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
+
+
+def test_short_items_and_text_starts(spark):
+    pick = random.Random(6)
+    items = [(i, invented(pick, 20)[: 33 + i % 15] + "e") for i in range(60)] + [(100, "Bern, 1848"), (101, "art")]
+    docs = [(i, f"{item} {invented(pick, 20)}") for i, item in items[:60]]
+    docs += [(100, "It was in bern,\n1848."), (101, "party"), (102, "Art"), (103, "Bern, 18"), (104, "48")]
+    rows = lp.find_leaks(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(60)} | {(100, 100), (102, 101)}
+    assert [(r.start, r.length, r.edits) for r in rows if r.doc_id == 100] == [(10, 10, 0)]
