@@ -23,14 +23,18 @@ from ..sources.tables import read_table
 from .arrow_text import slices
 
 #: Elements whose content is never text of the page.
-RAW = ("script", "style", "noscript", "template", "svg", "title", "textarea", "iframe", "select", "math", "object")
+RAW = ("script", "style", "noscript", "template", "svg", "title", "textarea", "iframe", "select", "annotation-xml", "annotation")
 #: Elements that stay within a line of text; all others start and end a block.
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br input button".split())
+INLINE = frozenset(
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br input button object param "
+    "math mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle merror mpadded mphantom menclose mfenced msub msup msubsup munder mover munderover mmultiscripts mprescripts none mtable mtr mtd maction semantics".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag ends these elements when they are still open.
 ENDS = {"li": ("li",), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<(?:svg|annotation)\b(?:[^>\"'/]++|\"[^\"]*+\"|'[^']*+'|[\"']|/(?!>))*+/>"
     rf"|<(?P<raw>{'|'.join(RAW)})\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)"
     r"|<[!?][^>]*+(?:>|\Z)",

@@ -67,3 +67,11 @@ def test_odd_pages(spark, field):
     got = {r.page_id: r.text for r in pages.withColumn("text", mt.main_text("html", field)).collect()}
     assert got[1] == got[2] == got[6] == "" and len(got[8]) == 499_999
     assert pages.limit(0).withColumn("text", mt.main_text("html", field)).count() == 0
+
+
+def test_drawings_formulas_and_objects(field):
+    page = """<article><h1>On circles</h1><p>An icon <svg class="a/b" width=3 /> stands here.</p><svg><text>drawn</text></svg>
+    <p>The area is <math><mi>A</mi><mo>=</mo><mi>c</mi><annotation encoding="tex">A=c</annotation></math> for all <math/> of them.</p>
+    <p>See <object data="f.pdf"><param name="x">the printed table</object> for more.</p></article>"""
+    texts = ["On circles", "An icon stands here.", "The area is A=c for all of them.", "See the printed table for more."]
+    assert field.main_text(page) == "\n\n".join(texts)
