@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from basketlens.llm import leaked_passages as lp
 
 
@@ -97,3 +99,13 @@ def test_short_items_and_text_starts(spark):
     rows = lp.find_leaks(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(60)} | {(100, 100), (102, 101)}
     assert [(r.start, r.length, r.edits) for r in rows if r.doc_id == 100] == [(10, 10, 0)]
+
+
+def test_recall_up_to_the_edits_allowed():
+    pick = random.Random(12)
+    for size in (32, 50, 85, 150, 300):
+        items = [(i, invented(pick, size)[: size - 1] + "z") for i in range(50)]
+        texts = [f"{invented(pick, 30)} {edited(pick, item, share)} {invented(pick, 30)}".encode() for _, item in items for share in (0.15, 0.2)]
+        offsets = np.cumsum([0, *map(len, texts)])
+        leaks = lp.PassageIndex(items).leaks(lp.folded(np.frombuffer(b"".join(texts), np.uint8)), offsets)
+        assert sum(any(r["item_id"] == i // 2 for r in rows) for i, rows in enumerate(leaks)) >= 0.98 * len(texts)
