@@ -35,11 +35,12 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 #: Proposals for the trees: (kind, words or marks one of which the text must hold, pattern).
 PROPOSALS = (
-    ("email", ("dot", "DOT"), re.compile(r"[\w.+-]{1,64} ?(?:[(\[]at[)\]]| at ) ?[\w-]{1,63}(?: ?(?:[(\[]dot[)\]]| dot ) ?[\w-]{2,63})+", re.I)),
+    ("email", (" at ", "at)", "at]", " AT ", "AT)", "AT]", " At ", "At)", "At]"), re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?(?:[(\[] ?at ?[)\]]| at ) ?[\w-]{1,63}(?:(?: ?(?:[(\[] ?dot ?[)\]]| dot ) ?|\.)[\w-]{2,63})+", re.I)),
     ("ip", (":",), re.compile(r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){3,7}(?![\w:])")),
     ("card", ("",), re.compile(r"(?<![\w.])[0-9]{4}(?:[ ._/-]{1,2}[0-9]{4}){2}[ ._/-]{1,2}[0-9]{1,7}(?![\w])")),
+    ("card", ("",), re.compile(r"(?<![\w.])3[0-9]{3}[ ._/-]{0,2}[0-9]{6}[ ._/-]{0,2}[0-9]{4,5}(?![\w])")),
     ("phone", ("",), re.compile(r"(?<![\w.+-])\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}[0-9]{2,5}){1,4}(?![\w])")),
-    ("phone", ("",), re.compile(r"(?<![\w.+-])0[0-9]{8,13}(?![\w.])")),
+    ("phone", ("",), re.compile(r"(?<![\w.+-])(?:0[0-9]{8,13}|[1-9][0-9]{9,10})(?!\w|\.[0-9])")),
 )
 #: Words before a number that speak for and against personal data.
 FOR = re.compile(r"(?:tel|phone|call|fax|mobile|cell|ring|whatsapp|contact|mail|write|card|visa|paid|host|addr)", re.I)
@@ -122,18 +123,24 @@ def example(pick: random.Random) -> tuple[str, str, int, int, bool]:
         ("order", "invoice no", "version", "date", "page", "total", "ref", "part", "serial", "on", "", "", "is", "score"))
     if kind == "email":
         at, dot = pick.choice(((" at ", " dot "), ("(at)", "(dot)"), (" [at] ", " [dot] ")))
-        span = f"{name()}.{name()}{at}{name()}{dot}{pick.choice(('com', 'org', 'net', 'de'))}" if personal else f"{name()} at {name()} dot {name()}"
+        dot = pick.choice((dot, "."))
+        user = pick.choice((name(), f"{name()}.{name()}"))
+        span = f"{user}{at}{name()}{dot}{pick.choice(('com', 'org', 'net', 'de'))}" if personal else f"{name()} at {name()}{pick.choice((' dot ', '.'))}{name()}"
         word = pick.choice(("mail", "write to", "contact")) if personal else pick.choice(("look", "stand", "the", name()))
     elif kind == "ip":
         span = ":".join(pick.choices([f"{pick.getrandbits(16):x}" for _ in range(9)], k=8)) if personal else ":".join(number(2, 2, 2, 2))
         word = pick.choice(("host", "addr", "from")) if personal else word
     elif kind == "card":
-        body = "".join(number(15))
+        size = pick.choice((14, 15, 16, 16))
+        body = "".join(number(15)) if size == 16 else pick.choice(("34", "37") if size == 15 else ("30", "36", "38")) + "".join(number(size - 3))
         last = next(d for d in "0123456789" if luhn(body + d) == personal)
-        span = pick.choice((".", "/", "_", "  ")).join(re.findall("....", body + last))
+        digits, between = body + last, pick.choice((".", "/", "_", "  ") if size == 16 else (" ", " ", "-", ""))
+        span = between.join(re.findall("....", digits) if size == 16 else (digits[:4], digits[4:10], digits[10:]))
         word = pick.choice(("card", "visa", "paid with")) if personal else word
     elif personal:
-        span = pick.choice(("({}) {}-{}", "{}-{}-{}", "{} {} {}", "0{}/{}{}")).format(*number(3, 3, 4))
+        span = pick.choice(("({}) {}-{}", "{}-{}-{}", "{} {} {}", "0{}/{}{}", "{}{}{}")).format(*number(3, 3, 4))
+    elif pick.random() < 0.25:
+        span = "".join(number(pick.choice((10, 10, 11))))
     else:
         span = pick.choice(("{}-{}-{}", "{}.{}.{}", "{}/{}/{}")).format(*number(*pick.choice(((4, 2, 2), (2, 2, 4), (2, 2, 2), (5, 5, 3)))))
     lead = f"{name()} {name()} {word} "

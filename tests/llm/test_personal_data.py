@@ -67,3 +67,17 @@ def test_added_spans_and_redaction(spark):
     assert got[3].spans == [] and got[5].clean is None and got[6].clean == "" and got[7].spans == []
     assert got[4].clean == "<email> and <phone>"
     assert docs.limit(0).withColumn("spans", pd_.personal_data("text")).count() == 0
+
+
+def test_common_forms_beyond_the_strict_patterns():
+    """Addresses and numbers are made up for the test or come from card makers' test numbers."""
+    spans = {
+        "email": ("name [at] example.com", "jane.doe(at)example.org", "name at example.com"),
+        "card": ("3782 822463 10005", "378282246310005", "3056 930902 5904"),
+        "phone": ("2125550147", "12125550147"),
+    }
+    lead = {"email": "please write to", "card": "paid with card", "phone": "call me on"}
+    want = [(kind, f"{lead[kind]} {span} today", span) for kind, some in spans.items() for span in some]
+    texts = [text for _, text, _ in want] + ["order 2125550147 shipped", "version 378282246310006", "look at figure.one now"]
+    found = pd_.SpanJudge().added(texts, [pd_.base_spans(text) for text in texts])
+    assert [[(kind, text[a:b]) for kind, a, b in spans] for text, spans in zip(texts, found)] == [[(kind, span)] for kind, _, span in want] + [[]] * 3
