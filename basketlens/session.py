@@ -88,11 +88,16 @@ class Staging:
         self.folder = f"{shared_dir(spark).rstrip('/')}/{STAGE_SUBDIR}/{name}-{uuid.uuid4().hex}"
         self._passing: list[str] = []
 
-    def add(self, df: DataFrame, name: str, keep: bool = False) -> DataFrame:
+    def path(self, name: str, keep: bool = False) -> str:
+        """Folder of the job for files that it writes itself, removed like a table."""
         path = f"{self.folder}/{name}"
-        df.write.mode("errorifexists").parquet(path)
         if not keep:
             self._passing.append(path)
+        return path
+
+    def add(self, df: DataFrame, name: str, keep: bool = False) -> DataFrame:
+        path = self.path(name, keep)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
