@@ -27,7 +27,7 @@ LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 #: Text sorted at a time, and rows of the count table per comparison task.
-SHARD_BYTES, BLOCK_ROWS = 16 << 20, 200_000
+SHARD_BYTES, BLOCK_ROWS = 4 << 20, 200_000
 #: Cells of the word by source table compared at a time.
 CELLS = 1 << 20
 MIN_DOCS, TOP_TERMS, SCALE = 10, 10, 1000**3
