@@ -175,3 +175,13 @@ def select_rename(df: DataFrame, mapping: Mapping[str, str] | None = None) -> Da
 def typed_lines(clean: DataFrame) -> DataFrame:
     """Clean lines that carry an invoice time: the input of RFM."""
     return clean.where(F.col("invoice_ts").isNotNull())
+
+
+def dated_lines(df: DataFrame) -> DataFrame:
+    """Lines with a known invoice time; 1970-01-01 00:00 UTC is a placeholder for an unknown one."""
+    return df.where(F.unix_micros("invoice_ts") != 0)
+
+
+def product_lines(df: DataFrame) -> DataFrame:
+    """Lines of products: a code of five digits and at most one letter; other codes are services."""
+    return df.where(F.col("stock_code").rlike(r"^[0-9]{5}[A-Za-z]?\z"))

@@ -8,7 +8,7 @@ the same lines, not today's date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import PRICE_TYPE, SUM_TYPE
@@ -24,12 +24,12 @@ INVOICE_KEY = ["customer_id", "country", "invoice_no"]
 CUSTOMER_KEY = ["customer_id", "country"]
 
 
-def invoice_totals(typed: DataFrame) -> DataFrame:
-    """Per (customer, country, invoice): latest time, exact spend, float spend, inexact flag."""
+def invoice_totals(typed: DataFrame, *more_keys: str) -> DataFrame:
+    """Per (customer, country, invoice, more keys): latest time, exact spend, float spend, inexact flag."""
     price = F.col("unit_price").try_cast(PRICE_TYPE)  # null when NaN, infinite or too large
     exact_amount = F.col("quantity").cast("decimal(10,0)") * price
     float_amount = F.col("quantity").cast("double") * F.col("unit_price")
-    return typed.groupBy(*INVOICE_KEY).agg(
+    return typed.groupBy(*INVOICE_KEY, *more_keys).agg(
         F.max("invoice_ts").alias("_last"),
         F.sum(exact_amount).alias("_exact"),
         F.sum(float_amount).alias("_float"),
@@ -60,17 +60,20 @@ def rfm_base(typed: DataFrame) -> DataFrame:
     return customer_totals(invoice_totals(typed))
 
 
+def rounded_spend(exact: str = "_exact", inexact: str = "_float", bad: str = "_bad") -> Column:
+    """Spend in cents from the sums of :func:`customer_totals`."""
+    cents = F.round(F.coalesce(F.col(exact), F.lit(0).cast(SUM_TYPE)), 2).cast("double")
+    return F.when(F.col(bad) == 1, F.round(inexact, 2)).otherwise(cents)
+
+
 def finish_rfm(base: DataFrame, as_of) -> DataFrame:
     """RFM rows from :func:`rfm_base` rows and the reference time ``as_of`` (a column)."""
-    monetary = F.when(F.col("_bad") == 1, F.round("_float", 2)).otherwise(
-        F.round(F.coalesce(F.col("_exact"), F.lit(0).cast(SUM_TYPE)), 2).cast("double")
-    )
     return base.select(
         F.col("customer_id").cast("bigint"),
         "country",
         days_between(as_of, F.col("last_purchase_ts")).alias("recency_days"),
         F.col("frequency").cast("bigint"),
-        monetary.alias("monetary"),
+        rounded_spend().alias("monetary"),
         "last_purchase_ts",
     )
 

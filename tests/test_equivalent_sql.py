@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketlens.plans import cleaning, jobs, profiles, risk, segmentation
+from basketlens.plans import cleaning, customers, jobs, products, profiles, risk, segmentation
 from basketlens.streaming import rfm_stream
 
 from .compare import assert_same, duckdb_rows
@@ -19,7 +19,7 @@ ORDERED = {
 
 
 def _cases():
-    for mod in (cleaning, jobs, profiles, risk, segmentation):
+    for mod in (cleaning, customers, jobs, products, profiles, risk, segmentation):
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[:-4].lower()
