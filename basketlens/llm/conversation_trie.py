@@ -24,14 +24,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import Staging
+from .sketch import count_cells
 from .skew import look_up
 
 WORD = r"[^\x20\x09-\x0D]+"
 PREFIX, BEFORE = ["prefix1", "prefix2"], ["before1", "before2"]
 #: Cells of each of the sketch's two rows: per prefix, and bounds.
 CELLS_PER_PREFIX, FEWEST_CELLS, MOST_CELLS = 8, 1 << 16, 1 << 25
-#: Cells that are exchanged as one piece.
-PIECE = 1 << 16
 NO_ENDS = hashlib.sha256(b"").hexdigest()
 
 
@@ -70,30 +69,11 @@ def shared_cells(rows: DataFrame) -> np.ndarray:
     wanted = max(FEWEST_CELLS, CELLS_PER_PREFIX * rows.count())
     cells = min(MOST_CELLS, 1 << int(wanted - 1).bit_length())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, cells), np.uint8)
-        for batch in batches:
-            for i in (0, 1):
-                at, n = np.unique(batch[i].to_numpy() & (cells - 1), return_counts=True)
-                seen[i, at] = np.minimum(2, seen[i, at] + np.minimum(n, 2))
-        pieces = seen.reshape(-1, PIECE)
-        for at in np.flatnonzero(pieces.any(1)):
-            yield pa.RecordBatch.from_pydict({"piece": pa.array([at], pa.int32()), "counts": pa.array([pieces[at].tobytes()], pa.binary())})
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(PIECE, np.uint8)
-        for batch in batches:
-            for counts in batch["counts"].to_pylist():
-                total = np.minimum(2, total + np.frombuffer(counts, np.uint8))
-        shared = np.packbits(total > 1).tobytes()
-        yield pa.RecordBatch.from_pydict({"piece": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([shared], pa.binary())})
-
-    schema = "piece int, counts binary"
-    pieces = rows.select(*PREFIX).mapInArrow(count, schema).groupBy("piece").applyInArrow(add_up, schema)
-    out = np.zeros((2 * cells // PIECE, PIECE // 8), np.uint8)
-    for piece in pieces.collect():
-        out[piece.piece] = np.frombuffer(piece.counts, np.uint8)
-    return out.reshape(2, -1)
+    def items(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for i in (0, 1):
+            yield (batch[i].to_numpy() & (cells - 1)) + i * cells
+
+    return count_cells(rows.select(*PREFIX), 2 * cells, items, lambda total: np.packbits(total > 1)).reshape(2, -1)
 
 
 def may_be_shared(digests: list[str], shared: np.ndarray) -> Column:

@@ -24,6 +24,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def cell(hashes: np.ndarray, cells: int) -> np.ndarray:
+    """Cell of each hash in a table whose size is a power of two."""
+    return (hashes >> np.uint64(65 - cells.bit_length())).astype(np.int64)
+
+
 def word_hashes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, ASCII case aside, and the number of words per text.
 
@@ -51,11 +56,11 @@ def word_hashes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return words, np.diff(np.searchsorted(starts, offsets))
 
 
-def shingle_sets(texts: pa.Array, size: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array, size: int, commonness: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of ``size`` words of each text, flat, and how many each text has.
 
     A text with fewer words has one shingle, its whole sequence; one without words has
-    none.  Within a text they are sorted by hash, those in the sorted array ``common`` last.
+    none.  Within a text they are sorted by hash, or first by ``commonness`` of their ``cell``.
     """
     flat, offsets = text_bytes(texts)
     words, n_words = word_hashes(flat, offsets)
@@ -72,10 +77,10 @@ def shingle_sets(texts: pa.Array, size: int, common: np.ndarray | None = None) -
         hashes = (hashes ^ word) * BASE + np.uint64(k + 1)
         hashes ^= hashes >> np.uint64(31)
     hashes = mixed(hashes)
-    late = np.zeros(len(hashes), bool)
-    if common is not None and len(common):
-        late = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] == hashes
-    order = np.lexsort((hashes, late, owner))
+    if commonness is None:
+        order = np.lexsort((hashes, owner))
+    else:
+        order = np.lexsort((hashes, commonness[cell(hashes, len(commonness))], owner))
     hashes, owner = hashes[order], owner[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])

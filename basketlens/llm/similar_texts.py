@@ -5,8 +5,8 @@ form a component.  No link between different texts is lost:
 
 * Equal sets collapse to one representative first, however many copies there are.
 * Sets as similar as required share one of the first few shingles in any fixed order, so
-  only those ("leading" shingles) are exchanged.  The order puts shingles that are common
-  in a sample of documents last, which keeps lists of documents per shingle short.
+  only those ("leading" shingles) are exchanged.  The order goes from rare to common in all
+  documents, which keeps lists of documents per shingle short.
 * Of every list, all documents are compared with the first one.  Documents that are
   connected after that need no further comparison; the others of a list are then
   compared with each other.  A large group of near copies thus costs one comparison per
@@ -29,11 +29,13 @@ from ..session import Staging
 from ..sources.tables import read_table
 from .arrow_text import list_array, ragged, slices
 from .components import components
+from .shingles import cell as cell_of_hash
 from .shingles import mixed, shingle_sets
+from .sketch import count_cells
 
 TEXT_SLICE = 1 << 20
-#: Documents sampled to learn which shingles are common, and occurrences that make one so.
-SAMPLE_DOCS, COMMON = 3000, 3
+#: Cells in which the occurrences of shingles are counted.
+COUNTS = 1 << 22
 #: 64-bit words of a set's summary: the parity of the shingles that fall on each bit.
 SUMMARY = 8
 #: Cells of the filter that spares most texts a second look.
@@ -47,19 +49,19 @@ def leading(n: np.ndarray, percent: int) -> np.ndarray:
     return n - -(-percent * n // 100) + (n > 0)
 
 
-def signatures(text: Column | str, words: int, percent: int, common: np.ndarray) -> Column:
+def signatures(text: Column | str, words: int, percent: int, commonness: np.ndarray) -> Column:
     """Size, fingerprint, summary and leading shingles of each text's set."""
 
     def rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            out = [_signature(p, words, percent, common) for p in slices(texts, TEXT_SLICE)]
-            yield pa.concat_arrays(out) if out else _signature(texts, words, percent, common)
+            out = [_signature(p, words, percent, commonness) for p in slices(texts, TEXT_SLICE)]
+            yield pa.concat_arrays(out) if out else _signature(texts, words, percent, commonness)
 
     return F.arrow_udf(rows, "n int, print1 long, print2 long, summary array<long>, detail binary, leads array<long>")(text)
 
 
-def _signature(texts: pa.Array, words: int, percent: int, common: np.ndarray) -> pa.Array:
-    hashes, n = shingle_sets(texts, words, common)
+def _signature(texts: pa.Array, words: int, percent: int, commonness: np.ndarray) -> pa.Array:
+    hashes, n = shingle_sets(texts, words, commonness)
     first = np.cumsum(n) - n
     owner = np.repeat(np.arange(len(n)), n)
     sums = [np.zeros(len(n), np.uint64), np.zeros(len(n), np.uint64)]
@@ -122,15 +124,17 @@ def all_shingles(text: Column | str, words: int) -> Column:
     return F.arrow_udf(rows, "array<long>")(text)
 
 
-def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
-    """Sorted hashes of the shingles that several documents of a bounded sample share.
+def shingle_commonness(docs: DataFrame, words: int) -> np.ndarray:
+    """How common the shingles of each cell are in all documents, on a logarithmic scale.
 
-    They only decide the order of comparison, never the result.
+    It only decides the order of comparison, never the result.
     """
-    share = SAMPLE_DOCS / max(1, docs.count())
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
-    counts = sample.select(F.explode(all_shingles("text", words)).alias("shingle")).groupBy("shingle").count()
-    return np.sort(np.array([r.shingle for r in counts.where(F.col("count") >= COMMON).collect()], np.int64).view(np.uint64))
+
+    def items(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for texts in slices(batch["text"], TEXT_SLICE):
+            yield cell_of_hash(shingle_sets(texts, words)[0], COUNTS)
+
+    return count_cells(docs.select("text"), COUNTS, items, lambda total: np.minimum(255, 6 * np.log2(1 + total)).astype(np.uint8))
 
 
 def may_be_similar(a: str, b: str, percent: int) -> Column:
@@ -199,9 +203,14 @@ def search_block(index: list[tuple[int, np.ndarray]], queries: list[tuple[int, n
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links among blocks of documents that hold all given pairs (``a``, ``b``)."""
+    """Links among blocks of documents that hold all given pairs (``a``, ``b``).
+
+    Pairs are dealt by ``b``, and those of a ``b`` with very many partners by both.
+    """
     blocks = pairs.count() // BLOCK_PAIRS + 1
-    block = F.pmod(F.xxhash64("b"), F.lit(blocks))
+    busy = pairs.groupBy("b").count().where(F.col("count") > BLOCK_PAIRS).select("b", F.expr(f"count div {BLOCK_PAIRS} + 1").alias("parts"))
+    pairs = pairs.join(busy, "b", "left")
+    block = F.pmod(F.xxhash64("b", F.pmod(F.xxhash64("a"), F.coalesce("parts", F.lit(1)))), F.lit(blocks))
     roles = pairs.select(block.alias("block"), F.col("b").alias("doc_id"), F.lit(False).alias("is_query")).union(
         pairs.select(block, "a", F.lit(True))
     ).distinct()
@@ -230,7 +239,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     """
     with Staging(docs.sparkSession, "similar") as staging:
         docs = docs.select("doc_id", "text")
-        signed = docs.select("doc_id", signatures("text", words, percent, common_shingles(docs, words)).alias("s"))
+        signed = docs.select("doc_id", signatures("text", words, percent, shingle_commonness(docs, words)).alias("s"))
         signed = staging.add(signed.select("doc_id", "s.*"), "signatures", keep=True)
         classes = signed.where("n > 0").groupBy("n", "print1", "print2").agg(F.min("doc_id").alias("first"))
         classes = staging.add(classes.where(F.col("first").isNotNull()), "classes", keep=True)

@@ -33,7 +33,6 @@ def brute_force(conversations: dict[int, list[tuple[str, str]]]) -> set[tuple]:
 def test_random_conversations(spark, monkeypatch, cells):
     monkeypatch.setattr(trie, "FEWEST_CELLS", cells)  # with 8 cells, most single prefixes look shared
     monkeypatch.setattr(trie, "MOST_CELLS", cells)
-    monkeypatch.setattr(trie, "PIECE", min(cells, trie.PIECE))
     pick = random.Random(5)
     # Made-up chat turns.
     said = lambda: (pick.choice(("user", "assistant", "")), pick.choice(("", "yes", "no no", "a\tb c", "é \xa0 x", " ")))
