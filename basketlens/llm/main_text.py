@@ -27,6 +27,7 @@ RAW = ("script", "style", "noscript", "template", "svg", "title", "textarea", "i
 #: Elements that stay within a line of text; all others start and end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br input button object param "
+    "picture source audio video track canvas embed map area nobr ruby rb rp rt rtc output meter progress slot blink applet "
     "math mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle merror mpadded mphantom menclose mfenced msub msup msubsup munder mover munderover mmultiscripts mprescripts none mtable mtr mtd maction semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,8 +35,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ENDS = {"li": ("li",), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?:svg|annotation)\b(?:[^>\"'/]++|\"[^\"]*+\"|'[^']*+'|[\"']|/(?!>))*+/>"
-    rf"|<(?P<raw>{'|'.join(RAW)})\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?:svg|annotation)(?=[\s/>])(?:[^>\"'/]++|\"[^\"]*+\"|'[^']*+'|[\"']|/(?!>))*+/>"
+    rf"|<(?P<raw>{'|'.join(RAW)})(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)"
     r"|<[!?][^>]*+(?:>|\Z)",
     re.S | re.I,
@@ -102,7 +103,7 @@ def leaf_blocks(page: str, names: FeatureNames) -> list[tuple[int, str]]:
         if not (tag := token["tag"]):
             continue
         tag = tag.lower()
-        if tag in INLINE:
+        if tag in INLINE or "-" in tag:  # elements that a page defines itself are inline
             if tag == "br":
                 parts.append(" ")
             elif tag == "a":

@@ -2,12 +2,14 @@
 
 Vectors are scaled to length 1, so a cosine limit is a distance limit.  Every vector lies
 in the inverted list of its nearest coarse centre and is stored as one byte per subspace
-of its residual.  A query visits the lists that may hold a vector within the limit,
+of its residual.  A query visits the lists that are likely to hold a vector within the limit,
 compares table-lookup distances to the codes, and decides by exact cosines in double
-precision.  No step loses a link:
+precision:
 
-* a list is left out only if no vector within the limit can lie across the border to it,
-* a code is skipped only if its distance exceeds the limit by more than its own error.
+* A list is left out if a vector within the limit would have to lie further across the border to
+  it than ``DEVIATIONS`` allow, given how vectors spread.  Such a link is rare, and it is lost.
+* A code is skipped only if its distance exceeds the limit by more than its own error, which
+  loses nothing.
 
 Lists with neighbouring centres form a region, and a query travels once to each region
 that it visits lists of.  Equal vectors are compared once.  Large regions are split into
@@ -32,8 +34,10 @@ MIN_COSINE = 0.95
 #: Vectors that the centres and codes are fitted on, at most (in expectation).
 SAMPLE = 20_000
 #: Coarse centres per square root of the number of vectors, and their largest number.
-LISTS_PER_ROOT, MOST_LISTS = 0.5, 4096
+LISTS_PER_ROOT, MOST_LISTS = 2.0, 4096
 SUBSPACES, CODES = 16, 256
+#: Standard deviations of a link's length along the line to another list that a query looks across.
+DEVIATIONS = 4.0
 #: Vectors per region on average, and per block on either side of a comparison.
 BLOCK = 2000
 
@@ -65,6 +69,8 @@ class VectorIndex:
         self.centres = k_means(sample, n_lists, draw)
         self.region = nearest(self.centres, k_means(self.centres, n_regions, draw))
         residual = sample - self.centres[nearest(sample, self.centres)]
+        # Share of the spread around centres that lies along each direction: u @ spread @ u for a unit vector u.
+        self.spread = residual.T @ residual / max((residual**2).sum(), 1e-12)
         self.cuts = np.linspace(0, dim, min(SUBSPACES, dim) + 1).astype(int)
         self.codebooks = [k_means(residual[:, a:b], CODES, draw) for a, b in zip(self.cuts[:-1], self.cuts[1:])]
 
@@ -80,12 +86,21 @@ class VectorIndex:
         return zip(self.cuts[:-1], self.cuts[1:], self.codebooks)
 
     def probes(self, x: np.ndarray, home: np.ndarray) -> np.ndarray:
-        """Which lists (columns) each query (rows) visits."""
+        """Which lists (columns) each query (rows) visits.
+
+        A linked vector may lie beyond the border to another list.  How far depends on how
+        much vectors spread along the line between the two centres: by the whole reach where
+        they vary in few directions, by less where a difference is shared by many.
+        """
         size = (self.centres**2).sum(1)
         far = size - 2 * x @ self.centres.T
         own = np.take_along_axis(far, home[:, None], 1)
-        apart = np.sqrt(np.maximum(0, size[home][:, None] + size - 2 * self.centres[home] @ self.centres.T))
-        return far - own <= 2 * apart * self.reach + 1e-9
+        apart = np.maximum(0, size[home][:, None] + size - 2 * self.centres[home] @ self.centres.T)
+        turned = self.centres @ self.spread
+        along = (turned * self.centres).sum(1)
+        along = np.maximum(0, along[home][:, None] + along - 2 * turned[home] @ self.centres.T)
+        step = self.reach * np.minimum(np.sqrt(apart), DEVIATIONS * np.sqrt(along))
+        return far - own <= 2 * step + 1e-9
 
     def links(self, queries: np.ndarray, home: int, vectors: np.ndarray, codes: np.ndarray, error: np.ndarray) -> np.ndarray:
         """Boolean matrix of the pairs with a sufficient cosine between queries and one list's vectors."""
@@ -202,7 +217,7 @@ def _roots(link: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray,
 def similar_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Links and component of every vector: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
-    ``n_links`` counts the other vectors found with at least ``min_cosine``; ``component_id`` is
+    ``n_links`` counts the other vectors found with at least ``min_cosine`` (see ``DEVIATIONS``); ``component_id`` is
     the smallest ``vec_id`` reachable over links, and ``kept`` marks that vector.  Vectors
     that are null, zero or hold null or non-finite components, and vectors of different
     lengths, are linked with nothing.  Rows that share a ``vec_id`` count as copies.

@@ -75,3 +75,11 @@ def test_drawings_formulas_and_objects(field):
     <p>See <object data="f.pdf"><param name="x">the printed table</object> for more.</p></article>"""
     texts = ["On circles", "An icon stands here.", "The area is A=c for all of them.", "See the printed table for more."]
     assert field.main_text(page) == "\n\n".join(texts)
+
+
+def test_elements_with_similar_names_and_inline_elements(field):
+    page = """<article><h1>Words of a kind</h1><p>One stands alone.</p><svg-icon name="x"></svg-icon><p>Two <title-mark>follow</title-mark> it.</p><style-guide/><p>Three
+    <picture><source srcset="a.webp"><img src="a.png"></picture> are here.</p><p>We read <ruby>word<rp>(</rp><rt>sound</rt><rp>)</rp></ruby> and <nobr>go on</nobr> now.</p>
+    <p>A film <video src="v.mp4"><track src="t.vtt"></video> ends the page.</p></article>"""
+    texts = ["Words of a kind", "One stands alone.", "Two follow it.", "Three are here.", "We read word(sound) and go on now.", "A film ends the page."]
+    assert field.main_text(page) == "\n\n".join(texts)

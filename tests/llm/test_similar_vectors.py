@@ -57,3 +57,16 @@ def test_no_list_with_a_link_is_left_out():
     home = sv.nearest(x, index.centres)
     a, b = np.nonzero(x @ x.T >= 0.95)
     assert (home[a] != home[b]).any() and index.probes(x, home)[a, home[b]].all()
+
+
+@pytest.mark.parametrize("dim,rank", [(64, 64), (256, 16), (768, 32)])
+def test_recall_of_near_copies(dim, rank):
+    """Copies just within the limit, that differ like the vectors themselves do, are looked for in the right list."""
+    draw = np.random.default_rng(dim)
+    basis = draw.normal(size=(rank, dim)) / np.arange(1, rank + 1)[:, None] ** 0.5
+    x, other = (sv.unit(draw.normal(size=(4000, rank)) @ basis) for _ in range(2))
+    aside = sv.unit(other - (other * x).sum(1, keepdims=True) * x)
+    copies = 0.951 * x + np.sqrt(1 - 0.951**2) * aside
+    index = sv.VectorIndex(x, 127, 3, 0.95)
+    visited = index.probes(x, sv.nearest(x, index.centres))
+    assert np.take_along_axis(visited, sv.nearest(copies, index.centres)[:, None], 1).mean() > 0.99
