@@ -34,12 +34,14 @@ MIN_COSINE = 0.95
 #: Vectors that the centres and codes are fitted on, at most (in expectation).
 SAMPLE = 20_000
 #: Coarse centres per square root of the number of vectors, and their largest number.
-LISTS_PER_ROOT, MOST_LISTS = 2.0, 4096
+LISTS_PER_ROOT, MOST_LISTS = 4.0, 4096
 SUBSPACES, CODES = 16, 256
 #: Standard deviations of a link's length along the line to another list that a query looks across.
 DEVIATIONS = 4.0
 #: Vectors per region on average, and per block on either side of a comparison.
 BLOCK = 2000
+#: Pairs of a query and a code that are compared at a time.
+PAIRS = 1 << 18
 
 
 def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -85,39 +87,40 @@ class VectorIndex:
     def _parts(self):
         return zip(self.cuts[:-1], self.cuts[1:], self.codebooks)
 
-    def probes(self, x: np.ndarray, home: np.ndarray) -> np.ndarray:
-        """Which lists (columns) each query (rows) visits.
+    def probes(self, x: np.ndarray, home: np.ndarray, lists: np.ndarray | None = None) -> np.ndarray:
+        """Which of the given or all lists (columns) each query (rows) visits.
 
         A linked vector may lie beyond the border to another list.  How far depends on how
         much vectors spread along the line between the two centres: by the whole reach where
         they vary in few directions, by less where a difference is shared by many.
         """
-        size = (self.centres**2).sum(1)
-        far = size - 2 * x @ self.centres.T
-        own = np.take_along_axis(far, home[:, None], 1)
-        apart = np.maximum(0, size[home][:, None] + size - 2 * self.centres[home] @ self.centres.T)
-        turned = self.centres @ self.spread
-        along = (turned * self.centres).sum(1)
-        along = np.maximum(0, along[home][:, None] + along - 2 * turned[home] @ self.centres.T)
+        own, other = self.centres[home], self.centres if lists is None else self.centres[lists]
+        size = (other**2).sum(1)
+        far = size - 2 * x @ other.T - ((own**2).sum(1) - 2 * (x * own).sum(1))[:, None]
+        apart = np.maximum(0, (own**2).sum(1)[:, None] + size - 2 * own @ other.T)
+        turned = other @ self.spread
+        along = ((own @ self.spread) * own).sum(1)[:, None] + (turned * other).sum(1) - 2 * own @ turned.T
+        along = np.maximum(0, along)
         step = self.reach * np.minimum(np.sqrt(apart), DEVIATIONS * np.sqrt(along))
-        return far - own <= 2 * step + 1e-9
-
-    def links(self, queries: np.ndarray, home: int, vectors: np.ndarray, codes: np.ndarray, error: np.ndarray) -> np.ndarray:
-        """Boolean matrix of the pairs with a sufficient cosine between queries and one list's vectors."""
-        out = np.zeros((len(queries), len(vectors)), bool)
-        residual = queries - self.centres[home]
-        for start in range(0, len(queries), 256):
-            part = residual[start : start + 256]
-            distance = np.zeros((len(part), len(vectors)), np.float32)
-            for m, (a, b, book) in enumerate(self._parts()):
-                own = part[:, a:b]
-                table = ((own**2).sum(1)[:, None] - 2 * own @ book.T + (book**2).sum(1)).astype(np.float32)
-                distance += table[:, codes[:, m]]
-            q, v = np.nonzero(distance <= (self.reach + error + 1e-3) ** 2)
-            for some in np.array_split(np.arange(len(q)), len(q) // 100_000 + 1):
-                exact = np.einsum("ij,ij->i", queries[start + q[some]], vectors[v[some]])
-                out[start + q[some], v[some]] = exact >= self.min_cosine
-        return out
+        return far <= 2 * step + 1e-9
+
+    def tables(self, queries: np.ndarray) -> list[np.ndarray]:
+        """Per subspace, what each code (rows) adds to the squared distance of each query (columns)."""
+        return [(-2 * book @ queries[:, a:b].T).astype(np.float32) for a, b, book in self._parts()]
+
+    def links(self, queries: np.ndarray, tables: list[np.ndarray], rows: np.ndarray, home: int, vectors: np.ndarray, codes: np.ndarray, error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs with a sufficient cosine between the queries in ``rows`` and one list's vectors."""
+        centre = self.centres[home]
+        decoded = np.hstack([book[codes[:, m]] for m, book in enumerate(self.codebooks)])
+        own = ((queries[rows] - centre) ** 2).sum(1).astype(np.float32)
+        distance = (decoded @ (2 * centre) + (decoded**2).sum(1)).astype(np.float32)[:, None] + own
+        for m, table in enumerate(tables):
+            distance += table[codes[:, m][:, None], rows]
+        v, q = np.nonzero(distance <= ((self.reach + error + 1e-3) ** 2)[:, None])
+        q, enough = rows[q], np.zeros(len(q), bool)
+        for some in np.array_split(np.arange(len(q)), len(q) // 100_000 + 1):
+            enough[some] = np.einsum("ij,ij->i", queries[q[some]], vectors[v[some]]) >= self.min_cosine
+        return q[enough], v[enough]
 
 
 def unit(x: np.ndarray) -> np.ndarray:
@@ -169,14 +172,14 @@ def linked_classes(classes: DataFrame, min_cosine: float, staging: Staging, name
 
     rows = classes.withColumn("p", placed("embedding", index)).select("id", "copies", "embedding", "p.*")
     rows = staging.add(rows, name)
-    visits = rows.select(F.explode("visits").alias("region"), "id", "embedding")
+    visits = rows.select(F.explode("visits").alias("region"), "id", "embedding", "home")
     blocks_of = lambda counts: {r.region: r["count"] // BLOCK + 1 for r in counts.groupBy("region").count().collect()}
     indexed, asking = blocks_of(rows), blocks_of(visits)
     number = lambda blocks: F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair])[F.col("region")]
     own = lambda blocks: F.pmod(F.xxhash64("id"), number(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), number(blocks) - 1))
     stored = rows.select("region", own(indexed).alias("i"), every(asking).alias("j"), "id", "embedding", "copies", "home", "codes", "error")
-    queries = visits.select("region", own(asking).alias("j"), every(indexed).alias("i"), "id", "embedding")
+    queries = visits.select("region", own(asking).alias("j"), every(indexed).alias("i"), "id", "embedding", "home")
 
     def search(table: pa.Table) -> pa.Table:
         is_stored = np.array(table["copies"].is_valid())
@@ -185,14 +188,19 @@ def linked_classes(classes: DataFrame, min_cosine: float, staging: Staging, name
             return pa.table({"id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "root": pa.array([], pa.int64())})
         codes = np.frombuffer(b"".join(kept["codes"].to_pylist()), np.uint8).reshape(len(kept), -1)
         asked, vectors, home, error = matrix(query["embedding"]), matrix(kept["embedding"]), kept["home"].to_numpy(), kept["error"].to_numpy()
-        probes = index.probes(asked, nearest(asked, index.centres))
-        link = np.zeros((len(query), len(kept)), bool)
-        for one in np.unique(home):
-            rows, columns = np.flatnonzero(probes[:, one]), np.flatnonzero(home == one)
-            link[np.ix_(rows, columns)] = index.links(asked[rows], one, vectors[columns], codes[columns], error[columns])
+        lists = np.unique(home)
+        probes = index.probes(asked, query["home"].to_numpy(), lists)
+        tables, found_pairs = index.tables(asked), []
+        for visited, one in zip(probes.T, lists):
+            rows, columns = np.flatnonzero(visited), np.flatnonzero(home == one)
+            for some in np.array_split(rows, len(rows) * len(columns) // PAIRS + 1):
+                q, v = index.links(asked, tables, some, one, vectors[columns], codes[columns], error[columns])
+                found_pairs.append((q, columns[v]))
+        q, v = (np.concatenate(side) for side in zip(*found_pairs))
         a, b, copies = query["id"].to_numpy(), kept["id"].to_numpy(), kept["copies"].to_numpy()
-        links = (link & (a[:, None] != b)) @ copies
-        low_a, low_b = _roots(link, a, b)
+        links = np.zeros(len(a), np.int64)
+        np.add.at(links, q, np.where(a[q] != b[v], copies[v], 0))
+        low_a, low_b = _roots(q, v, a, b)
         found = pa.table({"id": a, "links": links, "root": low_a})
         return pa.concat_tables([found, pa.table({"id": b, "links": np.zeros(len(b), np.int64), "root": low_b})]).filter(
             pa.array(np.concatenate([links > 0, low_b != b]))
@@ -202,9 +210,8 @@ def linked_classes(classes: DataFrame, min_cosine: float, staging: Staging, name
     return both.groupBy("region", "i", "j").applyInArrow(search, "id long, links long, root long")
 
 
-def _roots(link: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest id connected with each row and column over the block's links."""
-    q, v = np.nonzero(link)
+def _roots(q: np.ndarray, v: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest id connected with each of ``a`` and ``b`` over the block's links ``a[q] - b[v]``."""
     low_a, low_b = a.copy(), b.copy()
     while True:
         before = low_a.sum() + low_b.sum()
