@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .names import unused
 from .arrow_text import slices, text_bytes
 
 #: Prediction for texts without any letter.
@@ -216,9 +217,10 @@ def with_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     if network is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     found = F.when(has_letter("text"), predict("text", network))
-    return docs.withColumn("_found", found).withColumns(
-        {"lang_pred": F.coalesce("_found.lang", F.lit(UNDETERMINED)), "score": F.coalesce("_found.score", F.lit(0.0))}
-    ).drop("_found")
+    (name,) = unused(docs, "found")
+    return docs.withColumn(name, found).withColumns(
+        {"lang_pred": F.coalesce(F.col(name)["lang"], F.lit(UNDETERMINED)), "score": F.coalesce(F.col(name)["score"], F.lit(0.0))}
+    ).drop(name)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..session import Staging
 from ..sources.tables import read_table
+from .names import unused
 
 #: Distinct sites from which on a line is boilerplate.
 MIN_SITES = 10
@@ -59,23 +60,23 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, site: str =
     with Staging(docs.sparkSession, "lines") as staging:
         lines = staging.add(line_table(docs, site), "lines", keep=True)
         widespread = staging.add(widespread_lines(lines, min_sites, staging), "widespread", keep=True)
-    dropped = F.col("keeper").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keeper"))
+    # Helper columns get names that the documents do not use.
+    removed, key, text_hash, parts = unused(docs, "removed", "key", "text_hash", "parts")
     flags = (
         lines.join(widespread, "line_hash", "inner")
-        .where(dropped)
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("pos").alias("_dropped"))
-        .withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"})
+        .where(F.col("keeper").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keeper")))
+        .groupBy(F.col("doc_id").alias(key), F.col("text_hash").alias(text_hash))
+        .agg(F.collect_set("pos").alias(removed))
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash"))
-    # "_lines" is used twice below, so Spark keeps it as a column and splits each text once.
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))
-    rest = F.array_join(F.transform(kept, lambda i: F.col("_lines")[i]), "\n")
+    same = F.col("doc_id").eqNullSafe(F.col(key)) & (F.xxhash64("text") == F.col(text_hash))
+    # The parts are used twice below, so Spark keeps them as a column and splits each text once.
+    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(removed))
+    rest = F.array_join(F.transform(kept, lambda i: F.col(parts)[i]), "\n")
     return (
         docs.join(flags, same, "left")
-        .withColumn("_lines", F.when(F.col("_dropped").isNotNull(), text_lines("text")))
-        .withColumn("lines_removed", F.coalesce(F.array_size("_dropped"), F.lit(0)))
-        .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(rest))
+        .withColumn(parts, F.when(F.col(removed).isNotNull(), text_lines("text")))
+        .withColumn("lines_removed", F.coalesce(F.array_size(removed), F.lit(0)))
+        .withColumn("text", F.when(F.col(removed).isNull(), F.col("text")).otherwise(rest))
         .select(*[c for c in docs.columns if c.lower() != "lines_removed"], "lines_removed")
     )
 

@@ -29,6 +29,7 @@ from ..session import Staging
 from ..sources.tables import read_table
 from .arrow_text import list_array, ragged, slices
 from .components import components
+from .names import unused
 from .shingles import cell as cell_of_hash
 from .shingles import mixed, shingle_sets
 from .sketch import count_cells
@@ -202,9 +203,10 @@ def search_block(index: list[tuple[int, np.ndarray]], queries: list[tuple[int, n
     return links
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links among blocks of documents that hold all given pairs (``a``, ``b``).
 
+    ``sets`` names the text of each document that counts, by its hash.
     Pairs are dealt by ``b``, and those of a ``b`` with very many partners by both.
     """
     blocks = pairs.count() // BLOCK_PAIRS + 1
@@ -214,8 +216,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     roles = pairs.select(block.alias("block"), F.col("b").alias("doc_id"), F.lit(False).alias("is_query")).union(
         pairs.select(block, "a", F.lit(True))
     ).distinct()
-    sets = docs.select("doc_id", shingles_of("doc_id", "text", words, cells_in_use(roles)).alias("shingles"))
-    rows = roles.join(sets, "doc_id")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), shingles_of("doc_id", "text", words, cells_in_use(roles)).alias("shingles"))
+    rows = roles.join(sets.select("doc_id", "text_hash"), "doc_id").join(texts, ["doc_id", "text_hash"]).drop("text_hash")
 
     def search(table: pa.Table) -> pa.Table:
         sets = ([], [])
@@ -227,27 +229,20 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     return rows.groupBy("block").applyInArrow(search, "a long, b long")
 
 
-def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Component of every document: ``doc_id``, ``n_shingles``, ``component_id``.
-
-    Words are runs of characters other than ASCII white space; the case of A to Z does not
-    count.  A text with fewer than ``words`` words has one shingle, its whole sequence; one
-    without words has none and is linked with nothing.  Documents are linked when the
-    intersection of their sets is at least ``percent`` per cent of the union.
-    ``component_id`` is the smallest ``doc_id`` reachable over links.  There is one row per
-    input row; rows that share a ``doc_id`` count as one document, a null one has no links.
-    """
+def placed_texts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rows of ``similar_texts`` with ``text_hash``, the hash of their text."""
     with Staging(docs.sparkSession, "similar") as staging:
         docs = docs.select("doc_id", "text")
-        signed = docs.select("doc_id", signatures("text", words, percent, shingle_commonness(docs, words)).alias("s"))
-        signed = staging.add(signed.select("doc_id", "s.*"), "signatures", keep=True)
-        classes = signed.where("n > 0").groupBy("n", "print1", "print2").agg(F.min("doc_id").alias("first"))
-        classes = staging.add(classes.where(F.col("first").isNotNull()), "classes", keep=True)
-        distinct = signed.join(classes.select(F.col("first").alias("doc_id"), "n", "print1", "print2"), ["doc_id", "n", "print1", "print2"], "left_semi")
+        signed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), signatures("text", words, percent, shingle_commonness(docs, words)).alias("s"))
+        signed = staging.add(signed.select("doc_id", "text_hash", "s.*"), "signatures", keep=True)
+        classes = signed.where("n > 0").groupBy("n", "print1", "print2").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+        classes = classes.where("first.doc_id is not null").groupBy("first.doc_id").agg(F.min(F.struct("first.text_hash", "n", "print1", "print2")).alias("text"))
+        classes = staging.add(classes.select(F.col("doc_id").alias("first"), "text.*"), "classes", keep=True)
+        distinct = signed.join(classes.select(F.col("first").alias("doc_id"), "text_hash"), ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id"])
         leads = distinct.select("doc_id", F.explode("leads").alias("shingle"))
         lists = leads.groupBy("shingle").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head < tail")
         lists = staging.add(leads.join(lists.select("shingle", "head"), "shingle"), "lists")
-        sets = staging.add(distinct.select("doc_id", "n", "summary", "detail").join(lists.select("doc_id").distinct(), "doc_id", "left_semi"), "sets")
+        sets = staging.add(distinct.select("doc_id", "text_hash", "n", "summary", "detail").join(lists.select("doc_id").distinct(), "doc_id", "left_semi"), "sets")
 
         heads = lists.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
         near = (
@@ -255,34 +250,53 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
             .join(sets.alias("y"), (F.col("b") == F.col("y.doc_id")) & may_be_similar("x", "y", percent))
             .select("a", "b")
         )
-        links = staging.add(confirmed(staging.add(details_allow(near, sets, percent), "near-heads"), docs, words, percent), "head-links")
+        links = staging.add(confirmed(staging.add(details_allow(near, sets, percent), "near-heads"), sets, docs, words, percent), "head-links")
         joined = staging.add(components(links, staging, "head-stars"), "head-components")
 
         placed = lists.join(joined, F.col("doc_id") == F.col("node"), "left").select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("component"))
         mixed_lists = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component", True).alias("usual"))
         mixed_lists = mixed_lists.where("low < high").select("shingle", "usual")
-        open_rows = staging.add(placed.join(mixed_lists, "shingle").join(sets.drop("detail"), "doc_id"), "open")
+        open_rows = staging.add(placed.join(mixed_lists, "shingle").join(sets.drop("detail", "text_hash"), "doc_id"), "open")
         # Two documents of a list's most frequent component are connected already.
         rest = open_rows.alias("x").where("component <> usual").join(
             open_rows.alias("y"),
             (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & may_be_similar("x", "y", percent),
         )
         rest = rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-        more = staging.add(confirmed(staging.add(details_allow(rest, sets, percent), "near-rest"), docs, words, percent), "rest-links")
+        more = staging.add(confirmed(staging.add(details_allow(rest, sets, percent), "near-rest"), sets, docs, words, percent), "rest-links")
         joined = staging.add(components(links.union(more), staging, "stars"), "components", keep=True)
 
     placed = classes.join(joined, F.col("first") == F.col("node"), "left")
     placed = placed.select("n", "print1", "print2", F.coalesce("component", "first").alias("component_id"))
-    return signed.select("doc_id", "n", "print1", "print2").join(placed, ["n", "print1", "print2"], "left").select(
-        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
+    return signed.select("doc_id", "text_hash", "n", "print1", "print2").join(placed, ["n", "print1", "print2"], "left").select(
+        "doc_id", "text_hash", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
 
 
+def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Component of every document: ``doc_id``, ``n_shingles``, ``component_id``.
+
+    Words are runs of characters other than ASCII white space; the case of A to Z does not
+    count.  A text with fewer than ``words`` words has one shingle, its whole sequence; one
+    without words has none and is linked with nothing.  Documents are linked when the
+    intersection of their sets is at least ``percent`` per cent of the union.
+    ``component_id`` is the smallest ``doc_id`` reachable over links.  There is one row per
+    input row.  Rows that share a ``doc_id`` but not the text are placed each by its own text; of
+    several such texts that no smaller id has, one is compared and the others have no links.  Rows
+    with a null ``doc_id`` have none either.
+    """
+    return placed_texts(docs, words, percent).drop("text_hash")
+
+
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of every component; all columns stay."""
-    found = similar_texts(docs, words, percent)
-    copies = found.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """The document with the smallest id of every component; all columns stay.
+
+    Rows leave by id and text together, so a repeated id costs no other text.
+    """
+    copies = placed_texts(docs, words, percent).where("component_id <> doc_id").select(F.col("doc_id").alias("copy_id"), "text_hash").distinct()
+    copies = copies.toDF(*unused(docs, "copy_id", "copy_hash"))
+    copy_id, copy_hash = (F.col(c) for c in copies.columns)
+    return docs.join(copies, (F.col("doc_id") == copy_id) & F.xxhash64("text").eqNullSafe(copy_hash), "left_anti")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
 """Stated licences are recognised, and inherited from the nearest directory above."""
 
+import textwrap
+
+import pytest
 from pyspark.sql import functions as F
 
+from basketlens.llm import licences
 from basketlens.llm.licences import NOTICES, NoticeIndex, file_licences
 
 
@@ -42,3 +46,33 @@ def test_nearest_directory(spark):
 def test_root_licence_covers_all(spark):
     files = spark.createDataFrame([("LICENSE", "Licensed under the MIT License"), ("x/y/z.py", "")], "path string, text string")
     assert [r.licence for r in file_licences(files).collect()] == ["MIT", "MIT"]
+
+
+GNU_HEADER = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation;
+either version {} of the License, or (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {} for more details."""
+STATED = {
+    "GPL-2.0": GNU_HEADER.format("General Public License", "2", "General Public License"),
+    "GPL-3.0": GNU_HEADER.format("General Public License", "3", "General Public License"),
+    "AGPL-3.0": GNU_HEADER.format("Affero General Public License", "3", "Affero General Public License"),
+    "LGPL-2.1": GNU_HEADER.format("Lesser General Public License", "2.1", "Lesser General Public License"),
+    "BSD-2-Clause": "Copyright (c) 2020, A. Person\n" + licences.BSD_START + licences.BSD_END,
+    "BSD-3-Clause": "Copyright (c) 2020, A. Person\n" + licences.BSD_START + licences.BSD_THIRD_CLAUSE + licences.BSD_END,
+    "CC-BY-ND-4.0": "This work is licensed under CC BY-ND 4.0.",
+    "ISC": "ISC License\n\nCopyright (c) 2021, A. Person\n" + licences.ISC_TEXT,
+    "MIT": "The MIT License (MIT)\nCopyright (c) 2021 A. Person\n" + licences.MIT_TEXT,
+}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_licences_with_similar_texts(name):
+    index = NoticeIndex()
+    wrapped = textwrap.fill(" ".join(STATED[name].split()), 72)
+    assert index.licence(STATED[name])[0] == index.licence(wrapped)[0] == name
+    assert index.licence("#!/bin/sh\n" + textwrap.indent(wrapped, "# ") + "\n\nset -e\nfor x in 1 2 3; do echo $x; done\n" * 3)[0] == name
+
+
+def test_unknown_versions_have_no_name():
+    index = NoticeIndex()
+    assert index.licence("Licensed under the Apache License, Version 1.1")[0] is None
+    assert index.licence("This work is licensed under the GNU General Public License, version 1.")[0] is None

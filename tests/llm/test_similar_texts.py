@@ -68,3 +68,12 @@ def test_chains_copies_and_odd_rows(spark):
     assert kept.columns == table.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, c) in brute_force(docs, 5, 80).items() if c == i}
     assert sim.similar_texts(table.limit(0)).count() == 0
+
+
+def test_repeated_ids_lose_no_text(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in "xyz")
+    rows = [(3, one), (5, one), (5, two), (7, two), (9, two), (9, three), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, sim.one_of_each(docs).collect()), key=repr) == sorted([(3, one), (5, two), (9, three), (9, None)], key=repr)
+    alone = spark.createDataFrame([(1, one), (1, two), (1, three), (2, two), (2, three)], "doc_id long, text string")
+    assert {one, two, three} == {r.text for r in sim.one_of_each(alone).collect()}
