@@ -152,7 +152,8 @@ def country_risk_stats(
     else:
         med = approx_quantiles(medians_src, "monetary", {"_median": 0.5}, ["country"], accuracy)
     pct = ratio_half_up(F.col("high_risk_customers") * F.lit(100), F.col("total_customers"), 2)
-    out = big.join(med.select("country", "_median"), "country", "left").select(
+    med = med.select(F.col("country").alias("_country"), "_median")
+    out = big.join(med, F.col("country").eqNullSafe(F.col("_country")), "left").select(
         "country",
         F.col("total_customers").cast("bigint"),
         F.col("high_risk_customers").cast("bigint"),

@@ -2,6 +2,7 @@
 
 import pytest
 
+from basketlens.operators import reports
 from basketlens.operators import churn
 from basketlens.plans import ingest, jobs
 
@@ -60,3 +61,9 @@ def test_segmentation_scores_add_up(spark, sf001):
     assert totals[0][0] == totals[1][0] > 0 and totals[0][1] == pytest.approx(totals[1][1])
     assert all(sorted(r.prediction for r in c) == list(range(best[0])) and {r.k for r in c} == set(best) for c in clusters.values())
     assert sum(r.weight for r in clusters["gaussian_mixture"]) == pytest.approx(1)
+
+
+def test_customers_without_a_country_have_a_median(spark):
+    rows = [(i, None if i % 2 else "A", 5, 1, float(i)) for i in range(30)]
+    table = spark.createDataFrame(rows, "customer_id long, country string, recency_days int, frequency long, monetary double")
+    assert {r.country: r.median_monetary for r in reports.country_risk_stats(table).collect()} == {None: 15.0, "A": 14.0}
