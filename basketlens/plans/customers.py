@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import forecasts, loyalty
 from ..operators.cleaning import dated_lines
-from ..session import Staging, output_dir
+from ..session import Staging, saved
 from .cleaning import CLEAN_LINES_CTES
 from .profiles import typed_lines
 
@@ -26,12 +26,6 @@ def risk_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.tier_migration(typed_lines(spark, data_dir))
 
 
-def _saved(df: DataFrame, name: str, data_dir: str) -> DataFrame:
-    path = output_dir(df.sparkSession, name, data_dir)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a customer buys nothing for 90 days, beside what happened in the last 90.
 
@@ -42,9 +36,9 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
         aged = staging.add(forecasts.with_age(typed_lines(spark, data_dir)), "lines")
         examples = staging.add(forecasts.churn_examples(aged), "examples")
         model = forecasts.fit_churn(examples)
-        scored = _saved(forecasts.churn_probability(model, examples), "churn_prediction", data_dir)
-        _saved(forecasts.churn_quality(scored), "churn_quality", data_dir)
-        _saved(forecasts.churn_probability(model, forecasts.churn_inputs(aged)), "churn_today", data_dir)
+        scored = saved(forecasts.churn_probability(model, examples), "churn_prediction", data_dir)
+        saved(forecasts.churn_quality(scored), "churn_quality", data_dir)
+        saved(forecasts.churn_probability(model, forecasts.churn_inputs(aged)), "churn_today", data_dir)
     return scored.select("customer_id", "split", "recency_days", "frequency", "monetary", "churned", "probability")
 
 
@@ -59,9 +53,9 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
         aged = forecasts.finite_prices(dated_lines(aged))
         examples = staging.add(forecasts.value_examples(aged), "examples")
         model = forecasts.PurchaseModel(examples)
-        scored = _saved(model.expected(examples), "lifetime_value", data_dir)
-        _saved(forecasts.value_quality(scored), "lifetime_value_quality", data_dir)
-        _saved(model.expected(forecasts.purchase_days(aged)), "lifetime_value_today", data_dir)
+        scored = saved(model.expected(examples), "lifetime_value", data_dir)
+        saved(forecasts.value_quality(scored), "lifetime_value_quality", data_dir)
+        saved(model.expected(forecasts.purchase_days(aged)), "lifetime_value_today", data_dir)
     return scored.select(
         "customer_id", "purchase_days", "first_age", "last_age", "monetary", "expected_days", "expected_value", "actual_days", "actual_value"
     )

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import products
+from ..functions.timeparts import utc_date
+from ..operators import cleaning, demand, products, recommendations
 from ..operators.cleaning import dedup_rows
-from ..session import Staging, output_dir
+from ..operators.forecasts import DAYS, with_age
+from ..session import Staging, output_dir, saved
 from ..sources.tables import invoice_lines
+from .cleaning import quantity_iqr_bounds
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +43,51 @@ def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.sales_report(dedup_rows(invoice_lines(spark, data_dir)))
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of every product in each of the last four weeks, beside their forecast from the weeks before.
+
+    Quantities outside the fences of the cleaned lines are left out.  Saves this table
+    (``demand_forecast``), its errors (``demand_quality``), and the forecast of the four weeks
+    to come (``demand_ahead``).
+    """
+    with Staging(spark, "demand") as staging:
+        usual = cleaning.iqr_filter(dedup_rows(cleaning.valid_lines(invoice_lines(spark, data_dir))), quantity_iqr_bounds(spark, data_dir))
+        lines = cleaning.dated_lines(cleaning.product_lines(usual)).select("stock_code", "quantity", "invoice_ts")
+        lines = staging.add(lines, "lines")
+        weekly = staging.add(demand.product_weeks(with_age(lines)), "weeks")
+        latest = lines.agg(utc_date(F.max("invoice_ts"))).scalar()
+        week_start = F.date_sub(latest, F.col("week") * 7 + 6).alias("week_start")
+
+        def forecast(cut: int) -> DataFrame:
+            # Earlier cuts whose weeks ahead were over by then, up to a year back.
+            earlier = list(range(cut + demand.WEEKS, demand.YEAR, demand.WEEKS))
+            model = demand.fit_demand(demand.demand_examples(weekly, earlier))
+            return demand.forecast_demand(model, demand.demand_examples(weekly, [cut])).withColumn("week_start", week_start)
+
+        tested = saved(forecast(demand.WEEKS).select("stock_code", "week_start", "units", "forecast", "last_units"), "demand_forecast", data_dir)
+        saved(demand.demand_quality(tested), "demand_quality", data_dir)
+        saved(forecast(0).select("stock_code", "week_start", "forecast"), "demand_ahead", data_dir)
+    return tested.drop("last_units")
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for every customer that they had not bought 90 days ago, and whether they have since.
+
+    Saves this table (``recommendations``), the share of hits (``recommendations_quality``), and
+    what to offer from today on (``recommendations_today``).
+    """
+    with Staging(spark, "recommendations") as staging:
+        typed = cleaning.typed_lines(cleaning.clean_lines(invoice_lines(spark, data_dir)))
+        aged = cleaning.product_lines(with_age(typed)).select("customer_id", "stock_code", "invoice_no", "age")
+        aged = staging.add(aged, "lines")
+        offered = recommendations.recommend(aged.where(F.col("age") > DAYS))
+        tested = saved(recommendations.with_hits(offered, aged.where(F.col("age") <= DAYS)), "recommendations", data_dir)
+        quality = tested.agg(F.count_distinct("customer_id").alias("customers"), F.avg("hit").alias("hit_share"))
+        saved(quality, "recommendations_quality", data_dir)
+        saved(recommendations.recommend(aged), "recommendations_today", data_dir)
+    return tested.select("customer_id", "rank", "stock_code", "hit")
+
+
 # --- Equivalent SQL (DuckDB dialect) -----------------------------------------------------
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = r"""

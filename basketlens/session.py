@@ -61,6 +61,13 @@ def output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{base.rstrip('/')}/{source_tag(data_dir)}/{name}"
 
 
+def saved(df: DataFrame, name: str, data_dir: str) -> DataFrame:
+    """Save ``df`` as the Parquet table ``name`` in the job's output folder and return it read back."""
+    path = output_dir(df.sparkSession, name, data_dir)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and return it read back.
 
