@@ -1,37 +1,23 @@
 """Keep the RFM table current while invoice lines arrive as a stream.
 
-Pipeline::
-
-    readStream (invoice lines, arrival order)
-      -> fill / drop missing customers / keep valid lines      (stateless)
-      -> dropDuplicates over all nine columns                 (state store, checkpointed)
-      -> foreachBatch(batch of new distinct lines, batch id N):
-           lines/batch_id=N            the new lines (compact/upto=N every COMPACT_EVERY batches)
-           hist/version=N              quantity histogram of all distinct lines so far
-           base/version=N              per (customer, country) last purchase, invoices, spend
-           invoice_keys/batch_id=N     invoices first counted by batch N (full snapshots in
-                                       invoice_keys_full/version=N)
-           rfm/version=N               the published RFM table
-
-Deduplication state lives in the streaming checkpoint, so duplicates that
-arrive far apart are still dropped, and a restarted query resumes from the
-last committed batch.  Every folder written for batch N is overwritten when
-batch N is replayed after a failure, and version N is built from version
-N-1, so a replay neither loses nor double counts lines.
-
-The quantity fences and the reference time belong to all lines seen so far.
-The fences come from a cumulative histogram (one row per distinct quantity,
-version N = version N-1 plus the batch), never from a rescan of the lines.
-While they stay the same, the batch is folded into the previous base table:
-spend sums and latest purchases merge directly, and the invoice count grows by
-the batch's invoices not counted before, found by a semi-join of the batch's
-invoice keys (broadcast after a size check) against the counted keys.  No
-stored line is re-read, so a customer holding a large share of all lines costs
-nothing extra.  When the fences move, base table and counted keys are rebuilt
-from all stored lines.  The reference time is the latest purchase in the base
-table, so recency is recomputed for everyone on each publish from one row per
-customer.  Once every line has arrived the table equals the batch RFM over the
-whole input.
+Each micro-batch goes through these steps:
+
+1. Lines without a customer and invalid lines leave; the stream itself keeps no state.
+2. Lines that came before leave.  They are looked up among the stored lines of the same
+   months, so repeats are found however far apart they arrive, and memory stays bounded.
+3. The new lines are stored, and their quantities join a histogram that gives the fences.
+4. The totals per customer and country take up the new lines.  An invoice that was counted
+   before adds its spend only.  When the fences move, customers who have lines between the old
+   and the new fences are totalled anew; all others keep their totals.
+5. The table ``rfm`` is replaced.  Its recency counts from the latest line so far, so every row
+   can change with each batch.
+
+After the last line the table equals the batch RFM over all lines.
+
+Restarts: batch N reads only what earlier batches wrote and writes only its own folders, so a
+batch that is repeated after a stop gives the same result.  Folders are used in turn (see
+:class:`LineStore` and :meth:`StreamPaths.turn`): a later batch overwrites what none needs any more, and
+storage does not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -52,16 +38,17 @@ from ..operators.quantiles import quantiles_of_counts
 from ..schemas import INVOICE_LINES, RFM
 from ..session import output_dir
 
-# Every this many batches the stored lines and counted invoice keys are rewritten as one snapshot.
+#: After this many batches the stored lines are rewritten as one table.  Fixed for the life of a store.
 COMPACT_EVERY = 50
 FENCE_K = 1.5
 
 FENCE_SCHEMA = StructType([StructField("lower", DoubleType()), StructField("upper", DoubleType())])
+Fences = tuple[float | None, float | None]
 
 
 @dataclass
 class StreamPaths:
-    """Folders a streaming RFM job owns: checkpoint, line store, histograms and versions."""
+    """Folders that a streaming RFM job owns."""
 
     root: str
 
@@ -70,36 +57,50 @@ class StreamPaths:
         return f"{self.root}/checkpoint"
 
     @property
-    def lines(self) -> str:
-        return f"{self.root}/lines"
+    def table(self) -> str:
+        """The RFM table: one row per customer and country."""
+        return f"{self.root}/rfm"
 
-    @property
-    def compact(self) -> str:
-        return f"{self.root}/compact"
+    def turn(self, name: str, n: int) -> str:
+        """Folder of batch ``n`` for a table of which only the batch before is needed."""
+        return f"{self.root}/{name}-{n % 2}"
 
-    @property
-    def keys(self) -> str:
-        return f"{self.root}/invoice_keys"
 
-    @property
-    def keys_full(self) -> str:
-        return f"{self.root}/invoice_keys_full"
+class LineStore:
+    """All distinct lines so far: one table of the older ones and a folder for each batch since.
 
-    @property
-    def hist(self) -> str:
-        return f"{self.root}/hist"
-
-    @property
-    def base(self) -> str:
-        return f"{self.root}/base"
-
-    @property
-    def fences(self) -> str:
-        return f"{self.root}/fences"
+    Batches take twice ``COMPACT_EVERY`` folders in turn.  A folder is written again only
+    after its lines have entered the table of older ones, of which there are two in turn.
+    """
 
-    @property
-    def rfm_versions(self) -> str:
-        return f"{self.root}/rfm"
+    def __init__(self, spark: SparkSession, paths: StreamPaths):
+        self.spark = spark
+        self.paths = paths
+
+    def _batch(self, n: int) -> str:
+        return f"{self.paths.root}/lines/batch-{n % (2 * COMPACT_EVERY)}"
+
+    def before(self, n: int) -> DataFrame:
+        """Lines of all batches before ``n``."""
+        tables = n // COMPACT_EVERY
+        folders = [self.paths.turn("lines/older", tables)] if tables else []
+        folders += [self._batch(i) for i in range(tables * COMPACT_EVERY, n)]
+        if not folders:
+            return self.spark.createDataFrame([], INVOICE_LINES)
+        return self.spark.read.schema(INVOICE_LINES).parquet(*folders)
+
+    def add(self, n: int, lines: DataFrame) -> DataFrame:
+        """Store the new lines of batch ``n`` and return them read back."""
+        lines.write.mode("overwrite").parquet(self._batch(n))
+        return self.spark.read.schema(INVOICE_LINES).parquet(self._batch(n))
+
+    def compact(self, n: int) -> None:
+        """After every ``COMPACT_EVERY`` batches, rewrite all lines as one table in order of time."""
+        if (n + 1) % COMPACT_EVERY == 0:
+            folders = [self.paths.turn("lines/older", n // COMPACT_EVERY)] if n >= COMPACT_EVERY else []
+            folders += [self._batch(i) for i in range(n + 1 - COMPACT_EVERY, n + 1)]
+            lines = self.spark.read.schema(INVOICE_LINES).parquet(*folders).sort("invoice_ts")
+            lines.write.mode("overwrite").parquet(self.paths.turn("lines/older", (n + 1) // COMPACT_EVERY))
 
 
 def invoice_line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -110,185 +111,110 @@ def invoice_line_stream(spark: SparkSession, data_dir: str, max_files_per_trigge
     return reader.parquet(f"{data_dir.rstrip('/')}/invoice_lines.[p]arquet")
 
 
-def distinct_line_stream(lines: DataFrame) -> DataFrame:
-    """Prepared lines with whole-row duplicates dropped across the whole stream."""
-    return C.prepare_lines(lines).dropDuplicates()
-
-
-def update_histogram(spark: SparkSession, paths: StreamPaths, batch_lines: DataFrame, n: int) -> DataFrame:
-    """Write version ``n`` of the cumulative quantity histogram: version n-1 plus this batch."""
-    batch_hist = batch_lines.groupBy("quantity").agg(F.count(F.lit(1)).alias("c"))
-    prev = _latest_before(spark, paths.hist, "version", n)
-    if prev is not None:
-        old = spark.read.parquet(f"{paths.hist}/version={prev}")
-        batch_hist = old.unionByName(batch_hist).groupBy("quantity").agg(F.sum("c").alias("c"))
-    batch_hist.write.mode("overwrite").parquet(f"{paths.hist}/version={n}")
-    return spark.read.parquet(f"{paths.hist}/version={n}")
-
-
-def fences_from_histogram(hist: DataFrame) -> tuple[float | None, float | None]:
-    """Quantity fences from a (quantity, count) histogram of all distinct lines so far."""
-    counts = hist.where("quantity IS NOT NULL")
-    row = C.fences(quantiles_of_counts(counts, "quantity", "c", {"q1": 0.25, "q3": 0.75}), FENCE_K).first()
-    return row["lower"], row["upper"]
-
-
-LINE_SCHEMA = INVOICE_LINES
-
-
-def stored_lines(spark: SparkSession, paths: StreamPaths, upto: int) -> DataFrame:
-    """All distinct lines of batches ``<= upto``: the newest earlier compaction plus later batch folders.
+def unseen_lines(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """Distinct lines of ``arrived`` that are not in ``seen``; null equals null.
 
-    A compaction of batch ``upto`` itself is left aside: a batch that is replayed after a
-    stop writes that folder again, so it must not read it.
-    Paths are listed explicitly, so a batch reads at most COMPACT_EVERY small
-    batch folders however long the stream has run.
+    Only stored lines of the months that arrived are read, and those that match are few.
     """
-    newest = _latest_before(spark, paths.compact, "upto", upto)
-    parts = [f"{paths.compact}/upto={newest}"] if newest is not None else []
-    start = 0 if newest is None else newest + 1
-    parts += [f"{paths.lines}/batch_id={i}" for i in range(start, upto + 1)]
-    frames = [spark.read.schema(LINE_SCHEMA).parquet(p).select(*LINE_SCHEMA.fieldNames()) for p in parts]
-    return functools.reduce(DataFrame.unionByName, frames)
-
+    month = F.date_trunc("month", "invoice_ts").cast("string").alias("month")
+    when = F.lit(False)
+    for (start,) in arrived.select(month).distinct().collect():  # bounded by the calendar
+        first = F.lit(start).cast("timestamp")
+        time = F.col("invoice_ts")
+        when |= time.isNull() if start is None else (time >= first) & (time < first + F.expr("INTERVAL 1 MONTH"))
+    return arrived.subtract(seen.where(when).intersect(arrived))
+
+
+def update_fences(spark: SparkSession, paths: StreamPaths, new: DataFrame, n: int) -> tuple[Fences, Fences]:
+    """Add the quantities of batch ``n`` to the histogram; returns the fences before and after."""
+    counts = new.groupBy("quantity").agg(F.count("*").alias("c"))
+    old: Fences = (None, None)
+    if n:
+        before = spark.read.parquet(paths.turn("quantities", n - 1))
+        counts = before.unionByName(counts).groupBy("quantity").agg(F.sum("c").alias("c"))
+        old = tuple(spark.read.schema(FENCE_SCHEMA).parquet(paths.turn("fences", n - 1)).first())
+    counts.write.mode("overwrite").parquet(paths.turn("quantities", n))
+    counts = spark.read.parquet(paths.turn("quantities", n))
+    row = C.fences(quantiles_of_counts(counts, "quantity", "c", {"q1": 0.25, "q3": 0.75}), FENCE_K).first()
+    fences = (row["lower"], row["upper"])
+    spark.createDataFrame([fences], FENCE_SCHEMA).write.mode("overwrite").parquet(paths.turn("fences", n))
+    return old, fences
 
-def _maybe_compact(spark: SparkSession, paths: StreamPaths, n: int) -> None:
-    if (n + 1) % COMPACT_EVERY == 0:
-        lines = stored_lines(spark, paths, n)
-        lines.write.mode("overwrite").parquet(f"{paths.compact}/upto={n}")
 
+def _inside(fences: Fences):
+    lower, upper = fences
+    return F.lit(False) if lower is None else F.col("quantity").cast("double").between(lower, upper)
 
-def _typed_in_fences(lines: DataFrame, lower: float, upper: float) -> DataFrame:
-    v = F.col("quantity").cast("double")
-    clean = lines.where((v >= F.lit(lower)) & (v <= F.lit(upper)))
-    return C.select_rename(C.typed_lines(clean))
 
+def _typed(lines: DataFrame, fences: Fences) -> DataFrame:
+    return C.select_rename(C.typed_lines(lines.where(_inside(fences))))
 
-def _latest_before(spark: SparkSession, path: str, key: str, before: int) -> int | None:
-    try:
-        versions = spark.read.parquet(path).where(F.col(key) < before)
-    except AnalysisException:
-        return None
-    return versions.agg(F.max(key)).first()[0]
 
+def _of_customers(rows: DataFrame, customers: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on customer and country; a missing country equals a missing country."""
+    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"c.{k}")) for k in R.CUSTOMER_KEY]
+    return rows.alias("r").join(customers.alias("c"), functools.reduce(lambda a, b: a & b, same), how)
 
-KEY_SCHEMA = StructType([INVOICE_LINES["customer_id"], INVOICE_LINES["country"], INVOICE_LINES["invoice_no"]])
 
+def merge_totals(totals: DataFrame, new: DataFrame, seen: DataFrame, fences: Fences) -> DataFrame:
+    """Totals per customer and country with the lines ``new`` added.
 
-def counted_invoices(spark: SparkSession, paths: StreamPaths, upto: int, before: int | None = None) -> DataFrame:
-    """Invoice keys already counted in the base table of version ``upto``.
-
-    The newest full snapshot at or before ``upto`` plus the keys each later
-    batch added; snapshots are rewritten every COMPACT_EVERY batches, so at most
-    that many small folders are read.  Only snapshots of versions less than ``before`` count,
-    so that a replayed batch does not read the snapshot it writes again.
-    """
-    newest = _latest_before(spark, paths.keys_full, "version", upto + 1 if before is None else before)
-    parts = [f"{paths.keys_full}/version={newest}"] if newest is not None else []
-    start = 0 if newest is None else newest + 1
-    parts += [f"{paths.keys}/batch_id={i}" for i in range(start, upto + 1)]
-    frames = [spark.read.schema(KEY_SCHEMA).parquet(p) for p in parts]
-    if not frames:
-        return spark.createDataFrame([], KEY_SCHEMA)
-    return functools.reduce(DataFrame.unionByName, frames)
-
-
-def _merge_batch(old_base: DataFrame, new_inv: DataFrame, counted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold one batch's invoice totals into the base table; returns (new base, newly counted keys).
-
-    Spend and last purchase are additive and max-mergeable; the invoice count
-    grows by the batch's invoices not counted before.  Only batch-sized tables
-    are broadcast (after a size check); the base is read once and never
-    grouped, so a customer holding a large share of the lines costs nothing extra.
+    All parts are sums and maxima, so the work on old customers is one row each.  Invoices of
+    ``new`` that already have lines in ``seen`` would count twice; they are taken off again.
     """
-    keys = R.INVOICE_KEY
-    cust = R.CUSTOMER_KEY
-    batch_keys = new_inv.select(*keys)
-    seen = counted.join(batch_keys, keys, "left_semi")
-    fresh = batch_keys.join(seen, keys, "left_anti")
-    delta = (
-        new_inv.join(fresh.withColumn("_fresh", F.lit(1)), keys, "left")
-        .groupBy(*cust)
-        .agg(
-            F.max("_last").alias("d_last"),
-            F.sum("_exact").alias("d_exact"),
-            F.sum("_float").alias("d_float"),
-            F.max("_bad").alias("d_bad"),
-            F.sum(F.coalesce(F.col("_fresh"), F.lit(0))).alias("d_new"),
-        )
+    typed = _typed(new, fences)
+    invoices = typed.select(*R.INVOICE_KEY).where("invoice_no IS NOT NULL")
+    again = _typed(seen, fences).select(*R.INVOICE_KEY).intersect(invoices)
+    again = again.select(*R.CUSTOMER_KEY, F.lit(-1).cast("bigint").alias("frequency"))
+    parts = totals.unionByName(R.rfm_base(typed)).unionByName(again, allowMissingColumns=True)
+    return parts.groupBy(*R.CUSTOMER_KEY).agg(
+        F.max("last_purchase_ts").alias("last_purchase_ts"),
+        F.sum("frequency").alias("frequency"),
+        F.sum("_exact").cast(SUM_TYPE).alias("_exact"),
+        F.sum("_float").alias("_float"),
+        F.max("_bad").alias("_bad"),
     )
-    zero = F.lit(0).cast(SUM_TYPE)
-    updated = old_base.join(delta, cust, "right").select(
-        *cust,
-        F.greatest("last_purchase_ts", "d_last").alias("last_purchase_ts"),
-        (F.coalesce(F.col("frequency"), F.lit(0)) + F.col("d_new")).cast("bigint").alias("frequency"),
-        (F.coalesce(F.col("_exact"), zero) + F.coalesce(F.col("d_exact"), zero)).cast(SUM_TYPE).alias("_exact"),
-        (F.coalesce(F.col("_float"), F.lit(0.0)) + F.coalesce(F.col("d_float"), F.lit(0.0))).alias("_float"),
-        F.greatest("_bad", "d_bad").alias("_bad"),
-    )
-    kept = old_base.join(delta.select(*cust), cust, "left_anti")
-    return kept.unionByName(updated), fresh
 
 
 def _publish(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
-    spark = batch.sparkSession
-    n = int(batch_id)
-    batch.write.mode("overwrite").parquet(f"{paths.lines}/batch_id={n}")
-
-    all_lines = stored_lines(spark, paths, n)
-    hist = update_histogram(spark, paths, batch, n)
-    lower, upper = fences_from_histogram(hist)
-    prev = _latest_before(spark, paths.fences, "version", n)
-    prev_fences = None
-    if prev is not None:
-        row = spark.read.parquet(f"{paths.fences}/version={prev}").first()
-        prev_fences = (row["lower"], row["upper"])
-
-    if lower is not None and prev_fences == (lower, upper):
-        # Fences unchanged: fold this batch's invoices into the previous base table.
-        new_inv = R.invoice_totals(_typed_in_fences(batch, lower, upper))
-        old = spark.read.parquet(f"{paths.base}/version={prev}")
-        base, fresh = _merge_batch(old, new_inv, counted_invoices(spark, paths, prev))
-        base.write.mode("overwrite").parquet(f"{paths.base}/version={n}")
-        fresh.write.mode("overwrite").parquet(f"{paths.keys}/batch_id={n}")
-        if (n + 1) % COMPACT_EVERY == 0:
-            counted_invoices(spark, paths, n, before=n).write.mode("overwrite").parquet(f"{paths.keys_full}/version={n}")
+    spark, n = batch.sparkSession, int(batch_id)
+    store = LineStore(spark, paths)
+    seen = store.before(n)
+    arrived = C.dedup_rows(batch).persist()
+    new = store.add(n, unseen_lines(arrived, seen))
+    arrived.unpersist()
+
+    old, fences = update_fences(spark, paths, new, n)
+    totals = spark.read.parquet(paths.turn("totals", n - 1)) if n else R.rfm_base(_typed(seen, fences))
+    if n and old != fences:
+        moved = seen.where(_inside(old) != _inside(fences)).select(*R.CUSTOMER_KEY).distinct()
+        moved.write.mode("overwrite").parquet(paths.turn("moved", n))
+        moved = spark.read.schema(moved.schema).parquet(paths.turn("moved", n))
+        anew = R.rfm_base(_typed(_of_customers(seen.unionByName(new), moved, "left_semi"), fences))
+        totals = _of_customers(totals, moved, "left_anti")
+        totals = merge_totals(totals, _of_customers(new, moved, "left_anti"), seen, fences).unionByName(anew)
     else:
-        # First batch or moved fences: rebuild the base table and the counted keys from all lines.
-        lo, hi = (lower, upper) if lower is not None else (0.0, -1.0)
-        per_invoice = R.invoice_totals(_typed_in_fences(all_lines, lo, hi))
-        per_invoice.write.mode("overwrite").parquet(f"{paths.root}/rebuild/version={n}")
-        per_invoice = spark.read.parquet(f"{paths.root}/rebuild/version={n}")
-        R.customer_totals(per_invoice).write.mode("overwrite").parquet(f"{paths.base}/version={n}")
-        per_invoice.select(*R.INVOICE_KEY).write.mode("overwrite").parquet(f"{paths.keys_full}/version={n}")
-
-    spark.createDataFrame([(lower, upper)], FENCE_SCHEMA).write.mode("overwrite").parquet(
-        f"{paths.fences}/version={n}"
-    )
-    stored = spark.read.parquet(f"{paths.base}/version={n}")
+        totals = merge_totals(totals, new, seen, fences)
+    totals.write.mode("overwrite").parquet(paths.turn("totals", n))
+
+    stored = spark.read.parquet(paths.turn("totals", n))
     as_of = stored.agg(F.max("last_purchase_ts")).scalar()
-    R.finish_rfm(stored, as_of).write.mode("overwrite").parquet(f"{paths.rfm_versions}/version={n}")
-    _maybe_compact(spark, paths, n)
+    R.finish_rfm(stored, as_of).write.mode("overwrite").parquet(paths.table)
+    store.compact(n)
 
 
 def latest_rfm(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The stored RFM table: its most recently published version (empty before the first batch).
-
-    Each micro-batch updates the table folder ``rfm/`` by publishing a complete
-    new version; a reader never sees a half-written table.
-    """
+    """The stored RFM table; empty before the first batch."""
     try:
-        versions = spark.read.parquet(paths.rfm_versions)
+        return spark.read.schema(RFM).parquet(paths.table)
     except AnalysisException:
         return spark.createDataFrame([], RFM)
-    newest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == newest).select(*RFM.fieldNames())
 
 
 def start_rfm_stream(spark: SparkSession, lines: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Start the streaming RFM query; ``available_now`` processes what exists, then stops."""
     writer = (
-        distinct_line_stream(lines)
+        C.prepare_lines(lines)
         .writeStream.foreachBatch(lambda df, bid: _publish(df, bid, paths))
         .option("checkpointLocation", paths.checkpoint)
         .outputMode("append")

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from basketlens.plans import profiles
@@ -10,6 +11,10 @@ from basketlens.streaming import rfm_stream
 from .compare import assert_same, duckdb_rows
 
 
+def fences_after(spark, paths, n):
+    return tuple(spark.read.parquet(paths.turn("fences", n)).first())
+
+
 def test_resume_without_loss_or_double_count(spark, odd, tmp_path):
     table = pq.read_table(os.path.join(odd, "invoice_lines.parquet"))
     src = tmp_path / "src"
@@ -42,13 +47,16 @@ def test_every_version_equals_batch_over_lines_so_far(spark, sf001, tmp_path, mo
     from .compare import _norm
 
     table = pq.read_table(os.path.join(sf001, "invoice_lines.parquet"))
+    # Small quantities arrive first, so that the fences move until half of the lines are there.
+    n = table.num_rows
+    table = pa.concat_tables([table.slice(0, n // 2).sort_by("quantity"), table.slice(n // 2)])
     src = tmp_path / "src"
     folder = src / "invoice_lines.parquet"
     folder.mkdir(parents=True)
-    n = table.num_rows
     k = 6
     cuts = [i * n // k for i in range(k + 1)]
     paths = rfm_stream.StreamPaths(str(tmp_path / "job"))
+    fences, folders = [], []
     for i in range(k):
         pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), str(folder / f"part-{i}.parquet"))
         q = rfm_stream.start_rfm_stream(spark, rfm_stream.invoice_line_stream(spark, str(src), 1), paths)
@@ -59,10 +67,11 @@ def test_every_version_equals_batch_over_lines_so_far(spark, sf001, tmp_path, mo
         cur = con.execute(profiles.RFM_PROFILE_SQL)
         expected = ([d[0] for d in cur.description], [tuple(_norm(v) for v in r) for r in cur.fetchall()])
         assert_same(rfm_stream.latest_rfm(spark, paths), expected)
-    fences = [tuple(r) for r in spark.read.parquet(paths.fences).orderBy("version").select("lower", "upper").collect()]
-    assert len(fences) == k
-    assert any(fences[i] == fences[i - 1] for i in range(1, k)), "no batch took the incremental path"
-    assert os.path.isdir(os.path.join(paths.compact, "upto=3"))
+        fences.append(fences_after(spark, paths, i))
+        folders.append(sorted(os.listdir(paths.root) + os.listdir(os.path.join(paths.root, "lines"))))
+    moved = [fences[i] != fences[i - 1] for i in range(1, k)]
+    assert any(moved) and not all(moved), "both kinds of batches are to be tested"
+    assert folders[-1] == folders[-2] == folders[-3], "storage grows with the number of batches"
 
 
 def test_odd_rows_in_two_batches(spark, odd, tmp_path):
@@ -93,8 +102,6 @@ def test_late_line_of_counted_invoice_adds_spend_not_frequency(spark, tmp_path):
     folder = tmp_path / "src" / "invoice_lines.parquet"
     folder.mkdir(parents=True)
     paths = rfm_stream.StreamPaths(str(tmp_path / "job"))
-    import pyarrow as pa
-
     arrow_schema = pa.schema([
         ("invoice_no", pa.string()), ("stock_code", pa.string()), ("description", pa.string()),
         ("quantity", pa.int32()), ("invoice_ts", pa.timestamp("us", tz="UTC")), ("unit_price", pa.float64()),
@@ -109,5 +116,19 @@ def test_late_line_of_counted_invoice_adds_spend_not_frequency(spark, tmp_path):
     got = {r["customer_id"]: r for r in rfm_stream.latest_rfm(spark, paths).collect()}
     assert (got[7]["frequency"], got[7]["monetary"], got[7]["recency_days"]) == (1, 7.5, 2)
     assert (got[8]["frequency"], got[8]["monetary"], got[8]["recency_days"]) == (1, 3.0, 0)
-    fences = [tuple(r) for r in spark.read.parquet(paths.fences).orderBy("version").select("lower", "upper").collect()]
-    assert fences[0] == fences[1]
+    assert fences_after(spark, paths, 0) == fences_after(spark, paths, 1)
+
+
+def test_repeated_batch_changes_nothing(spark, odd, tmp_path, monkeypatch):
+    """A batch that had written everything when the job stopped runs again, compaction included."""
+    from basketlens.operators.cleaning import prepare_lines
+    from basketlens.schemas import INVOICE_LINES
+
+    monkeypatch.setattr(rfm_stream, "COMPACT_EVERY", 2)
+    lines = prepare_lines(spark.read.schema(INVOICE_LINES).parquet(os.path.join(odd, "invoice_lines.parquet")))
+    paths = rfm_stream.StreamPaths(str(tmp_path / "job"))
+    parts = [lines.where(f"pmod(hash(invoice_no, stock_code), 4) = {i}") for i in range(4)]
+    for n, part in enumerate(parts):
+        for _ in range(2):
+            rfm_stream._publish(part, n, paths)
+    assert_same(rfm_stream.latest_rfm(spark, paths), duckdb_rows(odd, profiles.RFM_PROFILE_SQL))
