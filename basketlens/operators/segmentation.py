@@ -7,9 +7,8 @@ on the training rows and score each on the test rows by squared-Euclidean
 silhouette, then fit a Gaussian mixture at the best k and compare.  The same
 test rows choose k and report its score, so the reported score is optimistic.
 
-Model fitting is ``pyspark.ml`` (distributed Lloyd / EM iterations).  The
-silhouette is computed in closed form from per-cluster sums, so it needs one
-pass over the points and never pairs points up.
+Models and scores come from ``pyspark.ml``, whose silhouette works from sums per
+cluster and never pairs points up.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans, KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,56 +113,16 @@ def gmm_weights(model: GaussianMixtureModel) -> DataFrame:
 def silhouette(df: DataFrame, vec: str = "scaled", group: str = "prediction") -> DataFrame:
     """One row: mean silhouette with squared Euclidean distance; null with fewer than two groups.
 
-    For group ``j`` with ``N_j`` points, vector sum ``Y_j`` and sum of squared
-    norms ``P_j``, the mean squared distance of ``x`` to the points of ``j`` is
-    ``D_j(x) = |x|^2 + P_j/N_j - 2 x.Y_j/N_j``.  Then ``a = D_own N/(N-1)``,
-    ``b = min over other j of D_j`` and ``s = (b-a)/max(a,b)``, 0 for a point
-    alone in its group.  The per-group summaries (one small row per group) are
-    computed in one aggregation and applied to the points as literals.
+    Rows without a group are left out.  Groups may have any type; they are numbered for the evaluator.
     """
-    pts = df.select(F.col(group).cast("string").alias("_g"), F.col(vec).alias("_x")).where(F.col("_g").isNotNull())
-    pts = pts.withColumn("_sq", _dot(F.col("_x"), F.col("_x")))
-    sums = pts.select("_g", "_sq", F.posexplode("_x").alias("_i", "_v"))
-    per_group = sums.groupBy("_g", "_i").agg(F.sum("_v").alias("_s"), F.count(F.lit(1)).alias("_n"), F.sum("_sq").alias("_p"))
-    summary = {}
-    for r in per_group.collect():
-        g = summary.setdefault(r["_g"], {"n": int(r["_n"]), "p": float(r["_p"]), "y": {}})
-        g["y"][int(r["_i"])] = float(r["_s"])
-    spark = df.sparkSession
-    schema = StructType([StructField("silhouette", DoubleType())])
-    if len(summary) < 2:
-        return spark.createDataFrame([(None,)], schema)
-    clusters = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("_g"),
-                F.lit(g["n"]).cast("double").alias("n"),
-                F.lit(g["p"]).alias("p"),
-                F.array(*[F.lit(g["y"][i]) for i in sorted(g["y"])]).alias("y"),
-            )
-            for name, g in sorted(summary.items())
-        ]
-    )
-
-    def d_of(c):
-        return F.col("_sq") + c["p"] / c["n"] - F.lit(2.0) * _dot(F.col("_x"), c["y"]) / c["n"]
-
-    own = F.filter(clusters, lambda c: c["_g"] == F.col("_g"))[0]
-    others = F.transform(F.filter(clusters, lambda c: c["_g"] != F.col("_g")), d_of)
-    a = d_of(own) * own["n"] / (own["n"] - F.lit(1.0))
-    b = F.array_min(others)
-    s = (
-        F.when(own["n"] <= 1, F.lit(0.0))
-        .when(a < b, F.lit(1.0) - a / b)
-        .when(a > b, b / a - F.lit(1.0))
-        .otherwise(F.lit(0.0))
-    )
-    return pts.select(s.alias("_s")).agg(F.avg("_s").alias("silhouette"))
-
-
-def _dot(u, v):
-    """Dot product of two equally long arrays of doubles."""
-    return F.aggregate(F.zip_with(u, v, lambda p, q: p * q), F.lit(0.0), lambda acc, t: acc + t)
+    rows = df.where(F.col(group).isNotNull())
+    names = sorted(r[0] for r in rows.select(group).distinct().collect())  # one per cluster
+    score = None
+    if len(names) > 1:
+        number = F.array_position(F.array(*map(F.lit, names)), F.col(group)).cast("double")
+        points = rows.select(array_to_vector(F.col(vec)).alias("features"), number.alias("prediction"))
+        score = ClusteringEvaluator(metricName="silhouette", distanceMeasure="squaredEuclidean").evaluate(points)
+    return df.sparkSession.createDataFrame([(score,)], "silhouette double")
 
 
 def cluster_sizes(predictions: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def export_clean_lines_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = C.clean_lines(invoice_lines(spark, data_dir))
     path = output_dir(spark, "clean_lines_export", data_dir)
     sinks.write_csv(clean, path)
-    return sinks.read_csv(spark, path, INVOICE_LINES)
+    return sinks.csv_scan(spark, path, INVOICE_LINES)
 
 
 # --- Equivalent SQL (DuckDB dialect) over the raw tables --------------------------------

@@ -143,7 +143,7 @@ def churn_report(records: DataFrame, out_path: str, summary_path: str | None = N
     profiles = K.customer_profiles(K.risk_tiers(records), records)
     sinks.write_csv(profiles, out_path, header=False)
     log.info("high-value churn candidates: %s; most inactive: %s; total risk score: %s", hv, top, total)
-    back = sinks.read_csv(records.sparkSession, out_path, PROFILE_EXPORT, header=False)
+    back = sinks.csv_scan(records.sparkSession, out_path, PROFILE_EXPORT, header=False)
     return ChurnReport(back, hv, top, summary, total)
 
 

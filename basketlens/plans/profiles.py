@@ -93,7 +93,7 @@ def export_features(table: DataFrame, path: str) -> DataFrame:
         F.to_json("scaled_features").alias("scaled_features"),
     )
     sinks.write_csv(out, path)
-    return sinks.read_csv(table.sparkSession, path, FEATURE_EXPORT)
+    return sinks.csv_scan(table.sparkSession, path, FEATURE_EXPORT)
 
 
 def feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def export_rfm_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM rows written as a CSV folder with a header and read back."""
     path = output_dir(spark, "rfm_export", data_dir)
     sinks.write_csv(rfm_rows(spark, data_dir), path)
-    return sinks.read_csv(spark, path, RFM)
+    return sinks.csv_scan(spark, path, RFM)
 
 
 # --- Equivalent SQL (DuckDB dialect) -----------------------------------------------------

@@ -68,7 +68,7 @@ def export_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customer profiles written as a headerless CSV folder and read back."""
     path = output_dir(spark, "risk_profiles", data_dir)
     sinks.write_csv(_profiles(spark, data_dir), path, header=False)
-    return sinks.read_csv(spark, path, PROFILE_EXPORT, header=False)
+    return sinks.csv_scan(spark, path, PROFILE_EXPORT, header=False)
 
 
 def country_value_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,6 @@ import datetime
 import random
 
 import pytest
-from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from basketlens.operators import features as FT
@@ -80,14 +78,22 @@ def test_select_k_recovers_planted_groups(spark):
     assert len(pairs) == 3
 
 
-def test_silhouette_matches_evaluator(spark):
-    df = planted(spark, n=60, seed=5)
-    scaled = S.scale_train_test(S.train_test_split(S.model_input(df)))
-    pts = scaled.join(df.select("customer_id", "truth"), "customer_id").withColumn("prediction", F.col("truth"))
-    ours = S.silhouette(pts).first()["silhouette"]
-    ev = ClusteringEvaluator(featuresCol="features", predictionCol="prediction", distanceMeasure="squaredEuclidean")
-    theirs = ev.evaluate(pts.withColumn("features", array_to_vector("scaled")).withColumn("prediction", F.col("prediction").cast("double")))
-    assert ours == pytest.approx(theirs, abs=1e-9)
+def test_silhouette_equals_all_pairs(spark):
+    """Named groups, one of a single point, and a point without a group, which is left out."""
+    rows = [([float(i % 7), float(i * i % 11)], "abc"[i % 3]) for i in range(30)] + [([20.0, 1.0], "d"), ([3.0, 3.0], None)]
+    groups = {}
+    for x, g in rows:
+        groups.setdefault(g, []).append(x)
+    del groups[None]
+    distance = lambda x, points: sum((x[0] - y[0]) ** 2 + (x[1] - y[1]) ** 2 for y in points)
+    scores = []
+    for g, points in groups.items():
+        for x in points:
+            b = min(distance(x, other) / len(other) for h, other in groups.items() if h != g)
+            a = distance(x, points) / max(len(points) - 1, 1)
+            scores.append((b - a) / max(a, b) if len(points) > 1 else 0.0)
+    df = spark.createDataFrame(rows, "scaled array<double>, tier string")
+    assert S.silhouette(df, group="tier").first()["silhouette"] == pytest.approx(sum(scores) / len(scores), abs=1e-9)
 
 
 def test_silhouette_single_group_is_null(spark):

@@ -73,6 +73,13 @@ def test_segmentation_laws(spark, sf001):
     assert assign.count() == model_input.count()
     km_test = {(r["customer_id"], r["country"]): r["prediction"] for r in segmentation.kmeans_segments(spark, sf001, best["k"]).collect()}
     assert len(km_test) == n_test
+    assigned = {(r["customer_id"], r["country"]): r["prediction"] for r in assign.collect()}
+    assert {k: assigned[k] for k in km_test} == km_test
+    of_component = {}
+    for r in gmm:
+        of_component[r["prediction"]] = of_component.get(r["prediction"], 0) + 1
+    assert {r["prediction"]: r["count"] for r in segmentation.gmm_cluster_sizes(spark, sf001).collect()} == of_component
+    assert {r["prediction"]: r["customers"] for r in segmentation.gmm_cluster_profile(spark, sf001).collect()} == of_component
 
 
 def test_silhouette_score_by_risk_tier(spark, sf001):
