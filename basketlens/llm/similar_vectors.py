@@ -6,8 +6,10 @@ of its residual.  A query visits the lists that are likely to hold a vector with
 compares table-lookup distances to the codes, and decides by exact cosines in double
 precision:
 
-* A list is left out if a vector within the limit would have to lie further across the border to
-  it than ``DEVIATIONS`` allow, given how vectors spread.  Such a link is rare, and it is lost.
+* Of two linked vectors in different lists, the one nearer to the border between them looks for
+  the other, and the link counts for both.  A query so looks only half a link's length across.
+* A list is left out if a link to it would have to be longer across the border than
+  ``DEVIATIONS`` allow, given how vectors spread.  Such a link is rare, and it is lost.
 * A code is skipped only if its distance exceeds the limit by more than its own error, which
   loses nothing.
 
@@ -36,8 +38,8 @@ SAMPLE = 20_000
 #: Coarse centres per square root of the number of vectors, and their largest number.
 LISTS_PER_ROOT, MOST_LISTS = 4.0, 4096
 SUBSPACES, CODES = 16, 256
-#: Standard deviations of a link's length along the line to another list that a query looks across.
-DEVIATIONS = 4.0
+#: Longest links across the border between two lists that are found, in standard deviations of their length there.
+DEVIATIONS = 5.0
 #: Vectors per region on average, and per block on either side of a comparison.
 BLOCK = 2000
 #: Pairs of a query and a code that are compared at a time.
@@ -90,9 +92,10 @@ class VectorIndex:
     def probes(self, x: np.ndarray, home: np.ndarray, lists: np.ndarray | None = None) -> np.ndarray:
         """Which of the given or all lists (columns) each query (rows) visits.
 
-        A linked vector may lie beyond the border to another list.  How far depends on how
-        much vectors spread along the line between the two centres: by the whole reach where
-        they vary in few directions, by less where a difference is shared by many.
+        A linked vector may lie beyond the border to another list.  How long the link can be
+        across depends on how much vectors spread along the line between the two centres: the
+        whole reach where they vary in few directions, less where a difference is shared by
+        many.  One end of the link is no further from the border than half of that.
         """
         own, other = self.centres[home], self.centres if lists is None else self.centres[lists]
         size = (other**2).sum(1)
@@ -102,7 +105,11 @@ class VectorIndex:
         along = ((own @ self.spread) * own).sum(1)[:, None] + (turned * other).sum(1) - 2 * own @ turned.T
         along = np.maximum(0, along)
         step = self.reach * np.minimum(np.sqrt(apart), DEVIATIONS * np.sqrt(along))
-        return far <= 2 * step + 1e-9
+        return far <= step + 1e-9
+
+    def beyond(self, x: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """How far each vector of list ``own`` is from the border to list ``other``, up to a factor that both sides share."""
+        return ((x - self.centres[other]) ** 2).sum(1) - ((x - self.centres[own]) ** 2).sum(1)
 
     def tables(self, queries: np.ndarray) -> list[np.ndarray]:
         """Per subspace, what each code (rows) adds to the squared distance of each query (columns)."""
@@ -172,24 +179,25 @@ def linked_classes(classes: DataFrame, min_cosine: float, staging: Staging, name
 
     rows = classes.withColumn("p", placed("embedding", index)).select("id", "copies", "embedding", "p.*")
     rows = staging.add(rows, name)
-    visits = rows.select(F.explode("visits").alias("region"), "id", "embedding", "home")
+    visits = rows.select(F.explode("visits").alias("region"), "id", "embedding", "copies", "home")
     blocks_of = lambda counts: {r.region: r["count"] // BLOCK + 1 for r in counts.groupBy("region").count().collect()}
     indexed, asking = blocks_of(rows), blocks_of(visits)
     number = lambda blocks: F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair])[F.col("region")]
     own = lambda blocks: F.pmod(F.xxhash64("id"), number(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), number(blocks) - 1))
     stored = rows.select("region", own(indexed).alias("i"), every(asking).alias("j"), "id", "embedding", "copies", "home", "codes", "error")
-    queries = visits.select("region", own(asking).alias("j"), every(indexed).alias("i"), "id", "embedding", "home")
+    queries = visits.select("region", own(asking).alias("j"), every(indexed).alias("i"), "id", "embedding", "copies", "home")
 
     def search(table: pa.Table) -> pa.Table:
-        is_stored = np.array(table["copies"].is_valid())
+        is_stored = np.array(table["codes"].is_valid())
         query, kept = table.filter(pa.array(~is_stored)), table.filter(pa.array(is_stored))
         if not len(query) or not len(kept):
             return pa.table({"id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "root": pa.array([], pa.int64())})
         codes = np.frombuffer(b"".join(kept["codes"].to_pylist()), np.uint8).reshape(len(kept), -1)
         asked, vectors, home, error = matrix(query["embedding"]), matrix(kept["embedding"]), kept["home"].to_numpy(), kept["error"].to_numpy()
         lists = np.unique(home)
-        probes = index.probes(asked, query["home"].to_numpy(), lists)
+        from_home = query["home"].to_numpy()
+        probes = index.probes(asked, from_home, lists)
         tables, found_pairs = index.tables(asked), []
         for visited, one in zip(probes.T, lists):
             rows, columns = np.flatnonzero(visited), np.flatnonzero(home == one)
@@ -197,14 +205,18 @@ def linked_classes(classes: DataFrame, min_cosine: float, staging: Staging, name
                 q, v = index.links(asked, tables, some, one, vectors[columns], codes[columns], error[columns])
                 found_pairs.append((q, columns[v]))
         q, v = (np.concatenate(side) for side in zip(*found_pairs))
-        a, b, copies = query["id"].to_numpy(), kept["id"].to_numpy(), kept["copies"].to_numpy()
-        links = np.zeros(len(a), np.int64)
-        np.add.at(links, q, np.where(a[q] != b[v], copies[v], 0))
-        low_a, low_b = _roots(q, v, a, b)
-        found = pa.table({"id": a, "links": links, "root": low_a})
-        return pa.concat_tables([found, pa.table({"id": b, "links": np.zeros(len(b), np.int64), "root": low_b})]).filter(
-            pa.array(np.concatenate([links > 0, low_b != b]))
-        )
+        a, b = query["id"].to_numpy(), kept["id"].to_numpy()
+        looks = np.zeros(len(q), bool)
+        for some in np.array_split(np.arange(len(q)), len(q) // 100_000 + 1):
+            i, j = q[some], v[some]
+            here, there = index.beyond(asked[i], from_home[i], home[j]), index.beyond(vectors[j], home[j], from_home[i])
+            looks[some] = (here < there) | ((here == there) & (a[i] < b[j]))
+        q, v = q[looks], v[looks]
+        links = np.zeros(len(a) + len(b), np.int64)
+        np.add.at(links, q, kept["copies"].to_numpy()[v])
+        np.add.at(links, len(a) + v, query["copies"].to_numpy()[q])
+        ids, roots = np.concatenate([a, b]), np.concatenate(_roots(q, v, a, b))
+        return pa.table({"id": ids, "links": links, "root": roots}).filter(pa.array(links > 0))
 
     both = stored.unionByName(queries, allowMissingColumns=True)
     return both.groupBy("region", "i", "j").applyInArrow(search, "id long, links long, root long")

@@ -56,7 +56,10 @@ def test_no_list_with_a_link_is_left_out():
     index = sv.VectorIndex(x, 23, 3, 0.95)
     home = sv.nearest(x, index.centres)
     a, b = np.nonzero(x @ x.T >= 0.95)
-    assert (home[a] != home[b]).any() and index.probes(x, home)[a, home[b]].all()
+    visited = index.probes(x, home)
+    assert (home[a] != home[b]).any() and (visited[a, home[b]] | visited[b, home[a]]).all()
+    looks = index.beyond(x[a], home[a], home[b]) <= index.beyond(x[b], home[b], home[a])
+    assert visited[a, home[b]][looks].all()
 
 
 @pytest.mark.parametrize("dim,rank", [(64, 64), (256, 16), (768, 32)])
@@ -68,5 +71,9 @@ def test_recall_of_near_copies(dim, rank):
     aside = sv.unit(other - (other * x).sum(1, keepdims=True) * x)
     copies = 0.951 * x + np.sqrt(1 - 0.951**2) * aside
     index = sv.VectorIndex(x, 127, 3, 0.95)
-    visited = index.probes(x, sv.nearest(x, index.centres))
-    assert np.take_along_axis(visited, sv.nearest(copies, index.centres)[:, None], 1).mean() > 0.99
+    home, away = sv.nearest(x, index.centres), sv.nearest(copies, index.centres)
+    there = np.take_along_axis(index.probes(x, home), away[:, None], 1)[:, 0]
+    back = np.take_along_axis(index.probes(copies, away), home[:, None], 1)[:, 0]
+    looks = index.beyond(x, home, away) < index.beyond(copies, away, home)
+    recall = np.where(looks, there, back).mean()
+    assert recall > 0.999
