@@ -5,6 +5,10 @@ generators with high recall propose spans that may overlap (numbers without coun
 addresses spelled out with "at" and "dot", cards with odd separators), and boosted trees
 judge each by its format and the words before it.  A threshold per kind, calibrated for
 precision on examples the trees have not seen, selects the spans that are added.
+
+The words before a span and the spelled-out forms are known in English, German, French and
+Spanish.  A phone number with dots that starts like an IP address, such as 01.23.45.67.89,
+is reported as an address, because what the strict patterns find stays.
 """
 
 from __future__ import annotations
@@ -33,18 +37,40 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+
+def marks(*words: str) -> tuple[str, ...]:
+    """Forms that stand for an ``@``, one of which a text with a spelled-out address holds."""
+    return tuple(form for word in words for w in (word, word.upper(), word.title()) for form in (f" {w} ", f"{w})", f"{w}]"))
+
+
+def spelled_out(at: str, dot: str) -> re.Pattern:
+    """Addresses with words for the ``@`` and perhaps for the dots."""
+    mark = lambda words: rf" ?(?:[(\[] ?(?:{words}) ?[)\]]| (?:{words}) ) ?"
+    return re.compile(rf"(?<![\w.+-])[\w.+-]{{1,64}}{mark(at)}[\w-]{{1,63}}(?:(?:{mark(dot)}|\.)[\w-]{{2,63}})+", re.I)
+
+
 #: Proposals for the trees: (kind, words or marks one of which the text must hold, pattern).
 PROPOSALS = (
-    ("email", (" at ", "at)", "at]", " AT ", "AT)", "AT]", " At ", "At)", "At]"), re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?(?:[(\[] ?at ?[)\]]| at ) ?[\w-]{1,63}(?:(?: ?(?:[(\[] ?dot ?[)\]]| dot ) ?|\.)[\w-]{2,63})+", re.I)),
+    ("email", marks("at", "ät"), spelled_out("at|ät", "dot|punkt")),
+    ("email", marks("arobase"), spelled_out("arobase", "point")),
+    ("email", marks("arroba"), spelled_out("arroba", "punto")),
     ("ip", (":",), re.compile(r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){3,7}(?![\w:])")),
     ("card", ("",), re.compile(r"(?<![\w.])[0-9]{4}(?:[ ._/-]{1,2}[0-9]{4}){2}[ ._/-]{1,2}[0-9]{1,7}(?![\w])")),
     ("card", ("",), re.compile(r"(?<![\w.])3[0-9]{3}[ ._/-]{0,2}[0-9]{6}[ ._/-]{0,2}[0-9]{4,5}(?![\w])")),
-    ("phone", ("",), re.compile(r"(?<![\w.+-])\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}[0-9]{2,5}){1,4}(?![\w])")),
+    ("phone", ("",), re.compile(r"(?<![\w.+-])\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}[0-9]{2,8}){1,4}(?![\w])")),
     ("phone", ("",), re.compile(r"(?<![\w.+-])(?:0[0-9]{8,13}|[1-9][0-9]{9,10})(?!\w|\.[0-9])")),
 )
-#: Words before a number that speak for and against personal data.
-FOR = re.compile(r"(?:tel|phone|call|fax|mobile|cell|ring|whatsapp|contact|mail|write|card|visa|paid|host|addr)", re.I)
-AGAINST = re.compile(r"(?:order|invoice|version|date|isbn|page|total|price|ref|part|serial|model|score|ratio|year|article|size)", re.I)
+#: Beginnings of words before a number that speak for and against personal data, in English, German, French and Spanish.
+FOR = re.compile(
+    r"\b(?:tel|tél|phone|call|fax|mobil|cell|ring|reach|whatsapp|contact|e?-?mail|write|card|credit|visa|paid|host|addr"
+    r"|ruf|anruf|handy|erreich|kontakt|schreib|karte|kreditkarte|bezahlt"
+    r"|appel|portable|joindre|joign|écri|courriel|carte|payé"
+    r"|llam|móvil|escrib|correo|tarjeta|pagad)", re.I)
+AGAINST = re.compile(
+    r"\b(?:order|invoice|version|date|isbn|page|total|price|ref|part|serial|model|score|ratio|year|article|size"
+    r"|bestell|rechnung|fassung|datum|seite|summe|preis|teil|serie|modell|jahr|artikel|größe"
+    r"|commande|facture|prix|réf|pièce|série|modèle|année|taille"
+    r"|pedido|factura|versión|fecha|página|precio|pieza|modelo|año|artículo|tamaño)", re.I)
 CONTEXT = 24
 #: Precision that a kind's threshold must reach on the calibration examples.
 PRECISION = 0.99
@@ -114,35 +140,50 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
     ]
 
 
+#: Words that lead to each kind of personal data, and to other numbers, in the invented texts.
+LEADS = {
+    "phone": ("tel", "phone", "call me on", "mobile:", "fax", "contact", "reach", "", "Telefon", "Handy:", "ruf an unter", "erreichbar unter",
+              "tél.", "appelez le", "portable :", "joignable au", "teléfono", "llame al", "móvil:", "contacto"),
+    "email": ("mail", "write to", "contact", "schreib an", "Kontakt:", "écrivez à", "courriel :", "escriba a", "correo:"),
+    "card": ("card", "visa", "paid with", "Karte", "bezahlt mit", "carte", "payé avec", "tarjeta", "pagado con"),
+    "ip": ("host", "addr", "from"),
+}
+OTHER_LEADS = ("order", "invoice no", "version", "date", "page", "total", "ref", "part", "serial", "on", "", "", "is", "score", "Bestellung", "Rechnung",
+               "Seite", "Artikel", "am", "commande", "facture", "prix", "réf.", "le", "pedido", "factura", "precio", "página", "el")
+#: Spelled-out marks for the ``@`` and the dot.
+SPELLED = ((" at ", " dot "), ("(at)", "(dot)"), (" [at] ", " [dot] "), (" (ät) ", " Punkt "), (" arobase ", " point "), (" arroba ", " punto "))
+#: Usual groups of digits in phone numbers, a 0 standing for itself.
+PHONES = (("({}) {}-{}", 3, 3, 4), ("{}-{}-{}", 3, 3, 4), ("{} {} {}", 3, 3, 4), ("0{}/{}{}", 3, 3, 4), ("{}{}{}", 3, 3, 4), ("0{} {}", 2, 7), ("0{}/{}", 3, 7),
+          ("0{} {} {} {} {}", 1, 2, 2, 2, 2), ("0{}.{}.{}.{}.{}", 1, 2, 2, 2, 2), ("{} {} {}", 3, 3, 3), ("{} {} {} {}", 2, 3, 2, 2))
+
+
 def example(pick: random.Random) -> tuple[str, str, int, int, bool]:
     """An invented text with one proposal in it: (text, kind, start, end, is it personal data)."""
     number = lambda *sizes: ["".join(pick.choices("0123456789", k=n)) for n in sizes]
     name = lambda: "".join(pick.choices("abcdefghiklmnoprstuvw", k=pick.randint(3, 9)))
     personal, kind = pick.random() < 0.5, pick.choice(KINDS)
-    word = pick.choice(("tel", "phone", "call me on", "mobile:", "fax", "contact", "reach", "")) if personal else pick.choice(
-        ("order", "invoice no", "version", "date", "page", "total", "ref", "part", "serial", "on", "", "", "is", "score"))
+    word = pick.choice(LEADS[kind] if personal else OTHER_LEADS)
     if kind == "email":
-        at, dot = pick.choice(((" at ", " dot "), ("(at)", "(dot)"), (" [at] ", " [dot] ")))
+        at, dot = pick.choice(SPELLED)
         dot = pick.choice((dot, "."))
         user = pick.choice((name(), f"{name()}.{name()}"))
         span = f"{user}{at}{name()}{dot}{pick.choice(('com', 'org', 'net', 'de'))}" if personal else f"{name()} at {name()}{pick.choice((' dot ', '.'))}{name()}"
-        word = pick.choice(("mail", "write to", "contact")) if personal else pick.choice(("look", "stand", "the", name()))
+        word = word if personal else pick.choice(("look", "stand", "the", name()))
     elif kind == "ip":
         span = ":".join(pick.choices([f"{pick.getrandbits(16):x}" for _ in range(9)], k=8)) if personal else ":".join(number(2, 2, 2, 2))
-        word = pick.choice(("host", "addr", "from")) if personal else word
     elif kind == "card":
         size = pick.choice((14, 15, 16, 16))
         body = "".join(number(15)) if size == 16 else pick.choice(("34", "37") if size == 15 else ("30", "36", "38")) + "".join(number(size - 3))
         last = next(d for d in "0123456789" if luhn(body + d) == personal)
         digits, between = body + last, pick.choice((".", "/", "_", "  ") if size == 16 else (" ", " ", "-", ""))
         span = between.join(re.findall("....", digits) if size == 16 else (digits[:4], digits[4:10], digits[10:]))
-        word = pick.choice(("card", "visa", "paid with")) if personal else word
-    elif personal:
-        span = pick.choice(("({}) {}-{}", "{}-{}-{}", "{} {} {}", "0{}/{}{}", "{}{}{}")).format(*number(3, 3, 4))
+    elif personal or (word and pick.random() < 0.3):
+        form, *sizes = pick.choice(PHONES)
+        span = form.format(*number(*sizes))
     elif pick.random() < 0.25:
         span = "".join(number(pick.choice((10, 10, 11))))
     else:
-        span = pick.choice(("{}-{}-{}", "{}.{}.{}", "{}/{}/{}")).format(*number(*pick.choice(((4, 2, 2), (2, 2, 4), (2, 2, 2), (5, 5, 3)))))
+        span = pick.choice(("{}-{}-{}", "{}.{}.{}", "{}/{}/{}")).format(*number(*pick.choice(((4, 2, 2), (2, 2, 4), (2, 2, 2), (5, 5, 3), (1, 3, 3), (2, 3, 3)))))
     lead = f"{name()} {name()} {word} "
     return f"{lead}{span} {name()}", kind, len(lead), len(lead) + len(span), personal
 

@@ -81,3 +81,37 @@ def test_common_forms_beyond_the_strict_patterns():
     texts = [text for _, text, _ in want] + ["order 2125550147 shipped", "version 378282246310006", "look at figure.one now"]
     found = pd_.SpanJudge().added(texts, [pd_.base_spans(text) for text in texts])
     assert [[(kind, text[a:b]) for kind, a, b in spans] for text, spans in zip(texts, found)] == [[(kind, span)] for kind, _, span in want] + [[]] * 3
+
+
+# Made-up sentences for the test: personal data stands between braces.
+LABELLED = {
+    "en": [
+        "You can call our office on {020 7946 0123} until five.", "My mobile is {07700 900123}, ask for Ann.", "Fax: {(212) 555-0184}",
+        "Please send an e-mail to {ann.lee at example dot org} today.", "The total was 1 250 300 in 2019-2021.", "Invoice 4711-0815-22 of 12.03.2021 is open.",
+        "See page 120-135 for version 10.4.22 of the tool.", "We looked at figure 12 and table 33 again.",
+    ],
+    "de": [
+        "Rufen Sie an unter {030 1234567}, gern auch abends.", "Mein Handy hat die Nummer {0171/2345678}.", "Telefon: {089 7654321}",
+        "Schreiben Sie bitte an {anna.lang (at) example.de} dazu.", "Die Bestellung 4711 0815 kam am 12.03.2021 an.", "Auf Seite 120-135 steht der Preis von 1.250.300 Mark.",
+        "Die Rechnung 2021/03/12 ist offen.", "Das Jahr 2019/2020 war gut.",
+    ],
+    "fr": [
+        "Vous pouvez me joindre au {06 12 34 56 78} le soir.", "Appelez le {01-23-45-67-89} pour un devis.", "Tél. {04 98 76 54 32}",
+        "Écrivez à {anne.petit arobase example point fr} pour en savoir plus.", "La commande 4711 0815 du 12/03/2021 est prête.", "Le prix est de 1 250 300 francs.",
+        "Voir page 120-135 de la série 2019-2021.", "La facture 2021-03-12 reste ouverte.",
+    ],
+    "es": [
+        "Llame al {612 345 678} por la tarde.", "Mi móvil es el {698 765 432}, gracias.", "Teléfono: {91 123 45 67}",
+        "Escriba a {ana.gil arroba example punto es} si tiene dudas.", "El pedido 4711 0815 del 12/03/2021 está listo.", "El precio es de 1.250.300 pesetas.",
+        "Véase la página 120-135 de la serie 2019-2021.", "La factura 2021-03-12 sigue abierta.",
+    ],
+}
+
+
+def test_added_spans_in_four_languages():
+    judge = pd_.SpanJudge()
+    for language, sentences in LABELLED.items():
+        texts = [s.replace("{", "").replace("}", "") for s in sentences]
+        want = {(i, s.split("{")[1].split("}")[0]) for i, s in enumerate(sentences) if "{" in s}
+        found = {(i, texts[i][a:b]) for i, spans in enumerate(judge.added(texts, [pd_.base_spans(t) for t in texts])) for _, a, b in spans}
+        assert found == want, language
