@@ -4,7 +4,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from basketlens.operators import churn
+from basketlens.operators import churn, cleaning
+from basketlens.schemas import INVOICE_LINES
 
 
 def test_pairs_of_one_customer_come_from_many_tasks(spark):
@@ -17,3 +18,16 @@ def test_pairs_of_one_customer_come_from_many_tasks(spark):
     expected = [(1, a, b) for a in range(60) for b in range(60)] + [(2, 60, 60)]
     assert sorted((r["customer_id"], r["recency_days"], r["purchase_month"]) for r in pairs) == expected
     assert max(Counter(r["task"] for r in pairs).values()) < len(pairs) / 4
+
+
+def test_lines_of_an_invoice_stay_together_without_repeats(spark):
+    # Made-up lines: 40 invoices of 5 lines, each line three times, the invoices interleaved.
+    i = F.col("id")
+    lines = spark.range(600).select(
+        (i % 40).cast("string").alias("invoice_no"), (F.floor(i / 40) % 5).cast("string").alias("stock_code"), F.lit(None).cast("string").alias("description"),
+        F.lit(1).alias("quantity"), F.lit(None).cast("timestamp").alias("invoice_ts"), F.lit(1.5).alias("unit_price"), F.lit(None).cast("long").alias("customer_id"),
+        F.lit("France").alias("country"), F.lit(None).cast("string").alias("trailing_field"),
+    ).to(INVOICE_LINES)
+    rows = cleaning.dedup_rows(lines).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((int(r["invoice_no"]), int(r["stock_code"])) for r in rows) == [(a, b) for a in range(40) for b in range(5)]
+    assert len({(r["invoice_no"], r["task"]) for r in rows}) == 40
