@@ -180,9 +180,13 @@ def _publish(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
     spark, n = batch.sparkSession, int(batch_id)
     store = LineStore(spark, paths)
     seen = store.before(n)
-    arrived = C.dedup_rows(batch).persist()
-    new = store.add(n, unseen_lines(arrived, seen))
-    arrived.unpersist()
+    arrived = C.dedup_rows(batch)
+    if n:
+        arrived.persist()
+        new = store.add(n, unseen_lines(arrived, seen))
+        arrived.unpersist()
+    else:  # nothing came before, so no line needs to be looked up
+        new = store.add(n, arrived)
 
     old, fences = update_fences(spark, paths, new, n)
     totals = spark.read.parquet(paths.turn("totals", n - 1)) if n else R.rfm_base(_typed(seen, fences))

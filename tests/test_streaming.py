@@ -132,3 +132,12 @@ def test_repeated_batch_changes_nothing(spark, odd, tmp_path, monkeypatch):
         for _ in range(2):
             rfm_stream._publish(part, n, paths)
     assert_same(rfm_stream.latest_rfm(spark, paths), duckdb_rows(odd, profiles.RFM_PROFILE_SQL))
+
+
+def test_first_batch_is_not_compared_with_earlier_lines(spark, sf001, tmp_path, monkeypatch):
+    def unneeded(arrived, seen):
+        raise AssertionError("nothing came before the first batch")
+
+    monkeypatch.setattr(rfm_stream, "unseen_lines", unneeded)
+    rows = rfm_stream.run_rfm_stream(spark, sf001, rfm_stream.StreamPaths(str(tmp_path / "job")))
+    assert_same(rows, duckdb_rows(sf001, profiles.RFM_PROFILE_SQL))
