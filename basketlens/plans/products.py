@@ -11,7 +11,6 @@ from ..operators.cleaning import dedup_rows
 from ..operators.forecasts import DAYS, with_age
 from ..session import Staging, output_dir, saved
 from ..sources.tables import invoice_lines
-from .cleaning import quantity_iqr_bounds
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,8 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     to come (``demand_ahead``).
     """
     with Staging(spark, "demand") as staging:
-        usual = cleaning.iqr_filter(dedup_rows(cleaning.valid_lines(invoice_lines(spark, data_dir))), quantity_iqr_bounds(spark, data_dir))
+        sold = staging.add(dedup_rows(cleaning.valid_lines(invoice_lines(spark, data_dir))), "sold")
+        usual = cleaning.iqr_filter(sold, cleaning.iqr_bounds(cleaning.prepare_distinct(sold), "quantity"))
         lines = cleaning.dated_lines(cleaning.product_lines(usual)).select("stock_code", "quantity", "invoice_ts")
         lines = staging.add(lines, "lines")
         weekly = staging.add(demand.product_weeks(with_age(lines)), "weeks")
