@@ -1,15 +1,19 @@
 """Which products to offer to a customer who never bought them.
 
-Customers and products get factors from implicit-feedback matrix factorisation, so that
-customers with like purchases are offered what the others bought.
+Products get factors from a singular value decomposition of all purchases, so that customers
+with like purchases are offered what the others bought.  Only the factors travel between
+tasks: there is one row of them per product, however many customers there are.
 """
 
 from __future__ import annotations
 
-import functools
+from collections.abc import Callable, Iterator
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.mllib.linalg import SparseVector, VectorUDT
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import Staging
@@ -19,7 +23,7 @@ OFFERS = 10
 
 
 def numbered(values: DataFrame, name: str, staging: Staging) -> DataFrame:
-    """The rows of ``values`` with ``name``, a number from 0 without gaps, as factorisation needs small ones.
+    """The rows of ``values`` with ``name``, a number from 0 without gaps, as positions in a vector.
 
     Rows are numbered within their partition; only the partitions' sizes reach the driver.
     """
@@ -36,36 +40,72 @@ def numbered(values: DataFrame, name: str, staging: Staging) -> DataFrame:
     return staging.add(rows.select(*values.columns, number.alias(name)), name)
 
 
-def recommend(lines: DataFrame, offers: int = OFFERS, rank: int = 16, seed: int = 42) -> DataFrame:
+#: Scores that a task holds at a time.
+SCORES = 1 << 22
+
+
+@F.udf(VectorUDT())
+def _purchases(size, items):
+    return SparseVector(size, [(i.product, i.weight) for i in items])
+
+
+def product_factors(baskets: DataFrame, n_products: int, rank: int) -> np.ndarray:
+    """One row per product: the ``rank`` directions that explain most of the purchases in ``baskets``."""
+    vectors = baskets.select(_purchases(F.lit(n_products), "items")).persist()
+    try:
+        return RowMatrix(vectors, numCols=n_products).computeSVD(min(rank, n_products)).V.toArray()
+    finally:
+        vectors.unpersist()
+
+
+def best_products(factors: np.ndarray, reach: np.ndarray, offers: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Function for ``mapInArrow`` from customers with their ``items`` to the best other products of each.
+
+    Purchases of a product were divided by its ``reach``, so its scores are multiplied by it.
+    """
+    step = max(1, SCORES // len(factors))
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                items = part.column("items")
+                row = np.repeat(np.arange(part.num_rows), items.value_lengths().to_numpy())
+                product, weight = (items.flatten().field(name).to_numpy() for name in ("product", "weight"))
+                bought = np.zeros((part.num_rows, len(factors)))
+                bought[row, product] = weight
+                scores = bought @ factors @ factors.T * reach
+                scores[row, product] = -np.inf
+                best = np.sort(np.argpartition(-scores, min(offers, len(factors)) - 1)[:, :offers])
+                order = np.argsort(-np.take_along_axis(scores, best, 1), kind="stable")
+                best = np.take_along_axis(best, order, 1)
+                customer, place = np.nonzero(np.take_along_axis(scores, best, 1) > -np.inf)
+                columns = [part.column("customer_id").take(pa.array(customer)), pa.array(place + 1, pa.int32()), pa.array(best[customer, place], pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["customer_id", "rank", "product"])
+
+    return rank
+
+
+def recommend(lines: DataFrame, offers: int = OFFERS, rank: int = 16) -> DataFrame:
     """Up to ``offers`` products per customer that others bought and they did not, best first.
 
     Returns customer_id, rank from 1 and stock_code; customers get fewer only when no more
-    products are left.  A customer who owns n products is asked for the best n + ``offers`` of
-    all, rounded up to a power of two, so that enough remain when the owned ones go; the work for
-    large customers does not burden the others.
+    products are left.  Every product is scored for every customer, in the task that holds the
+    customer's purchases.  Purchases of products with many buyers weigh less, or the factors
+    would tell these few apart and nothing else.
     """
     with Staging(lines.sparkSession, "offers") as staging:
         bought = staging.add(lines.groupBy("customer_id", "stock_code").agg(F.count_distinct("invoice_no").alias("times")), "bought")
         if bought.isEmpty():
             return lines.sparkSession.createDataFrame([], "customer_id long, rank int, stock_code string")
-        customers = numbered(bought.groupBy("customer_id").agg(F.count("*").alias("owned")), "customer", staging)
-        products = numbered(bought.select("stock_code").distinct(), "product", staging)
-        owned = bought.join(customers, "customer_id").join(products, "stock_code").select("customer", "product", F.log1p("times").alias("weight"))
-        owned = staging.add(owned, "owned")
-        model = ALS(
-            rank=rank, maxIter=10, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=seed, userCol="customer", itemCol="product", ratingCol="weight"
-        ).fit(owned)
-        size = F.ceil(F.log2(F.col("owned") + offers)).cast("int")
-        sized = staging.add(customers.select("customer", size.alias("size")), "sizes")
-        best = [
-            model.recommendForUserSubset(sized.where(F.col("size") == s), 2**s).select("customer", F.inline("recommendations"))
-            for (s,) in sorted(sized.select("size").distinct().collect())
-        ]
-        open_ones = functools.reduce(DataFrame.unionByName, best).join(owned, ["customer", "product"], "left_anti")
-        order = Window.partitionBy("customer").orderBy(F.desc("rating"), "product")
-        ranked = open_ones.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= offers)
-        named = ranked.join(customers, "customer").join(products, "product").select("customer_id", "rank", "stock_code")
-        return staging.add(named, "offers", keep=True)
+        reach = F.pow(F.count("*"), F.lit(0.25)).alias("reach")
+        products = numbered(bought.groupBy("stock_code").agg(reach), "product", staging)
+        item = F.struct("product", (F.log1p("times") / F.col("reach")).alias("weight"))
+        baskets = staging.add(bought.join(products, "stock_code").groupBy("customer_id").agg(F.collect_list(item).alias("items")), "baskets")
+        reaches = np.array([r.reach for r in products.sort("product").collect()])
+        factors = product_factors(baskets, len(reaches), rank)
+        ranked = baskets.mapInArrow(best_products(factors, reaches, offers), "customer_id long, rank int, product int")
+        return staging.add(ranked.join(products, "product").select("customer_id", "rank", "stock_code"), "offers", keep=True)
 
 
 def with_hits(offered: DataFrame, since: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ import datetime as dt
 import os
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketlens.operators import demand, recommendations
 from basketlens.plans import products
@@ -127,6 +129,24 @@ def test_offers_of_few_rows(spark):
     assert sorted(map(tuple, got)) == [(big + 1, 1, "b"), (big + 2, 1, "a")]
 
 
+def test_offers_are_ranked_where_the_purchases_are(spark):
+    # Made-up purchases: even customers buy even products, odd ones odd products, each lacks two or three of ten.
+    rows = [(c, p, 1.0) for c in range(40) for p in range(20) if p % 2 == c % 2 and (c + p // 2) % 4]
+    lines = spark.createDataFrame(rows, "customer_id long, product int, weight double")
+    baskets = lines.groupBy("customer_id").agg(F.collect_list(F.struct("product", "weight")).alias("items")).localCheckpoint()
+    factors = recommendations.product_factors(baskets, 20, 2)
+    ranked = baskets.mapInArrow(recommendations.best_products(factors, np.ones(20), 12), "customer_id long, rank int, product int")
+    assert "Exchange" not in ranked._jdf.queryExecution().executedPlan().toString()
+    offered = defaultdict(dict)
+    for r in ranked.collect():
+        offered[r.customer_id][r["rank"]] = r["product"]
+    for c in range(40):
+        own = {p for p in range(20) if (c, p, 1.0) in rows}
+        missing = {p for p in range(20) if p % 2 == c % 2} - own
+        assert sorted(offered[c]) == list(range(1, 13)) and not own & set(offered[c].values())
+        assert {offered[c][i + 1] for i in range(len(missing))} == missing
+
+
 def test_numbers_have_no_gaps(spark):
     with Staging(spark, "test-numbers") as staging:
         rows = recommendations.numbered(spark.range(1000).repartition(7), "n", staging).collect()
